@@ -25,6 +25,20 @@ from pyspark.sql import functions as F
 _NONPOSITIVE_BUCKET = -(10**6)
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other (a NULL group,
+    such as "all hosts", is a real group).  Keeps the left key columns."""
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _bucket(v: Column) -> Column:
     """Monotone non-decreasing bucket of a number: 16 buckets per octave."""
     x = v.cast("double")
@@ -104,11 +118,11 @@ def _exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
     targets = totals.select(*keys, "_n", F.inline(F.array(*wanted)))
 
     # Locate the bucket of every wanted rank.
-    located = targets.join(buckets.select(*keys, "_b", "_bc", "_start"), keys, "inner")
+    located = join_on(targets, buckets.select(*keys, "_b", "_bc", "_start"), keys)
     located = located.where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
 
     needed = located.select(*keys, "_b").distinct()
-    in_needed = freq.join(needed, keys + ["_b"], "left_semi")
+    in_needed = join_on(freq, needed, keys + ["_b"], "left_semi")
     within = Window.partitionBy(*keys, "_b").orderBy("_v")
     cum = in_needed.select(
         *keys,
@@ -117,7 +131,7 @@ def _exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
         "_c",
         (F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_c")).alias("_cb"),
     )
-    hits = located.join(cum, keys + ["_b"], "inner").where(
+    hits = join_on(located, cum, keys + ["_b"]).where(
         (F.col("_r") - F.col("_start") >= F.col("_cb")) & (F.col("_r") - F.col("_start") < F.col("_cb") + F.col("_c"))
     )
 

@@ -239,19 +239,20 @@ def top_dirs_by_depth(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20, c
         )
         .select("tier", F.col("depth").cast("int").alias("depth"), P.prefix_at("dir", F.col("depth")).alias("prefix"), "bytes")
     )
-    own_level = files.where(F.col("own_depth") <= limit).select(
+    # With a cap, files deeper than it are not their own prefix at any depth.
+    own_files = files if cap is None else files.where(F.col("own_depth") <= limit)
+    own_level = own_files.select(
         "tier", F.col("own_depth").cast("int").alias("depth"), F.col("path").alias("prefix"), "bytes"
     )
     merged = dirs.unionByName(own_level).groupBy("tier", "depth", "prefix").agg(F.sum("bytes").alias("bytes"))
 
     # Files shown at depths below their own level, k best per own depth.
     shallow = _top_k(files, ["tier", "own_depth"], [F.col("bytes").desc(), F.col("path").asc()], k, "_r")
+    # The guard sits in the projection, not in a filter, so both uses of
+    # ``files`` keep one plan and share a single shuffle.
+    deeper = F.when(F.col("own_depth") < limit, F.sequence(F.col("own_depth") + 1, limit))
     carried = (
-        shallow.where(F.col("own_depth") < limit)
-        .select(
-            "tier", F.col("path").alias("prefix"), "bytes",
-            F.explode(F.sequence(F.col("own_depth") + 1, limit)).alias("depth"),
-        )
+        shallow.select("tier", F.col("path").alias("prefix"), "bytes", F.explode(deeper).alias("depth"))
         .select("tier", F.col("depth").cast("int").alias("depth"), "prefix", "bytes")
     )
     candidates = merged.unionByName(carried)

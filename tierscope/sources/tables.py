@@ -7,6 +7,8 @@ filters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -35,10 +37,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a streaming file source (new files are picked up as they land)."""
+    """The same table as a streaming file source (new files are picked up as they land).
+
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as a single file is watched in its parent folder, filtered to
+    its own name.
+    """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
