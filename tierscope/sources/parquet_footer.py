@@ -1,0 +1,164 @@
+"""Auditing Parquet datasets from their footers.
+
+``files`` is a DataFrame with a ``path`` column.  Executors open each file,
+read only its footer with PyArrow and emit one row per column chunk; every
+report below is a projection or aggregation of that chunk table, so no data
+pages are read and no file passes through the driver.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CHUNK_SCHEMA = (
+    "file string, path string, num_row_groups int, num_rows bigint, num_columns int, "
+    "row_group int, rg_rows bigint, rg_total_byte_size bigint, column_index int, column_path string, "
+    "physical_type string, logical_type string, max_definition_level int, max_repetition_level int, "
+    "codec string, dictionary_page_offset bigint, data_page_offset bigint, total_compressed_size bigint"
+)
+KV_SCHEMA = "file string, path string, key string, value binary"
+
+
+def _open(path: str):
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    with fs.open_input_file(inner) as f:
+        return pq.ParquetFile(f).metadata
+
+
+def _logical_name(logical) -> str | None:
+    text = str(logical) if logical is not None else "None"
+    name = text.split("(")[0].strip()
+    return None if name in ("None", "NONE", "") else name
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path in batch["path"]:
+            md = _open(path)
+            schema = md.schema
+            cols = [schema.column(i) for i in range(md.num_columns)]
+            for rg in range(md.num_row_groups):
+                g = md.row_group(rg)
+                for ci in range(g.num_columns):
+                    c = g.column(ci)
+                    sc = cols[ci]
+                    rows.append((
+                        os.path.basename(path), path, md.num_row_groups, md.num_rows, md.num_columns,
+                        rg, g.num_rows, g.total_byte_size, ci, sc.path, sc.physical_type,
+                        _logical_name(sc.logical_type), sc.max_definition_level, sc.max_repetition_level,
+                        c.compression, c.dictionary_page_offset if c.has_dictionary_page else None,
+                        c.data_page_offset, c.total_compressed_size,
+                    ))
+            if md.num_row_groups == 0:
+                for ci, sc in enumerate(cols):
+                    rows.append((
+                        os.path.basename(path), path, 0, md.num_rows, md.num_columns, None, None, None, ci, sc.path,
+                        sc.physical_type, _logical_name(sc.logical_type), sc.max_definition_level,
+                        sc.max_repetition_level, None, None, None, None,
+                    ))
+        yield pd.DataFrame(rows, columns=[f.split()[0] for f in CHUNK_SCHEMA.split(", ")])
+
+
+def _key_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path in batch["path"]:
+            md = _open(path)
+            for k, v in (md.metadata or {}).items():
+                rows.append((os.path.basename(path), path, k.decode("utf-8", "replace"), v))
+        yield pd.DataFrame(rows, columns=["file", "path", "key", "value"])
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A one-column ``path`` table of the given Parquet files."""
+    return spark.createDataFrame([(p,) for p in paths], "path string")
+
+
+def column_chunks(files: DataFrame) -> DataFrame:
+    """One row per file, row group and column chunk, read from footers on executors."""
+    return files.select("path").repartition(max(1, files.sparkSession.sparkContext.defaultParallelism), "path").mapInPandas(
+        _chunks, CHUNK_SCHEMA
+    )
+
+
+def parquet_files(files: DataFrame) -> DataFrame:
+    c = column_chunks(files)
+    return c.groupBy("file").agg(
+        F.first("num_row_groups").alias("row_groups"), F.first("num_rows").alias("rows"), F.first("num_columns").alias("columns")
+    )
+
+
+def parquet_columns(files: DataFrame) -> DataFrame:
+    c = column_chunks(files).where(F.col("row_group").isNull() | (F.col("row_group") == 0))
+    return c.select(
+        "file", "column_index", "column_path", "physical_type", "logical_type", "max_definition_level", "max_repetition_level"
+    )
+
+
+def parquet_row_groups(files: DataFrame) -> DataFrame:
+    c = column_chunks(files).where(F.col("row_group").isNotNull())
+    first_codec = F.max(F.when(F.col("column_index") == 0, F.upper(F.col("codec"))))
+    return c.groupBy("file", "row_group").agg(
+        F.first("rg_rows").alias("rows"), F.first("rg_total_byte_size").alias("total_byte_size"), first_codec.alias("first_column_codec")
+    )
+
+
+def parquet_key_values(files: DataFrame) -> DataFrame:
+    kv = files.select("path").repartition(max(1, files.sparkSession.sparkContext.defaultParallelism), "path").mapInPandas(
+        _key_values, KV_SCHEMA
+    )
+    return kv.select("file", "key", "value")
+
+
+def row_group_ranges(files: DataFrame) -> DataFrame:
+    """Inclusive byte range of every row group, from its column chunks' real offsets."""
+    c = column_chunks(files).where(F.col("row_group").isNotNull())
+    start = F.coalesce(F.col("dictionary_page_offset"), F.col("data_page_offset"))
+    c = c.select("file", "row_group", start.alias("_s"), (start + F.col("total_compressed_size") - 1).alias("_e"))
+    g = c.groupBy("file", "row_group").agg(F.min("_s").alias("first_byte"), F.max("_e").alias("last_byte"))
+    return g.withColumn("range_header", F.format_string("bytes=%d-%d", F.col("first_byte"), F.col("last_byte")))
+
+
+def row_index_ranges(files: DataFrame) -> DataFrame:
+    """First and last+1 row index of every row group (running sum of group sizes)."""
+    from pyspark.sql import Window
+
+    groups = parquet_row_groups(files).join(column_chunks(files).select("file", "path").distinct(), "file")
+    w = Window.partitionBy("path").orderBy("row_group").rowsBetween(Window.unboundedPreceding, -1)
+    return groups.select(
+        "path", "row_group", F.coalesce(F.sum("rows").over(w), F.lit(0)).alias("row_start"), "rows"
+    ).withColumn("row_end", F.col("row_start") + F.col("rows"))
+
+
+def _plain(path):
+    """A local path and its ``file:`` URI compare equal after this."""
+    return F.regexp_replace(path, "^file:(//)?", "")
+
+
+def extract_row_groups(spark: SparkSession, files: DataFrame, selection: list[int], out_path: str) -> DataFrame:
+    """Copy the chosen row groups of each file into a new Parquet dataset.
+
+    Rows are matched to row groups through Spark's ``_metadata.row_index``
+    and the footer's row counts; the output is written by Spark's Parquet
+    writer, so it has a valid footer.  Returns the written dataset.
+    """
+    ranges = row_index_ranges(files).where(F.col("row_group").isin(*selection))
+    paths = [r["path"] for r in files.select("path").collect()]
+    data = spark.read.parquet(*paths)
+    cols = data.columns
+    tagged = data.select(*cols, _plain(F.col("_metadata.file_path")).alias("_fp"), F.col("_metadata.row_index").alias("_ri"))
+    # One row per selected group and file: small, joined on the file path.
+    ranges = ranges.select(_plain(F.col("path")).alias("_rp"), "row_start", "row_end")
+    cond = (F.col("_fp") == F.col("_rp")) & (F.col("_ri") >= F.col("row_start")) & (F.col("_ri") < F.col("row_end"))
+    chosen = tagged.join(ranges, cond, "left_semi").select(*cols)
+    chosen.write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)
