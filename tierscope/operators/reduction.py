@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 BLOCK_SIZE = 4096
 ZSTD_LEVEL = 3
@@ -56,7 +57,7 @@ def dedup_estimate(contents: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     )
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def zstd_length(data: pd.Series) -> pd.Series:
     """Compressed length of each value with zstd at the default pool level."""
     import zstandard
