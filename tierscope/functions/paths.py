@@ -15,13 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Extension patterns, anchored at the very end of the path (\z, not $, so a
-# trailing line break is not skipped over).
-V1_EXTENSION = r"\.([^./]+)\z"
-V2_EXTENSION = r"\.([^.\\/:*?\"<>|\r\n]+)\z"
-V3_EXTENSION = r"(\.[^./\\]+)\z"
-V3_SUFFIX = r"\.[^./\\]+\z"
-
 # A year-month directory name such as 2024-03 stands for chassis data.
 DATE_DEPARTMENT_PREFIX = r"^[0-9]{4}-[0-9]{2}"
 DATE_DEPARTMENT_EXACT = r"^[0-9]{4}-[0-9]{2}$"
@@ -35,27 +28,54 @@ def _col(c: Column | str) -> Column:
 
 def slash_path(path: Column | str) -> Column:
     """Every backslash becomes '/' (first-generation cleaning)."""
-    return F.translate(_col(path), "\\", "/")
+    return F.replace(_col(path), F.lit("\\"), F.lit("/"))
+
+
+def _after_last(path: Column, sep: str) -> Column:
+    return F.substring_index(path, sep, -1)
+
+
+def _free_of(text: Column, chars: str) -> Column:
+    """``text`` contains none of ``chars`` (substring tests, not a regex)."""
+    cond = None
+    for ch in chars:
+        c = F.instr(text, ch) == 0
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _suffix(path: Column, forbidden: str) -> Column:
+    """Text after the final '.' when it runs to the end of the path, is not
+    empty and holds none of ``forbidden``; NULL otherwise.
+
+    Equivalent to extracting ``\\.([^.<forbidden>]+)\\z`` but built from
+    plain string functions, which stay far cheaper than a regex per row.
+    """
+    tail = _after_last(path, ".")
+    ok = (F.instr(path, ".") > 0) & (F.length(tail) > 0) & _free_of(tail, forbidden)
+    return F.when(ok, tail)
 
 
-def _extract(path: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+# Characters that end a suffix in each dialect (besides the dot itself).
+V1_STOP = "/"
+V2_STOP = '\\/:*?"<>|\r\n'
+V3_STOP = "/\\"
 
 
 def extension_v1(path: Column | str) -> Column:
     """Lower-cased suffix without its dot; NULL when there is none."""
-    return F.lower(_extract(_col(path), V1_EXTENSION))
+    return F.lower(_suffix(_col(path), V1_STOP))
 
 
 def extension_v2(path: Column | str) -> Column:
     """Lower-cased suffix without its dot, rejecting characters that are not
     allowed in Windows names; ``unknown`` when there is none."""
-    return F.coalesce(F.lower(_extract(_col(path), V2_EXTENSION)), F.lit("unknown"))
+    return F.coalesce(F.lower(_suffix(_col(path), V2_STOP)), F.lit("unknown"))
 
 
 def extension_v3(path: Column | str) -> Column:
     """Lower-cased suffix with its dot; NULL when there is none."""
-    return F.lower(_extract(_col(path), V3_EXTENSION))
+    return F.concat(F.lit("."), F.lower(_suffix(_col(path), V3_STOP)))
 
 
 def parts_v1(path: Column | str) -> Column:
@@ -70,7 +90,8 @@ def depth(path: Column | str) -> Column:
 def directory(path: Column | str) -> Column:
     """Text before the last '/', or the whole path when it has none."""
     p = _col(path)
-    return F.when(F.instr(p, "/") > 0, F.regexp_replace(p, "/[^/]*\\z", "")).otherwise(p)
+    cut = F.length(p) - F.length(_after_last(p, "/")) - F.lit(1)
+    return F.when(F.instr(p, "/") > 0, F.substring(p, F.lit(1), cut)).otherwise(p)
 
 
 def prefix_at(path: Column | str, d: Column | int) -> Column:
@@ -103,7 +124,7 @@ def positional_level(path: Column | str, index: int) -> Column:
 
 def components_v3(path: Column | str) -> Column:
     """Parts after splitting on runs of '/' or '\\', empty parts dropped."""
-    return F.filter(F.split(_col(path), r"[/\\]+", -1), lambda x: x != F.lit(""))
+    return F.filter(F.split(slash_path(path), "/", -1), lambda x: x != F.lit(""))
 
 
 def component_v3(path: Column | str, index: int) -> Column:
@@ -122,12 +143,14 @@ def season_v3(path: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """Text after the last '/' or '\\' (the whole path if neither occurs)."""
-    return F.element_at(F.split(_col(path), r"[/\\]", -1), -1)
+    return _after_last(slash_path(path), "/")
 
 
 def file_stem(path: Column | str) -> Column:
     """File name without its final suffix; a dotfile's stem is ''."""
-    return F.regexp_replace(file_name(path), V3_SUFFIX, "")
+    name = file_name(path)
+    suffix = _suffix(name, V3_STOP)
+    return F.when(suffix.isNull(), name).otherwise(F.substring(name, F.lit(1), F.length(name) - F.length(suffix) - F.lit(1)))
 
 
 def remaining_level(path: Column | str, level: int) -> Column:
