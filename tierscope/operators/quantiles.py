@@ -98,59 +98,45 @@ def _exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
         vals = vals.where(~F.isnan("_v"))
     freq = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _bucket(F.col("_v")))
 
+    # Rows per bucket, then each bucket's first rank and the group size.
     buckets = freq.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy(*keys)
     ordered = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
-        *keys,
-        "_b",
-        "_bc",
+        *keys, "_b", "_bc",
         F.coalesce(F.sum("_bc").over(ordered), F.lit(0)).alias("_start"),
         F.sum("_bc").over(by_group).alias("_n"),
     )
 
-    # Wanted ranks per group, one row per (quantile, rank).
-    totals = buckets.select(*keys, "_n").dropDuplicates(keys)
+    # Every bucket row knows n, so it can test which wanted ranks it holds.
     wanted = []
     for name, p in probs.items():
         for slot, r in enumerate(_rank_exprs(F.col("_n"), p, method)):
             wanted.append(F.struct(F.lit(name).alias("_q"), F.lit(slot).alias("_slot"), r.alias("_r")))
-    targets = totals.select(*keys, "_n", F.inline(F.array(*wanted)))
-
-    # Locate the bucket of every wanted rank.
-    located = join_on(targets, buckets.select(*keys, "_b", "_bc", "_start"), keys)
+    located = buckets.select(*keys, "_b", "_bc", "_start", "_n", F.inline(F.array(*wanted)))
     located = located.where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
 
+    # Walk only the distinct values of the buckets that hold a wanted rank.
     needed = located.select(*keys, "_b").distinct()
     in_needed = join_on(freq, needed, keys + ["_b"], "left_semi")
     within = Window.partitionBy(*keys, "_b").orderBy("_v")
     cum = in_needed.select(
-        *keys,
-        "_b",
-        "_v",
-        "_c",
+        *keys, "_b", "_v", "_c",
         (F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_c")).alias("_cb"),
     )
     hits = join_on(located, cum, keys + ["_b"]).where(
         (F.col("_r") - F.col("_start") >= F.col("_cb")) & (F.col("_r") - F.col("_start") < F.col("_cb") + F.col("_c"))
     )
 
-    if method == "linear":
-        per_q = hits.groupBy(*keys, "_q").agg(
-            F.first("_n").alias("_n"),
-            F.max(F.when(F.col("_slot") == 0, F.col("_v").cast("double"))).alias("_lo"),
-            F.max(F.when(F.col("_slot") == 1, F.col("_v").cast("double"))).alias("_hi"),
-        )
-        # Interpolate by the fractional position.
-        exprs = []
-        for name, p in probs.items():
-            pos = F.lit(p) * (F.col("_n") - F.lit(1)).cast("double")
-            frac = pos - F.floor(pos)
-            v = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac
-            exprs.append(F.max(F.when(F.col("_q") == name, v)).alias(name))
-        return per_q.groupBy(*keys).agg(*exprs)
-
-    exprs = [F.max(F.when(F.col("_q") == name, F.col("_v").cast("double"))).alias(name) for name in probs]
+    exprs = []
+    for name, p in probs.items():
+        if method == "linear":
+            lo = F.max(F.when((F.col("_q") == name) & (F.col("_slot") == 0), F.col("_v").cast("double")))
+            hi = F.max(F.when((F.col("_q") == name) & (F.col("_slot") == 1), F.col("_v").cast("double")))
+            pos = F.lit(p) * (F.max("_n") - F.lit(1)).cast("double")
+            exprs.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
+        else:
+            exprs.append(F.max(F.when(F.col("_q") == name, F.col("_v").cast("double"))).alias(name))
     return hits.groupBy(*keys).agg(*exprs)
 
 

@@ -214,18 +214,41 @@ NEAREST = "nearest"
 
 
 def _stats(df: DataFrame, keys: list[str], value: str, prefix: str, probs: dict[str, float], extra_std: bool) -> DataFrame:
-    vals = df.where(F.col(value).isNotNull())
-    aggs = [
-        F.count(F.lit(1)).alias(f"{prefix}_n"),
-        F.avg(value).alias(f"{prefix}_mean"),
-        F.min(value).alias(f"{prefix}_min"),
-        F.max(value).alias(f"{prefix}_max"),
-    ]
-    if extra_std:
-        aggs.append(F.stddev_samp(value).alias(f"{prefix}_std"))
-    base = vals.groupBy(*keys).agg(*aggs)
-    q = exact_quantiles(vals, keys, value, {f"{prefix}_{n}": p for n, p in probs.items()}, NEAREST)
-    return join_on(base, q, keys, "left")
+    return _multi_stats(df, keys, {prefix: (value, probs, extra_std)})
+
+
+def _multi_stats(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
+    """Count, mean, min, max (and sample deviation) plus nearest-rank
+    percentiles of several measures, with one quantile pass for all of them.
+
+    ``measures`` maps an output prefix to ``(column, {name: p}, with_std)``.
+    The measures are stacked as (measure, value) rows so a single exact
+    quantile computation serves every one of them.
+    """
+    stacked = df.select(
+        *keys,
+        F.explode(F.array(*[F.struct(F.lit(pre).alias("_m"), F.col(col).cast("double").alias("_x")) for pre, (col, _, _) in measures.items()])).alias("_s"),
+    ).select(*keys, "_s._m", "_s._x").where(F.col("_x").isNotNull())
+    all_probs = {}
+    for pre, (_, probs, _) in measures.items():
+        for n, p in probs.items():
+            all_probs[f"q_{n}"] = p
+    q = exact_quantiles(stacked, keys + ["_m"], "_x", all_probs, NEAREST)
+    base = stacked.groupBy(*keys, "_m").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.min("_x").alias("_min"),
+        F.max("_x").alias("_max"), F.stddev_samp("_x").alias("_std"),
+    )
+    long = join_on(base, q, keys + ["_m"], "left")
+    aggs = []
+    for pre, (_, probs, with_std) in measures.items():
+        def pick(c, pre=pre):
+            return F.max(F.when(F.col("_m") == pre, F.col(c)))
+
+        aggs += [pick("_n").alias(f"{pre}_n"), pick("_mean").alias(f"{pre}_mean"), pick("_min").alias(f"{pre}_min"), pick("_max").alias(f"{pre}_max")]
+        if with_std:
+            aggs.append(pick("_std").alias(f"{pre}_std"))
+        aggs += [pick(f"q_{n}").alias(f"{pre}_{n}") for n in probs]
+    return long.groupBy(*keys).agg(*aggs)
 
 
 def _with_all_hosts(df: DataFrame) -> DataFrame:
@@ -238,9 +261,10 @@ def latency_stats(req: DataFrame) -> DataFrame:
     used = _durations(used_requests(req)).select("run_id", "op", "host", "duration_s", "ttfb_s")
     used = _with_all_hosts(used)
     keys = ["run_id", "op", "host"]
-    dur = _stats(used, keys, "duration_s", "dur", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, True)
-    ttfb = _stats(used, keys, "ttfb_s", "ttfb", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}, False)
-    out = join_on(dur, ttfb, keys, "left")
+    out = _multi_stats(used, keys, {
+        "dur": ("duration_s", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, True),
+        "ttfb": ("ttfb_s", {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}, False),
+    })
     return out.select(
         *keys,
         F.col("dur_n").alias("requests"),
