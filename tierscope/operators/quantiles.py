@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierscope.session import materialize
+
 _NONPOSITIVE_BUCKET = -(10**6)
 
 
@@ -62,6 +64,55 @@ def _rank_exprs(n: Column, p: float, method: str) -> list[Column]:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
+def value_frequencies(df: DataFrame, keys: Sequence[str], value: str, materialized: bool = True) -> DataFrame:
+    """``keys, _v, _c``: how often each value occurs per group, NULL included.
+
+    This is the one pass over the input that every exact statistic here
+    needs.  Its partial aggregation combines repeated values map-side, so a
+    hot group costs one row per distinct value, not one per input row.  The
+    table is written once to the shared checkpoint folder (``materialized``),
+    so the rank walk, the moments and the mode that read it several times do
+    not recompute -- rescan, deduplicate, rejoin -- the input each time.
+    NaN, which sorts above every number, is not a usable measurement and is
+    left out.
+    """
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).alias("_v"))
+    if dict(vals.dtypes)["_v"] in ("double", "float"):
+        vals = vals.where(F.col("_v").isNull() | ~F.isnan("_v"))
+    freq = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return materialize(freq) if materialized else freq
+
+
+def frequency_moments(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group from a frequency table: ``_rows`` (NULLs included), ``_n``,
+    ``_sum``, ``_mean``, ``_min``, ``_max`` and the sample deviation ``_std``.
+
+    The deviation takes two passes over the (small) frequency table --
+    group means first, then squared distances from them -- which is as
+    stable as a streaming variance.  Sums of whole numbers stay exact.
+    """
+    keys = list(keys)
+    is_whole = dict(freq.dtypes)["_v"] in ("bigint", "int", "smallint", "tinyint")
+    weighted = F.col("_v") * F.col("_c") if is_whole else F.col("_v").cast("double") * F.col("_c")
+    first = freq.groupBy(*keys).agg(
+        F.sum("_c").alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0).cast("bigint")).alias("_n"),
+        F.sum(weighted).alias("_sum"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    ).withColumn("_mean", F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")))
+    centred = join_on(freq.where(F.col("_v").isNotNull()), first.select(*keys, "_mean"), keys)
+    spread = centred.groupBy(*keys).agg(
+        F.sum(F.col("_c") * F.pow(F.col("_v").cast("double") - F.col("_mean"), 2)).alias("_ss")
+    )
+    out = join_on(first, spread, keys, "left")
+    return out.withColumn(
+        "_std",
+        F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - F.lit(1)).cast("double"))),
+    ).drop("_ss")
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -84,19 +135,21 @@ def exact_quantiles(
         # One group over everything: a constant key keeps the plan uniform.
         df = df.withColumn("_g", F.lit(0))
         keys = ["_g"]
-    out = _exact_quantiles(df, keys, value, probs, method)
+    out = quantiles_from_frequencies(value_frequencies(df, keys, value), keys, probs, method)
     if global_group:
-        # A global aggregate yields exactly one row, NULLs when there are no values.
-        return out.groupBy().agg(*[F.max(name).alias(name) for name in probs])
+        return _one_row(out, list(probs))
     return out
 
 
-def _exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float], method: str) -> DataFrame:
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if dict(vals.dtypes)["_v"] == "double":
-        # NaN would sort above every number; it is not a usable measurement.
-        vals = vals.where(~F.isnan("_v"))
-    freq = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _bucket(F.col("_v")))
+def _one_row(out: DataFrame, names: list[str]) -> DataFrame:
+    """A global aggregate yields exactly one row, NULLs when there are no values."""
+    return out.groupBy().agg(*[F.max(name).alias(name) for name in names])
+
+
+def quantiles_from_frequencies(freq: DataFrame, keys: Sequence[str], probs: dict[str, float], method: str) -> DataFrame:
+    """Exact quantiles per group from a ``value_frequencies`` table."""
+    keys = list(keys)
+    freq = freq.where(F.col("_v").isNotNull()).withColumn("_b", _bucket(F.col("_v")))
 
     # Rows per bucket, then each bucket's first rank and the group size.
     buckets = freq.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
@@ -140,9 +193,15 @@ def _exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str
     return hits.groupBy(*keys).agg(*exprs)
 
 
-def smallest_mode(df: DataFrame, keys: Sequence[str], value: str, alias: str = "mode") -> DataFrame:
+def mode_from_frequencies(freq: DataFrame, keys: Sequence[str], alias: str = "mode") -> DataFrame:
     """Most frequent non-NULL value per group, the smallest one on ties."""
     keys = list(keys)
-    freq = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    best = F.max(F.struct(F.col("_c"), (-F.col(value)).alias("_neg"), F.col(value).alias("_v")))
-    return freq.groupBy(*keys).agg(best.alias("_best")).select(*keys, F.col("_best._v").alias(alias))
+    best = F.max(F.struct(F.col("_c"), (-F.col("_v")).alias("_neg"), F.col("_v").alias("_x")))
+    return freq.where(F.col("_v").isNotNull()).groupBy(*keys).agg(best.alias("_best")).select(
+        *keys, F.col("_best._x").alias(alias)
+    )
+
+
+def smallest_mode(df: DataFrame, keys: Sequence[str], value: str, alias: str = "mode") -> DataFrame:
+    """Most frequent non-NULL value per group, the smallest one on ties."""
+    return mode_from_frequencies(value_frequencies(df, keys, value, materialized=False), keys, alias)

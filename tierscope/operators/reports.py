@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from tierscope.functions import paths as P
 from tierscope.functions.time import DEFAULT_AS_OF, parse_as_of
 from tierscope.operators import inventory as I
-from tierscope.operators.quantiles import exact_quantiles, smallest_mode
+from tierscope.operators.quantiles import (
+    frequency_moments,
+    mode_from_frequencies,
+    quantiles_from_frequencies,
+    value_frequencies,
+)
 
 # First-generation age groups: right-closed bins on whole days.  Age 0 is in
 # no group and is reported separately as ungrouped bytes.
@@ -83,23 +88,23 @@ def size_by_extension(inv: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def size_statistics(inv: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Count, mean, sample deviation, extremes, interpolated quartiles and mode."""
-    df = I.clean_inventory(inv, as_of).select("size").where(F.col("size").isNotNull())
-    base = df.agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("size").alias("mean"),
-        F.stddev_samp("size").alias("std"),
-        F.min("size").alias("min"),
-        F.max("size").alias("max"),
-    )
-    q = exact_quantiles(df, [], "size", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "linear")
-    mode = smallest_mode(df, [], "size")
-    # Quartiles and mode are one-row results, attached as scalar subqueries.
-    quart = q.select(F.struct("p25", "p50", "p75")).scalar()
-    return base.select(
-        "count", "mean", "std", "min",
-        quart["p25"].alias("p25"), quart["p50"].alias("p50"), quart["p75"].alias("p75"),
-        "max", mode.select("mode").scalar().alias("mode"),
+    """Count, mean, sample deviation, extremes, interpolated quartiles and mode.
+
+    One materialized frequency table of sizes feeds all of them, so the
+    listing is scanned and cleaned once.
+    """
+    df = I.clean_inventory(inv, as_of).select(F.lit(0).alias("_g"), "size").where(F.col("size").isNotNull())
+    freq = value_frequencies(df, ["_g"], "size")
+    base = frequency_moments(freq, ["_g"])
+    q = quantiles_from_frequencies(freq, ["_g"], {"p25": 0.25, "p50": 0.5, "p75": 0.75}, "linear")
+    mode = mode_from_frequencies(freq, ["_g"])
+    stats = base.join(q, "_g", "left").join(mode, "_g", "left")
+    # A global report has exactly one row, with NULL statistics when empty.
+    one = inv.sparkSession.range(1).select(F.lit(0).alias("_g"))
+    return one.join(stats, "_g", "left").select(
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("count"),
+        F.col("_mean").alias("mean"), F.col("_std").alias("std"), F.col("_min").alias("min"),
+        "p25", "p50", "p75", F.col("_max").alias("max"), "mode",
     )
 
 

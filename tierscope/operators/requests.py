@@ -20,7 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.time import MICROS_PER_SECOND, floor_div, seconds_between
-from tierscope.operators.quantiles import exact_quantiles, join_on
+from tierscope.operators.quantiles import (
+    frequency_moments,
+    join_on,
+    quantiles_from_frequencies,
+    value_frequencies,
+)
 
 MIB = float(2**20)
 RUN_OP = ["run_id", "op"]
@@ -219,11 +224,12 @@ def _stats(df: DataFrame, keys: list[str], value: str, prefix: str, probs: dict[
 
 def _multi_stats(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
     """Count, mean, min, max (and sample deviation) plus nearest-rank
-    percentiles of several measures, with one quantile pass for all of them.
+    percentiles of several measures, all from one frequency table.
 
     ``measures`` maps an output prefix to ``(column, {name: p}, with_std)``.
-    The measures are stacked as (measure, value) rows so a single exact
-    quantile computation serves every one of them.
+    The measures are stacked as (measure, value) rows and counted once per
+    distinct value; that table is materialized, so the request log below it
+    is read, deduplicated and trimmed a single time for every statistic.
     """
     stacked = df.select(
         *keys,
@@ -232,13 +238,11 @@ def _multi_stats(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
     all_probs = {}
     for pre, (_, probs, _) in measures.items():
         for n, p in probs.items():
-            all_probs[f"q_{n}"] = p
-    q = exact_quantiles(stacked, keys + ["_m"], "_x", all_probs, NEAREST)
-    base = stacked.groupBy(*keys, "_m").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mean"), F.min("_x").alias("_min"),
-        F.max("_x").alias("_max"), F.stddev_samp("_x").alias("_std"),
-    )
-    long = join_on(base, q, keys + ["_m"], "left")
+            all_probs[f"q_{pre}_{n}"] = p
+    groups = keys + ["_m"]
+    freq = value_frequencies(stacked, groups, "_x")
+    q = quantiles_from_frequencies(freq, groups, all_probs, NEAREST)
+    long = join_on(frequency_moments(freq, groups), q, groups, "left")
     aggs = []
     for pre, (_, probs, with_std) in measures.items():
         def pick(c, pre=pre):
@@ -247,7 +251,7 @@ def _multi_stats(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
         aggs += [pick("_n").alias(f"{pre}_n"), pick("_mean").alias(f"{pre}_mean"), pick("_min").alias(f"{pre}_min"), pick("_max").alias(f"{pre}_max")]
         if with_std:
             aggs.append(pick("_std").alias(f"{pre}_std"))
-        aggs += [pick(f"q_{n}").alias(f"{pre}_{n}") for n in probs]
+        aggs += [pick(f"q_{pre}_{n}").alias(f"{pre}_{n}") for n in probs]
     return long.groupBy(*keys).agg(*aggs)
 
 
@@ -327,11 +331,14 @@ def size_class_stats(req: DataFrame) -> DataFrame:
         (F.col("bytes") / F.lit(MIB) / F.col("duration_s")).alias("speed"), "ttfb_s",
     )
     keys = ["run_id", "op", "size_class"]
-    base = used.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"), F.avg("speed").alias("mib_s_mean"))
-    sq = exact_quantiles(used, keys, "speed", {"mib_s_p50": 0.5, "mib_s_p90": 0.1, "mib_s_p99": 0.01}, NEAREST)
-    tq = exact_quantiles(used, keys, "ttfb_s", {"ttfb_p50": 0.5, "ttfb_p90": 0.9, "ttfb_p99": 0.99}, NEAREST)
-    return base.join(sq, keys, "left").join(tq, keys, "left").select(
-        *keys, "requests", "mib_s_mean", "mib_s_p50", "mib_s_p90", "mib_s_p99", "ttfb_p50", "ttfb_p90", "ttfb_p99"
+    out = _multi_stats(used, keys, {
+        "speed": ("speed", {"p50": 0.5, "p90": 0.1, "p99": 0.01}, False),
+        "ttfb": ("ttfb_s", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, False),
+    })
+    return out.select(
+        *keys, F.col("speed_n").alias("requests"), F.col("speed_mean").alias("mib_s_mean"),
+        F.col("speed_p50").alias("mib_s_p50"), F.col("speed_p90").alias("mib_s_p90"), F.col("speed_p99").alias("mib_s_p99"),
+        "ttfb_p50", "ttfb_p90", "ttfb_p99",
     )
 
 

@@ -15,7 +15,7 @@ from tierscope.functions import paths as P
 from tierscope.functions.humanize import human_size
 from tierscope.functions.time import DEFAULT_AS_OF
 from tierscope.operators.inventory import with_access_status
-from tierscope.operators.quantiles import exact_quantiles
+from tierscope.operators.quantiles import frequency_moments, quantiles_from_frequencies, value_frequencies
 
 STATUSES = ("Hot", "Warm", "Cold")
 
@@ -38,22 +38,20 @@ def _status_bytes(status: str) -> Column:
 def status_summary(inv: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Total, mean, median, largest and smallest size per status; all three listed."""
     df = labelled(inv, as_of).select("access_status", "size")
-    agg = df.groupBy("access_status").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes"),
-        F.avg("size").alias("mean_bytes"),
-        F.max("size").alias("max_bytes"),
-        F.min("size").alias("min_bytes"),
-    )
-    med = exact_quantiles(df, ["access_status"], "size", {"median_bytes": 0.5}, "linear")
+    # One materialized (status, size) frequency table serves both the sums
+    # and the exact median; the listing is read once.
+    freq = value_frequencies(df, ["access_status"], "size")
+    agg = frequency_moments(freq, ["access_status"])
+    med = quantiles_from_frequencies(freq, ["access_status"], {"median_bytes": 0.5}, "linear")
     spark = inv.sparkSession
     statuses = spark.createDataFrame([(s,) for s in STATUSES], "access_status string")
     out = statuses.join(agg, "access_status", "left").join(med, "access_status", "left")
     return out.select(
         "access_status",
-        F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce(F.col("total_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
-        "mean_bytes", "median_bytes", "max_bytes", "min_bytes",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("files"),
+        F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.col("_mean").alias("mean_bytes"), "median_bytes",
+        F.col("_max").alias("max_bytes"), F.col("_min").alias("min_bytes"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -13,14 +13,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write stand-in tables, stream checkpoints and lineage cuts below it, so
     every executor sees them and they survive the loss of an executor.  Only
-    when the session names no such folder (a local test) is one created here.
+    when the session names no such folder (a local test) is one created here;
+    ``spark.checkpoint.dir`` itself cannot change once the context runs, so the
+    fallback is registered with the context instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="tierscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
@@ -32,3 +33,17 @@ def _local(path: str) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{_local(shared_dir(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+
+    Multi-pass operators (exact quantiles walk a frequency table three times)
+    call this on their small intermediate table, so the large input below it
+    is scanned, deduplicated and shuffled once instead of once per branch, and
+    a lost executor costs a re-read of the copy rather than the whole lineage.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
