@@ -75,19 +75,33 @@ def apply_retention(df: DataFrame, ts: str, as_of: str | dt.datetime, period: dt
     return df.where((F.col(ts) > utc_literal(end - period)) & (F.col(ts) <= utc_literal(end)))
 
 
-def counter_rates(samples: DataFrame, suffix: str = "_total") -> DataFrame:
+def counter_rates(samples: DataFrame, suffix: str = "_total", chunk: str = "hour") -> DataFrame:
     """Per-second rates of cumulative counters, NULL across a reset.
 
-    Each series (name + label set) is ordered by time with ``lag``; the
-    window is partitioned by series, so work spreads across tasks.
+    A series (name + label set) can hold a large share of all samples, so it
+    is never ordered in one piece.  Samples are cut into (series, ``chunk``)
+    pieces -- ``date_trunc`` units such as hour or day -- and ``lag`` runs
+    inside each piece.  The first sample of a piece takes its predecessor from
+    the last sample of the series' previous non-empty piece, found with a
+    window over the per-piece summaries, whose size grows with the time span,
+    not with the number of samples.
     """
     c = samples.where(F.col("name").endswith(suffix)).withColumn("_series", label_key())
-    c = c.dropDuplicates(["ts", "name", "_series", "value"])
-    w = Window.partitionBy("name", "_series").orderBy("ts")
-    prev_ts = F.lag("ts").over(w)
-    prev_v = F.lag("value").over(w)
-    out = c.select("name", "labels", "ts", prev_ts.alias("prev_ts"), prev_v.alias("_pv"), "value")
-    out = out.where(F.col("prev_ts").isNotNull())
+    c = c.dropDuplicates(["ts", "name", "_series", "value"]).withColumn("_piece", F.date_trunc(chunk, "ts"))
+    series = ["name", "_series"]
+    w = Window.partitionBy(*series, "_piece").orderBy("ts")
+    inner = c.select(
+        *series, "_piece", "labels", "ts", F.lag("ts").over(w).alias("prev_ts"), F.lag("value").over(w).alias("_pv"), "value"
+    )
+    tail = c.groupBy(*series, "_piece").agg(F.max_by(F.struct("ts", "value"), "ts").alias("_last"))
+    before = Window.partitionBy(*series).orderBy("_piece")
+    handover = tail.select(
+        *series, "_piece", F.lag("_last").over(before).alias("_before")
+    ).where(F.col("_before").isNotNull())
+    heads = inner.where(F.col("prev_ts").isNull()).drop("prev_ts", "_pv").join(handover, [*series, "_piece"]).select(
+        *series, "_piece", "labels", "ts", F.col("_before.ts").alias("prev_ts"), F.col("_before.value").alias("_pv"), "value"
+    )
+    out = inner.where(F.col("prev_ts").isNotNull()).unionByName(heads)
     delta = F.col("value") - F.col("_pv")
     secs = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1e6)
     bad = (delta < 0) | F.isnan("value") | F.isnan("_pv") | (secs == 0)
