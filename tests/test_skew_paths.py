@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tierscope.operators.observability import counter_rates
+from tierscope.operators.observability import counter_rates, inhibit_alerts
 from tierscope.operators.reports import sample_rows
 
 
@@ -89,3 +89,32 @@ def test_counter_rates_do_not_depend_on_piece_size(spark, sf001, chunk):
     pieces = flat(counter_rates(samples, chunk=chunk))
     assert one_piece.count() == pieces.count()
     assert one_piece.exceptAll(pieces).count() == 0
+
+
+@pytest.mark.parametrize("piece_days", [1, 7, 100000])
+def test_inhibition_does_not_depend_on_piece_size(spark, sf001, piece_days):
+    alerts = spark.read.parquet(f"{sf001}/alerts.parquet")
+    one_piece = inhibit_alerts(alerts, piece_days=10**6)
+    pieces = inhibit_alerts(alerts, piece_days=piece_days)
+    flat = lambda df: df.withColumn("labels", F.array_sort(F.map_entries("labels"))) if "labels" in df.columns else df
+    assert one_piece.count() == pieces.count()
+    assert flat(one_piece).exceptAll(flat(pieces)).count() == 0
+
+
+def test_inhibition_carries_a_source_across_pieces(spark):
+    day = 86_400
+    t0 = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+    def at(s):
+        return t0 + dt.timedelta(seconds=s)
+
+    rows = [
+        # A critical alert firing for three days mutes a warning that starts two days later.
+        (1, at(0), at(3 * day), {"alertname": "DiskFull", "severity": "critical", "namespace": "ns"}),
+        (2, at(2 * day), at(2 * day + 60), {"alertname": "DiskFull", "severity": "warning", "namespace": "ns"}),
+        # After the critical one ended: not muted.
+        (3, at(4 * day), None, {"alertname": "DiskFull", "severity": "warning", "namespace": "ns"}),
+    ]
+    df = spark.createDataFrame(rows, "alert_id bigint, starts_at timestamp, ends_at timestamp, labels map<string,string>")
+    got = {r["alert_id"]: r["muted"] for r in inhibit_alerts(df, piece_days=1).collect()}
+    assert got == {1: False, 2: True, 3: False}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.functions.time import floor_instant, utc_literal
+from tierscope.operators.quantiles import join_on
 
 FAR_FUTURE_US = 2**62
 
@@ -161,17 +162,23 @@ def alert_durations(alerts: DataFrame) -> DataFrame:
 INHIBITOR = "InfoInhibitor"
 
 
-def inhibit_alerts(alerts: DataFrame) -> DataFrame:
+def inhibit_alerts(alerts: DataFrame, piece_days: int = 1) -> DataFrame:
     """Mark alerts muted by a more severe alert or by an info inhibitor.
 
     Rather than pairing every alert with every other alert of its group, each
     rule is an interval-stabbing sweep: sources and targets of a group are
     ordered by start time (sources first on ties), and a running maximum of
     the sources' end times tells whether any source is still active at a
-    target's start.  Rows stream through one window per group; no pairs are
-    materialised.
+    target's start.  No pairs are materialised.
+
+    A group (say every ``Watchdog`` firing) can hold a large share of all
+    alerts, so it is never swept in one piece: the running maximum runs inside
+    (group, ``piece_days``) pieces of start time, and each piece also sees the
+    largest source end of all earlier pieces -- a prefix maximum over one
+    summary row per piece.
     """
     a = _alert_fields(alerts)
+    piece_us = piece_days * 86_400_000_000
     end_us = F.coalesce(F.unix_micros("ends_at"), F.lit(FAR_FUTURE_US))
     start_us = F.unix_micros("starts_at")
     sev = F.col("severity")
@@ -185,9 +192,17 @@ def inhibit_alerts(alerts: DataFrame) -> DataFrame:
                 F.struct(F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_src_end"), target.alias("_tgt")),
             )).alias("_r"),
         ).select("alert_id", *keys, "_s", "_r.*").where(F.col("_src_end").isNotNull() | F.col("_tgt"))
-        w = Window.partitionBy(*keys).orderBy("_s", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        flagged = rows.withColumn("_active_until", F.max("_src_end").over(w))
-        return flagged.where((F.col("_kind") == 1) & (F.col("_active_until") > F.col("_s"))).select("alert_id")
+        rows = rows.withColumn("_piece", F.floor(F.col("_s") / F.lit(piece_us)))
+        w = Window.partitionBy(*keys, "_piece").orderBy("_s", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        flagged = rows.withColumn("_in_piece", F.max("_src_end").over(w)).where(F.col("_kind") == 1)
+        earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            rows.groupBy(*keys, "_piece").agg(F.max("_src_end").alias("_pm"))
+            .select(*keys, "_piece", F.max("_pm").over(earlier).alias("_carried"))
+        )
+        flagged = join_on(flagged, carried, [*keys, "_piece"], "left")
+        active_until = F.greatest(F.col("_in_piece"), F.col("_carried"))
+        return flagged.where(active_until > F.col("_s")).select("alert_id")
 
     # Critical mutes warning and info; warning mutes info (same name and namespace).
     crit = swept(["alertname", "namespace"], F.when(sev == "critical", end_us), sev.isin("warning", "info"))
