@@ -95,13 +95,16 @@ def pivot_extension_department(inv: DataFrame) -> DataFrame:
     df = df.where(F.col("extension").isNotNull() & F.col("department").isNotNull())
     pairs = df.groupBy("extension", "department").agg(F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))
     exts = pairs.groupBy("extension").agg(F.sum("bytes").cast("bigint").alias("extension_total"))
+    # The rank is a global order, so it is taken over one row per extension
+    # (the unpartitioned window sees only those), never over the grid.
+    rank = F.row_number().over(Window.orderBy(F.col("extension_total").desc(), F.col("extension").asc()))
+    exts = exts.withColumn("extension_rank", rank.cast("int"))
     deps = pairs.select("department").distinct()
     grid = exts.crossJoin(deps)
-    full = grid.join(pairs, ["extension", "department"], "left").select(
-        "extension", "department", F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"), "extension_total"
+    return grid.join(pairs, ["extension", "department"], "left").select(
+        "extension", "department", F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+        "extension_total", "extension_rank",
     )
-    rank = F.dense_rank().over(Window.orderBy(F.col("extension_total").desc(), F.col("extension").asc()))
-    return full.withColumn("extension_rank", rank.cast("int"))
 
 
 def wide_pivot(long_df: DataFrame, row_key: str, col_key: str, value: str, columns: list[str]) -> DataFrame:
