@@ -41,6 +41,14 @@ CASES = [
     ("status_summary", J.status_summary, S.STATUS_SUMMARY_SQL),
     ("pivot_extension_department", J.pivot_extension_department, S.PIVOT_EXTENSION_DEPARTMENT_SQL),
     ("profile_table", J.profile_table, S.PROFILE_TABLE_SQL),
+    ("age_bucket_crosstab", J.age_bucket_crosstab, S.AGE_BUCKET_CROSSTAB_SQL),
+    ("age_bucket_shares", J.age_bucket_shares, S.AGE_BUCKET_SHARES_SQL),
+    ("size_age_correlation", J.size_age_correlation, S.SIZE_AGE_CORRELATION_SQL),
+    ("hierarchy_under_mount", J.hierarchy_under_mount, S.HIERARCHY_UNDER_MOUNT_SQL),
+    ("enrich_inventory_v1", J.enrich_inventory_v1, S.ENRICH_INVENTORY_V1_SQL),
+    ("convert_inventory", J.convert_inventory, S.CONVERT_INVENTORY_SQL),
+    ("path_prefixes", J.path_prefixes, S.PATH_PREFIXES_SQL),
+    ("humanize_sizes", J.humanize_sizes, S.HUMANIZE_SIZES_SQL),
 ]
 
 

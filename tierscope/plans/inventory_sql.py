@@ -280,3 +280,166 @@ UNION ALL SELECT 4, 'change_time', 'timestamp_ntz', count(change_time), count(*)
 UNION ALL SELECT 5, 'size', 'bigint', count(size), count(*) FROM file_listing
 UNION ALL SELECT 6, 'file_type', 'string', count(file_type), count(*) FROM file_listing
 UNION ALL SELECT 7, 'error', 'string', count(error), count(*) FROM file_listing"""
+
+# Second-generation labels below /mnt: components after dropping empty and '.'
+# parts; outside the mount or missing, a level is 'Unknown'; a department
+# starting with YYYY-MM is 'chassis'.  Bucket orders 0..24 are 30-day blocks
+# (24 = 24+ months), 25 is Future.
+_BUCKETED_LABELS_CTE = r"""
+parsed AS (
+  SELECT floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(access_time)) / 86400000000.0) AS age,
+    list_filter(string_split(path, '/'), lambda x: x <> '' AND x <> '.') AS comps,
+    starts_with(path, '/') AS rooted
+  FROM file_listing WHERE access_time IS NOT NULL
+),
+labelled AS (
+  SELECT CASE WHEN age < 0 THEN 25 ELSE least(CAST(floor(age / 30) AS INTEGER), 24) END AS bucket_order,
+    CASE WHEN inside THEN coalesce(comps[2], 'Unknown') ELSE 'Unknown' END AS season,
+    CASE WHEN inside THEN coalesce(comps[3], 'Unknown') ELSE 'Unknown' END AS event,
+    CASE WHEN NOT inside OR comps[4] IS NULL THEN 'Unknown'
+         WHEN regexp_matches(comps[4], '^[0-9]{4}-[0-9]{2}') THEN 'chassis' ELSE comps[4] END AS department
+  FROM (SELECT *, rooted AND len(comps) > 1 AND comps[1] = 'mnt' AS inside FROM parsed)
+),
+dims AS (
+  SELECT 'season' AS dimension, season AS category, bucket_order FROM labelled
+  UNION ALL SELECT 'event', event, bucket_order FROM labelled
+  UNION ALL SELECT 'department', department, bucket_order FROM labelled
+),
+names AS (
+  SELECT CAST(i AS INTEGER) AS bucket_order,
+    CASE WHEN i < 24 THEN i || '-' || (i + 1) || ' months' WHEN i = 24 THEN '24+ months' ELSE 'Future' END AS bucket
+  FROM range(0, 26) t(i)
+),
+grid AS (
+  SELECT c.dimension, c.category, n.bucket, n.bucket_order, CAST(coalesce(k.files, 0) AS BIGINT) AS files
+  FROM (SELECT DISTINCT dimension, category FROM dims) c
+  CROSS JOIN names n
+  LEFT JOIN (SELECT dimension, category, bucket_order, count(*) AS files FROM dims GROUP BY ALL) k
+    ON k.dimension = c.dimension AND k.category = c.category AND k.bucket_order = n.bucket_order
+)"""
+
+AGE_BUCKET_CROSSTAB_SQL = "WITH " + _BUCKETED_LABELS_CTE + "\nSELECT dimension, category, bucket, bucket_order, files FROM grid"
+
+AGE_BUCKET_SHARES_SQL = "WITH " + _BUCKETED_LABELS_CTE + r"""
+SELECT dimension, category, bucket, files,
+  coalesce(CAST(files AS DOUBLE) * 100.0 / nullif(CAST(sum(files) OVER (PARTITION BY dimension, category) AS DOUBLE), 0), 0.0) AS share_pct
+FROM grid"""
+
+# Pearson matrix of size and floored days since access over the first-generation
+# cleaned rows; NULL where a variable is constant or fewer than two pairs exist.
+SIZE_AGE_CORRELATION_SQL = r"""
+WITH c AS (
+  SELECT CAST(size AS DOUBLE) AS size,
+    floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(access_time)) / 86400000000.0) AS days_since_access
+  FROM file_listing
+  WHERE path IS NOT NULL AND access_time IS NOT NULL AND access_time <= TIMESTAMP '2024-11-07 00:00:00'
+),
+pairs AS (
+  SELECT 'size' AS var1, 'size' AS var2, size AS x, size AS y FROM c
+  UNION ALL SELECT 'size', 'days_since_access', size, days_since_access FROM c
+  UNION ALL SELECT 'days_since_access', 'size', days_since_access, size FROM c
+  UNION ALL SELECT 'days_since_access', 'days_since_access', days_since_access, days_since_access FROM c
+),
+r AS (
+  SELECT var1, var2,
+    CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) < 2 THEN NULL
+         WHEN var_samp(x) FILTER (WHERE y IS NOT NULL) = 0 OR var_samp(y) FILTER (WHERE x IS NOT NULL) = 0 THEN NULL
+         ELSE covar_samp(x, y) / (stddev_samp(x) FILTER (WHERE y IS NOT NULL) * stddev_samp(y) FILTER (WHERE x IS NOT NULL)) END AS corr
+  FROM pairs GROUP BY var1, var2
+)
+SELECT var1, var2, corr,
+  CASE WHEN var1 = var2 THEN '(Perfect correlation with itself)'
+       WHEN corr > 0.5 THEN '(Strong positive correlation: as one increases, so does the other)'
+       WHEN corr > 0 THEN '(Moderate positive correlation: as one increases, the other tends to increase)'
+       WHEN corr >= -0.5 AND corr < 0 THEN '(Moderate negative correlation: as one increases, the other tends to decrease)'
+       WHEN corr < -0.5 THEN '(Strong negative correlation: as one increases, the other decreases significantly)'
+       ELSE '(Weak or no correlation)' END AS explanation
+FROM r"""
+
+# Second-generation labels and extension for every row with an access time.
+HIERARCHY_UNDER_MOUNT_SQL = r"""
+WITH parsed AS (
+  SELECT path,
+    list_filter(string_split(path, '/'), lambda x: x <> '' AND x <> '.') AS comps,
+    starts_with(path, '/') AS rooted
+  FROM file_listing WHERE access_time IS NOT NULL
+),
+m AS (SELECT *, rooted AND len(comps) > 1 AND comps[1] = 'mnt' AS inside FROM parsed)
+SELECT path,
+  CASE WHEN inside THEN coalesce(comps[2], 'Unknown') ELSE 'Unknown' END AS season,
+  CASE WHEN inside THEN coalesce(comps[3], 'Unknown') ELSE 'Unknown' END AS event,
+  CASE WHEN NOT inside OR comps[4] IS NULL THEN 'Unknown'
+       WHEN regexp_matches(comps[4], '^[0-9]{4}-[0-9]{2}') THEN 'chassis' ELSE comps[4] END AS department,
+  coalesce(lower(nullif(regexp_extract(path, '\.([^.\\/:*?"<>|\r\n]+)$', 1), '')), 'unknown') AS file_extension
+FROM m"""
+
+# First-generation per-file features over the cleaned rows.
+ENRICH_INVENTORY_V1_SQL = r"""
+WITH c AS (
+  SELECT replace(path, '\', '/') AS path, size, access_time, modify_time
+  FROM file_listing
+  WHERE path IS NOT NULL AND access_time IS NOT NULL AND access_time <= TIMESTAMP '2024-11-07 00:00:00'
+),
+f AS (SELECT *, string_split(path, '/') AS parts FROM c)
+SELECT path, size,
+  CAST(floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(access_time)) / 86400000000.0) AS BIGINT) AS age_days,
+  CAST(floor((epoch_us(access_time) - epoch_us(modify_time)) / 86400000000.0) AS BIGINT) AS gap_days,
+  lower(nullif(regexp_extract(path, '\.([^./]+)$', 1), '')) AS extension,
+  CASE WHEN strpos(path, '/') = 0 THEN path ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END AS directory,
+  CAST(len(parts) AS INTEGER) AS depth,
+  CASE WHEN len(parts) >= 2 THEN parts[-2] ELSE '' END AS leaf_dir,
+  CASE WHEN len(parts) >= 3 THEN parts[-3] || '/' || parts[-2] WHEN len(parts) = 2 THEN parts[-2] ELSE '' END AS leaf_pair,
+  parts[2] AS mountpoint, parts[3] AS season, parts[4] AS event
+FROM f"""
+
+# Third-generation enriched rows: every input row, file_type dropped.
+CONVERT_INVENTORY_SQL = r"""
+WITH k AS (
+  SELECT *,
+    regexp_extract(path, '(\.[^./\\]+)$', 1) AS raw_ext,
+    regexp_extract(path, '([^/\\]*)$', 1) AS fname,
+    list_filter(regexp_split_to_array(path, '[/\\]+'), lambda x: x <> '') AS comps
+  FROM file_listing
+)
+SELECT path, access_time, modify_time, change_time, size, error,
+  CAST(floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(access_time)) / 86400000000.0) AS BIGINT) AS days_since_last_access,
+  CAST(floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(modify_time)) / 86400000000.0) AS BIGINT) AS days_since_last_modify,
+  CAST(floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(change_time)) / 86400000000.0) AS BIGINT) AS days_since_last_change,
+  lower(nullif(raw_ext, '')) AS file_extension,
+  fname AS filename_with_extension,
+  left(fname, length(fname) - length(raw_ext)) AS filename_without_extension,
+  comps[1] AS mount_point, comps[2] AS season, comps[3] AS event,
+  CASE WHEN regexp_matches(comps[4], '^[0-9]{4}-[0-9]{2}$') THEN 'chassis' ELSE comps[4] END AS department,
+  CASE WHEN len(comps) > 5 THEN comps[5] END AS remaining_level_1,
+  CASE WHEN len(comps) > 6 THEN comps[6] END AS remaining_level_2,
+  CASE WHEN len(comps) > 7 THEN comps[7] END AS remaining_level_3
+FROM k"""
+
+# Every cleaned file at every depth 1..D (D = deepest cleaned path).
+PATH_PREFIXES_SQL = r"""
+WITH c AS (
+  SELECT replace(path, '\', '/') AS path, size, string_split(replace(path, '\', '/'), '/') AS parts
+  FROM file_listing
+  WHERE path IS NOT NULL AND access_time IS NOT NULL AND access_time <= TIMESTAMP '2024-11-07 00:00:00'
+),
+d AS (SELECT CAST(i AS INTEGER) AS depth FROM range(1, (SELECT max(len(parts)) FROM c) + 1) t(i))
+SELECT c.path, d.depth, array_to_string(c.parts[1:d.depth], '/') AS prefix, c.size
+FROM c CROSS JOIN d"""
+
+# Readable sizes in the three report dialects (steps of 1024, ties to even).
+HUMANIZE_SIZES_SQL = r"""
+WITH s AS (SELECT DISTINCT size FROM file_listing WHERE size IS NOT NULL AND size >= 0),
+k AS (
+  SELECT size,
+    CAST(size >= 1024 AS INTEGER) + CAST(size >= 1048576 AS INTEGER) + CAST(size >= 1073741824 AS INTEGER)
+    + CAST(size >= 1099511627776 AS INTEGER) + CAST(size >= 1125899906842624 AS INTEGER)
+    + CAST(size >= 1152921504606846976 AS INTEGER) AS k1,
+    CAST(size >= 1024 AS INTEGER) + CAST(size >= 1048576 AS INTEGER) + CAST(size >= 1073741824 AS INTEGER)
+    + CAST(size >= 1099511627776 AS INTEGER) + CAST(size >= 1125899906842624 AS INTEGER) AS k2
+  FROM s
+)
+SELECT size,
+  printf('%.1f %sB', size / pow(1024.0, k1), ['', 'K', 'M', 'G', 'T', 'P', 'E', 'Z'][k1 + 1]) AS v1_text,
+  printf('%.2f %s', size / pow(1024.0, k2), ['bytes', 'KB', 'MB', 'GB', 'TB', 'PB'][k2 + 1]) AS v2_text,
+  printf('%.1f%sB', size / pow(1024.0, k1), ['', 'K', 'M', 'G', 'T', 'P', 'E', 'Z'][k1 + 1]) AS v3_text
+FROM k"""
