@@ -17,6 +17,10 @@ CASES = [
     ("first_last_access_stats", J.first_last_access_stats, S.FIRST_LAST_ACCESS_STATS_SQL),
     ("compare_runs", J.compare_runs, S.COMPARE_RUNS_SQL),
     ("approx_hot_objects", J.approx_hot_objects, S.APPROX_HOT_OBJECTS_SQL),
+    ("segment_throughput", J.segment_throughput, S.SEGMENT_THROUGHPUT_SQL),
+    ("throughput_summary", J.throughput_summary, S.THROUGHPUT_SUMMARY_SQL),
+    ("size_class_stats", J.size_class_stats, S.SIZE_CLASS_STATS_SQL),
+    ("throughput_stability", J.throughput_stability, S.THROUGHPUT_STABILITY_SQL),
 ]
 
 

@@ -107,3 +107,117 @@ c AS (SELECT object_key, count(*) AS est_requests FROM req GROUP BY object_key),
 t AS (SELECT count(*) AS n FROM req)
 SELECT object_key, est_requests, 100.0 * est_requests / (SELECT n FROM t) AS share_pct
 FROM c ORDER BY est_requests DESC, object_key ASC LIMIT 20"""
+
+# Per-segment series by brute force: every request of a run and operation is
+# tested against every 10 s segment of its active window.
+_SEGMENTS_CTE = r"""
+req AS (SELECT * FROM request_log QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1),
+thr AS (SELECT run_id, op, client_id, thread, min(end_time) AS fe, max(start_time) AS ls FROM request_log GROUP BY ALL),
+win AS (SELECT run_id, op, epoch_us(max(fe)) AS ws, epoch_us(min(ls)) AS we FROM thr GROUP BY ALL),
+segs AS (
+  SELECT run_id, op, ws, unnest(range(0, greatest(CAST(floor((we - ws) / 10000000.0) AS BIGINT), 0))) AS idx FROM win
+),
+bounds AS (SELECT run_id, op, idx, ws + idx * 10000000 AS a, ws + (idx + 1) * 10000000 AS b FROM segs),
+pairs AS (
+  SELECT s.run_id, s.op, s.idx, s.a, s.b, epoch_us(r.start_time) AS st, epoch_us(r.end_time) AS en,
+    CAST(r.bytes AS DOUBLE) AS bytes, CAST(r.objects AS DOUBLE) AS objects, r.error
+  FROM bounds s JOIN req r ON r.run_id = s.run_id AND r.op = s.op
+),
+flags AS (
+  SELECT *,
+    CASE WHEN en = st THEN (CASE WHEN st >= a AND st < b THEN 1.0 ELSE 0.0 END)
+         ELSE greatest(least(en, b) - greatest(st, a), 0) / CAST(en - st AS DOUBLE) END AS share,
+    CASE WHEN en = st THEN st >= a AND st < b ELSE least(en, b) > greatest(st, a) END AS touches,
+    st >= a AND en <= b AS within
+  FROM pairs
+),
+seg AS (
+  SELECT run_id, op, idx AS "index", make_timestamp(a) AS start_time, make_timestamp(b) AS end_time,
+    coalesce(sum(bytes * share), 0.0) AS bytes, coalesce(sum(objects * share), 0.0) AS objects,
+    count(*) FILTER (WHERE touches AND within) AS full_ops,
+    count(*) FILTER (WHERE touches AND NOT within) AS partial_ops,
+    count(*) FILTER (WHERE st >= a AND st < b) AS ops_started,
+    count(*) FILTER (WHERE en >= a AND en < b) AS ops_ended,
+    count(*) FILTER (WHERE en >= a AND en < b AND error IS NOT NULL) AS errors
+  FROM flags GROUP BY run_id, op, idx, a, b
+)"""
+
+SEGMENT_THROUGHPUT_SQL = "WITH " + _SEGMENTS_CTE + r"""
+SELECT run_id, op, "index", start_time, end_time, bytes, objects, full_ops, partial_ops, ops_started, ops_ended, errors,
+  bytes / 1048576.0 / 10.0 AS mb_per_sec, objects / 10.0 AS objs_per_sec, ops_ended / 10.0 AS ops_ended_per_sec
+FROM seg"""
+
+THROUGHPUT_SUMMARY_SQL = "WITH " + _SEGMENTS_CTE + r""",
+ranked AS (
+  SELECT *, bytes / 1048576.0 / 10.0 AS mbs,
+    row_number() OVER (PARTITION BY run_id, op ORDER BY bytes / 1048576.0 / 10.0, "index") - 1 AS pos,
+    count(*) OVER (PARTITION BY run_id, op) AS n
+  FROM seg
+)
+SELECT run_id, op, count(*) AS segments,
+  sum(bytes) / 1048576.0 / (10.0 * count(*)) AS mib_per_sec,
+  sum(objects) / (10.0 * count(*)) AS objs_per_sec,
+  max(mbs) FILTER (WHERE pos = n - 1) AS fastest_mib_per_sec, max(start_time) FILTER (WHERE pos = n - 1) AS fastest_start,
+  max(mbs) FILTER (WHERE pos = (n - 1) // 2) AS median_mib_per_sec, max(start_time) FILTER (WHERE pos = (n - 1) // 2) AS median_start,
+  max(mbs) FILTER (WHERE pos = 0) AS slowest_mib_per_sec, max(start_time) FILTER (WHERE pos = 0) AS slowest_start
+FROM ranked GROUP BY run_id, op"""
+
+# Speed and first-byte percentiles per size class over used requests; a
+# nearest-rank percentile is the element at rank ceil(p * n) of the sorted list.
+SIZE_CLASS_STATS_SQL = r"""
+WITH req AS (SELECT * FROM request_log QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1),
+thr AS (SELECT run_id, op, client_id, thread, min(end_time) AS fe, max(start_time) AS ls FROM request_log GROUP BY ALL),
+win AS (SELECT run_id, op, max(fe) AS ws, min(ls) AS we FROM thr GROUP BY ALL),
+used AS (
+  SELECT r.* FROM req r JOIN win w ON r.run_id = w.run_id AND r.op = w.op
+  WHERE r.error IS NULL AND r.start_time >= w.ws AND r.end_time <= w.we AND r.bytes > 0 AND r.end_time > r.start_time
+),
+x AS (
+  SELECT run_id, op,
+    CASE WHEN bytes < 1024 THEN '<1KiB' WHEN bytes < 1048576 THEN '1KiB-1MiB' WHEN bytes < 10485760 THEN '1MiB-10MiB'
+         WHEN bytes < 104857600 THEN '10MiB-100MiB' ELSE '>=100MiB' END AS size_class,
+    CAST(bytes AS DOUBLE) / 1048576.0 / ((epoch_us(end_time) - epoch_us(start_time)) / 1000000.0) AS speed,
+    (epoch_us(first_byte_time) - epoch_us(start_time)) / 1000000.0 AS ttfb
+  FROM used
+),
+g AS (
+  SELECT run_id, op, size_class, count(*) AS requests, avg(speed) AS mib_s_mean,
+    list_sort(list(speed)) AS sp, list_sort(list(ttfb) FILTER (WHERE ttfb IS NOT NULL)) AS tt
+  FROM x GROUP BY ALL
+)
+SELECT run_id, op, size_class, requests, mib_s_mean,
+  sp[greatest(CAST(ceil(round(0.5 * len(sp), 9)) AS BIGINT), 1)] AS mib_s_p50,
+  sp[greatest(CAST(ceil(round(0.1 * len(sp), 9)) AS BIGINT), 1)] AS mib_s_p90,
+  sp[greatest(CAST(ceil(round(0.01 * len(sp), 9)) AS BIGINT), 1)] AS mib_s_p99,
+  tt[greatest(CAST(ceil(round(0.5 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p50,
+  tt[greatest(CAST(ceil(round(0.9 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p90,
+  tt[greatest(CAST(ceil(round(0.99 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p99
+FROM g"""
+
+# 25 equal segments of each active window, prorated bytes per segment, and the
+# spread of the last seven around the last one.
+THROUGHPUT_STABILITY_SQL = r"""
+WITH req AS (SELECT * FROM request_log QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1),
+thr AS (SELECT run_id, op, client_id, thread, min(end_time) AS fe, max(start_time) AS ls FROM request_log GROUP BY ALL),
+win AS (SELECT run_id, op, epoch_us(max(fe)) AS ws, epoch_us(min(ls)) AS we FROM thr GROUP BY ALL),
+segs AS (SELECT run_id, op, ws, (we - ws) // 25 AS seg, unnest(range(0, 25)) AS idx FROM win WHERE we > ws),
+pairs AS (
+  SELECT s.run_id, s.op, s.idx, s.seg, s.ws + s.idx * s.seg AS a, s.ws + (s.idx + 1) * s.seg AS b,
+    epoch_us(r.start_time) AS st, epoch_us(r.end_time) AS en, CAST(r.bytes AS DOUBLE) AS bytes
+  FROM segs s JOIN req r ON r.run_id = s.run_id AND r.op = s.op
+),
+per AS (
+  SELECT run_id, op, idx,
+    sum(bytes * CASE WHEN en = st THEN (CASE WHEN st >= a AND st < b THEN 1.0 ELSE 0.0 END)
+                     ELSE greatest(least(en, b) - greatest(st, a), 0) / CAST(en - st AS DOUBLE) END)
+      / 1048576.0 / (max(seg) / 1000000.0) AS mibs
+  FROM pairs GROUP BY run_id, op, idx
+),
+summary AS (
+  SELECT run_id, op, max(mibs) FILTER (WHERE idx = 24) AS cur,
+    min(mibs) FILTER (WHERE idx >= 18) AS lo, max(mibs) FILTER (WHERE idx >= 18) AS hi
+  FROM per GROUP BY run_id, op
+)
+SELECT run_id, op, cur AS current_mib_per_sec, lo AS last7_min, hi AS last7_max,
+  (hi - cur <= 0.075 * cur) AND (cur - lo <= 0.075 * cur) AS stable
+FROM summary"""
