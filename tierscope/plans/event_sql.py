@@ -109,3 +109,34 @@ WHERE ts > TIMESTAMPTZ '2024-11-07 00:00:00+00' - INTERVAL 168 HOUR AND ts <= TI
 AUTHORIZE_EVENTS_SQL = r"""
 SELECT received_at, body FROM audit_landing WHERE "authorization" = 'Bearer tkn-5c0e81d2f7a4'"""
 
+
+# Three labels set to constants, then labels named by the pattern removed.
+RELABEL_METRICS_SQL = r"""
+SELECT ts, name,
+  map_from_entries(
+    list_filter(map_entries(labels), lambda e: e.key NOT IN ('instance', 'location', 'country')
+                                        AND NOT regexp_full_match(e.key, 'container|endpoint|job|namespace|pod|service'))
+    || [{'key': 'instance', 'value': 'array-01'}, {'key': 'location', 'value': 'site-a'}, {'key': 'country', 'value': 'XX'}]
+  ) AS labels,
+  value
+FROM metric_samples"""
+
+# Rates of '_total' counters between consecutive samples of a series (name and
+# label set, entry order ignored); exact repeats count once.  NaN is tested as
+# neither finite nor infinite, since DuckDB's isnan misses sign-bit NaNs.
+COUNTER_RATES_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT ts, name, list_sort(map_entries(labels)) AS series, value
+  FROM metric_samples WHERE suffix(name, '_total')
+),
+l AS (
+  SELECT name, map_from_entries(series) AS labels, ts,
+    lag(ts) OVER (PARTITION BY name, series ORDER BY ts) AS prev_ts,
+    lag(value) OVER (PARTITION BY name, series ORDER BY ts) AS pv, value
+  FROM c
+)
+SELECT name, labels, ts, prev_ts, value - pv AS delta,
+  CASE WHEN value - pv < 0 OR (NOT isfinite(value) AND NOT isinf(value)) OR (NOT isfinite(pv) AND NOT isinf(pv))
+       OR ts = prev_ts THEN NULL
+       ELSE (value - pv) / ((epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0) END AS rate
+FROM l WHERE prev_ts IS NOT NULL"""
