@@ -140,3 +140,51 @@ SELECT name, labels, ts, prev_ts, value - pv AS delta,
        OR ts = prev_ts THEN NULL
        ELSE (value - pv) / ((epoch_us(ts) - epoch_us(prev_ts)) / 1000000.0) END AS rate
 FROM l WHERE prev_ts IS NOT NULL"""
+
+# One bucket's notifications of the six selected kinds, redeliveries kept.
+BUCKET_NOTIFICATIONS_SQL = r"""
+SELECT seq, ts, bucket, key, kind, size FROM bucket_events
+WHERE bucket = 'media' AND (starts_with(kind, 's3:ObjectCreated:') OR starts_with(kind, 's3:ObjectAccessed:')
+  OR starts_with(kind, 's3:ObjectRemoved:') OR starts_with(kind, 's3:Replication:')
+  OR starts_with(kind, 's3:ObjectTransition:') OR starts_with(kind, 's3:Scanner:'))"""
+
+# The mirror's listing: per object, the put or delete with the highest sequence.
+FOLLOW_CHANGES_SQL = r"""
+WITH e AS (
+  SELECT DISTINCT seq, ts, bucket, key, kind, size FROM bucket_events
+  WHERE starts_with(kind, 's3:ObjectCreated:') OR starts_with(kind, 's3:ObjectRemoved:')
+)
+SELECT bucket, key, starts_with(kind, 's3:ObjectRemoved:') AS deleted,
+  CASE WHEN starts_with(kind, 's3:ObjectRemoved:') THEN NULL ELSE size END AS size, seq AS last_seq, ts AS last_ts
+FROM e QUALIFY row_number() OVER (PARTITION BY bucket, key ORDER BY seq DESC) = 1"""
+
+# Request totals per client, operation and host, and per client and operation.
+RUNNING_TOTALS_SQL = r"""
+WITH r AS (SELECT * FROM request_log QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1),
+h AS (SELECT *, host AS endpoint FROM r UNION ALL SELECT *, NULL AS endpoint FROM r)
+SELECT client_id, op, endpoint AS host, count(*) AS requests, CAST(sum(objects) AS BIGINT) AS objects,
+  CAST(sum(bytes) AS BIGINT) AS bytes, count(*) FILTER (WHERE error IS NOT NULL) AS errors,
+  sum((epoch_us(end_time) - epoch_us(start_time)) / 1000000.0) AS request_seconds,
+  sum((epoch_us(first_byte_time) - epoch_us(start_time)) / 1000000.0) AS first_byte_seconds
+FROM h GROUP BY client_id, op, endpoint"""
+
+# Records of every topic except internal and already mirrored ones, once each.
+MIRROR_TOPICS_SQL = r"""
+SELECT DISTINCT 'mirror.' || topic AS target_topic, topic, "partition", "offset", "timestamp", key, value
+FROM topic_records
+WHERE NOT starts_with(topic, '__') AND NOT starts_with(topic, 'mirror.')"""
+
+# Fixed 4 KiB blocks per file (compared as hex text), distinct per dataset.
+DEDUP_ESTIMATE_SQL = r"""
+WITH f AS (SELECT dataset, path, hex(content) AS hx, octet_length(content) AS n FROM file_contents),
+b AS (
+  SELECT dataset, substr(hx, CAST(i * 8192 + 1 AS BIGINT), 8192) AS block
+  FROM (SELECT dataset, hx, unnest(range(0, CAST(ceil(n / 4096.0) AS BIGINT))) AS i FROM f)
+),
+u AS (SELECT dataset, count(*) AS unique_blocks, sum(length(block) // 2) AS unique_bytes FROM (SELECT DISTINCT dataset, block FROM b) GROUP BY dataset),
+t AS (SELECT dataset, count(*) AS blocks FROM b GROUP BY dataset),
+fl AS (SELECT dataset, count(*) AS files, sum(n) AS logical_bytes FROM f GROUP BY dataset)
+SELECT fl.dataset, fl.files, CAST(fl.logical_bytes AS BIGINT) AS logical_bytes, coalesce(t.blocks, 0) AS blocks,
+  coalesce(u.unique_blocks, 0) AS unique_blocks, CAST(coalesce(u.unique_bytes, 0) AS BIGINT) AS unique_bytes,
+  CAST(fl.logical_bytes AS DOUBLE) / nullif(CAST(coalesce(u.unique_bytes, 0) AS DOUBLE), 0) AS dedup_ratio
+FROM fl LEFT JOIN t USING (dataset) LEFT JOIN u USING (dataset)"""
