@@ -144,7 +144,13 @@ def _plain(path):
     return F.regexp_replace(path, "^file:(//)?", "")
 
 
-def extract_row_groups(spark: SparkSession, files: DataFrame, selection: list[int], out_path: str) -> DataFrame:
+# Row-group ranges broadcast to every task at most this many (about 30 bytes each).
+MAX_BROADCAST_RANGES = 1_000_000
+
+
+def extract_row_groups(
+    spark: SparkSession, files: DataFrame, selection: list[int], out_path: str, max_broadcast_ranges: int = MAX_BROADCAST_RANGES
+) -> DataFrame:
     """Copy the chosen row groups of each file into a new Parquet dataset.
 
     Rows are matched to row groups through Spark's ``_metadata.row_index``
@@ -156,8 +162,13 @@ def extract_row_groups(spark: SparkSession, files: DataFrame, selection: list[in
     data = spark.read.parquet(*paths)
     cols = data.columns
     tagged = data.select(*cols, _plain(F.col("_metadata.file_path")).alias("_fp"), F.col("_metadata.row_index").alias("_ri"))
-    # One row per selected group and file: small, joined on the file path.
+    # One row per selected group and file.  Joined on the file path alone, a
+    # large file would send all its rows to one task, so the ranges are
+    # broadcast -- after counting them: their number is bounded by the row
+    # groups of the dataset (footer metadata), checked against a limit here.
     ranges = ranges.select(_plain(F.col("path")).alias("_rp"), "row_start", "row_end")
+    if ranges.count() <= max_broadcast_ranges:
+        ranges = F.broadcast(ranges)
     cond = (F.col("_fp") == F.col("_rp")) & (F.col("_ri") >= F.col("row_start")) & (F.col("_ri") < F.col("row_end"))
     chosen = tagged.join(ranges, cond, "left_semi").select(*cols)
     chosen.write.mode("errorifexists").parquet(out_path)
