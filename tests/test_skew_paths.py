@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tierscope.operators.lifecycle import expire_versions
 from tierscope.operators.observability import counter_rates, inhibit_alerts
 from tierscope.operators.reports import sample_rows
 
@@ -118,3 +119,54 @@ def test_inhibition_carries_a_source_across_pieces(spark):
     df = spark.createDataFrame(rows, "alert_id bigint, starts_at timestamp, ends_at timestamp, labels map<string,string>")
     got = {r["alert_id"]: r["muted"] for r in inhibit_alerts(df, piece_days=1).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def _brute_expiry(rows, days, keep):
+    """Expiring versions by sorting each object's versions in Python."""
+    by_key = {}
+    for r in rows:
+        if r[0] == "primary":
+            by_key.setdefault((r[1], r[2]), []).append(r)
+    as_of = max(r[4] for r in rows if r[0] == "primary")
+    out = set()
+    for versions in by_key.values():
+        versions.sort(key=lambda r: (r[4], r[3]), reverse=True)
+        flags = []
+        for pos, r in enumerate(versions, start=1):
+            if pos == 1:
+                continue
+            since = versions[pos - 2][4]
+            exp = (as_of - since).total_seconds() > days * 86400 or (keep is not None and pos > keep + 1)
+            flags.append(exp)
+            if exp:
+                out.add((r[1], r[2], r[3], since, r[5], r[6]))
+        cur = versions[0]
+        if cur[5] and all(flags):
+            out.add((cur[1], cur[2], cur[3], None, cur[5], cur[6]))
+    return out
+
+
+@pytest.mark.parametrize("keep", [None, 2])
+def test_version_expiry_across_pieces_matches_brute_force(spark, keep):
+    t0 = dt.datetime(2024, 10, 1)
+    rows = []
+    # One hot object with 40 versions over ten days, two sharing a time, ending in a delete marker.
+    for i in range(40):
+        at = t0 + dt.timedelta(hours=6 * i)
+        rows.append(("primary", "shared", "hot key", f"v{i:03d}", at, i == 39, 0 if i == 39 else 100 + i))
+    rows.append(("primary", "shared", "hot key", "v038b", t0 + dt.timedelta(hours=6 * 38), False, 7))
+    # A single-version object, a marker-only object and the other site.
+    rows.append(("primary", "b", "lonely", "x1", t0, False, 5))
+    rows.append(("primary", "b", "gone", "m1", t0 + dt.timedelta(days=3), True, 0))
+    rows.append(("replica", "shared", "hot key", "r1", t0, False, 1))
+    df = spark.createDataFrame(
+        rows, "site string, bucket string, key string, version_id string, modified timestamp_ntz, is_delete_marker boolean, size bigint"
+    ).withColumn("modified", F.col("modified").cast("timestamp"))
+    want = _brute_expiry(rows, 1, keep)
+    for piece in ("hour", "day", "year"):
+        got = {
+            (r["bucket"], r["key"], r["version_id"], r["noncurrent_since"] and r["noncurrent_since"].replace(tzinfo=None),
+             r["is_delete_marker"], r["size"])
+            for r in expire_versions(df, keep=keep, piece=piece).collect()
+        }
+        assert got == want, piece

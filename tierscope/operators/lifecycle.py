@@ -76,15 +76,37 @@ def replication_status(versions: DataFrame, source: str = "primary", target: str
     )
 
 
-def ranked_versions(versions: DataFrame) -> DataFrame:
-    """Versions with their position (1 = current) and their successor's time."""
-    w = Window.partitionBy("site", *OBJECT).orderBy(*_newest_first())
-    return versions.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "noncurrent_since", F.lag("modified", 1).over(w)
+def ranked_versions(versions: DataFrame, piece: str = "day") -> DataFrame:
+    """Versions with their position (1 = current) and their successor's time.
+
+    One object can hold a large share of all versions, so its versions are
+    never ordered in one piece: ``row_number`` and ``lag`` run inside
+    (object, ``piece`` of ``modified``) pieces -- ``date_trunc`` units -- and
+    each piece learns from one summary row per newer piece how many versions
+    come before it and which version is its newest row's successor.
+    """
+    keys = ["site", *OBJECT]
+    v = versions.withColumn("_piece", F.date_trunc(piece, "modified"))
+    w = Window.partitionBy(*keys, "_piece").orderBy(*_newest_first())
+    inner = v.withColumn("_rn", F.row_number().over(w)).withColumn("_succ", F.lag("modified", 1).over(w))
+    pieces = v.groupBy(*keys, "_piece").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min(F.struct("modified", "version_id")).alias("_oldest")
+    )
+    newer = Window.partitionBy(*keys).orderBy(F.col("_piece").desc())
+    pieces = pieces.select(
+        *keys, "_piece",
+        F.coalesce(F.sum("_cnt").over(newer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lag("_oldest", 1).over(newer).alias("_next_newer"),
     )
+    r = inner.join(pieces, [*keys, "_piece"])
+    return r.withColumn("_pos", F.col("_rn") + F.col("_before")).withColumn(
+        "noncurrent_since", F.coalesce(F.col("_succ"), F.col("_next_newer.modified"))
+    ).drop("_piece", "_rn", "_succ", "_before", "_next_newer")
 
 
-def expire_versions(versions: DataFrame, site: str = "primary", days: float = 1, keep: int | None = None) -> DataFrame:
+def expire_versions(
+    versions: DataFrame, site: str = "primary", days: float = 1, keep: int | None = None, piece: str = "day"
+) -> DataFrame:
     """Versions due for deletion.
 
     A noncurrent version expires ``days`` after its successor was written, or
@@ -94,32 +116,42 @@ def expire_versions(versions: DataFrame, site: str = "primary", days: float = 1,
     """
     v = versions.where(F.col("site") == site)
     as_of = v.agg(F.max("modified")).scalar()
-    r = ranked_versions(v)
+    r = ranked_versions(v, piece)
     limit_us = int(days * 86_400 * MICROS_PER_SECOND)
     aged = (F.unix_micros(as_of) - F.unix_micros("noncurrent_since")) > F.lit(limit_us)
     expired = aged
     if keep is not None:
         expired = expired | (F.col("_pos") > F.lit(keep + 1))
     r = r.withColumn("_exp", F.when(F.col("_pos") > 1, expired).otherwise(F.lit(False)))
-    w_key = Window.partitionBy("site", *OBJECT)
-    r = r.withColumn("_older_all", F.min(F.when(F.col("_pos") > 1, F.col("_exp").cast("int"))).over(w_key))
-    current_marker = (F.col("_pos") == 1) & F.col("is_delete_marker") & F.coalesce(F.col("_older_all") == 1, F.lit(True))
-    out = r.where(F.col("_exp") | current_marker)
-    return out.select("bucket", "key", "version_id", "noncurrent_since", "is_delete_marker", "size")
+    cols = ["bucket", "key", "version_id", "noncurrent_since", "is_delete_marker", "size"]
+    # Whether every older version expires: one aggregate row per object, joined
+    # only to current delete markers (at most one per object).
+    older = r.where(F.col("_pos") > 1).groupBy("site", *OBJECT).agg(F.min(F.col("_exp").cast("int")).alias("_older_all"))
+    markers = r.where((F.col("_pos") == 1) & F.col("is_delete_marker")).join(older, ["site", *OBJECT], "left")
+    markers = markers.where(F.coalesce(F.col("_older_all") == 1, F.lit(True)))
+    return r.where(F.col("_exp")).select(*cols).unionByName(markers.select(*cols))
 
 
 def version_storage_summary(versions: DataFrame) -> DataFrame:
-    """Per site and bucket: keys, versions, markers and current/noncurrent bytes."""
-    r = ranked_versions(versions)
+    """Per site and bucket: keys, versions, markers and current/noncurrent bytes.
+
+    Every measure is an aggregate per object -- the current version is the
+    largest (modified, version_id) -- so the report needs no window and
+    combines partially before any shuffle, however many versions one object has.
+    """
     live = ~F.col("is_delete_marker")
-    current = F.col("_pos") == 1
-    per_key = r.groupBy("site", *OBJECT).agg(
+    per_key = versions.groupBy("site", *OBJECT).agg(
         F.count(F.when(live, F.lit(1))).alias("_versions"),
         F.count(F.when(~live, F.lit(1))).alias("_markers"),
-        F.coalesce(F.sum(F.when(current & live, F.col("size"))), F.lit(0)).alias("_cur"),
-        F.coalesce(F.sum(F.when(~current & live, F.col("size"))), F.lit(0)).alias("_non"),
-        F.max(F.when(current & ~live, F.lit(1))).alias("_deleted"),
+        F.coalesce(F.sum(F.when(live, F.col("size"))), F.lit(0)).alias("_live"),
+        F.max(F.struct("modified", "version_id", "is_delete_marker", "size")).alias("_cur_row"),
     )
+    cur_live = ~F.col("_cur_row.is_delete_marker")
+    per_key = per_key.select(
+        "site", "bucket", "_versions", "_markers",
+        F.when(cur_live, F.coalesce(F.col("_cur_row.size"), F.lit(0))).otherwise(F.lit(0)).alias("_cur"),
+        F.when(F.col("_cur_row.is_delete_marker"), F.lit(1)).alias("_deleted"), "_live",
+    ).withColumn("_non", F.col("_live") - F.col("_cur"))
     return per_key.groupBy("site", "bucket").agg(
         F.count(F.lit(1)).alias("keys"),
         F.sum("_versions").cast("bigint").alias("versions"),
