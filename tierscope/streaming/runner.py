@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -57,8 +57,11 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema=No
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v", "_batch")
+    # An aggregate, not a window: partial max_by per task, one row per key.
+    cols = [c for c in df.columns if c != "_batch"]
+    rest = [c for c in cols if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_batch")).alias("_l"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_l.{c}").alias(c) for c in cols])
 
 
 def work_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
