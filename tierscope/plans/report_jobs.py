@@ -8,6 +8,9 @@ only the finished lines are meant to be printed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,28 @@ from tierscope.functions.humanize import human_count, human_percent, human_size
 from tierscope.operators import coldness as C
 from tierscope.operators import reports as R
 from tierscope.operators import status as S
-from tierscope.session import fresh_dir
+from tierscope.session import fresh_dir, materialize
 from tierscope.sources.tables import read_table
 
+# The listing columns every report section reads.
+LISTING_COLUMNS = ("path", "access_time", "modify_time", "change_time", "size")
+
+
+def read_once(inv: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a many-section report over a single read of the listing.
+
+    The pruned listing is cached (spilling to disk) while the report runs; the
+    small finished result is written with ``checkpoint()`` so the cache can be
+    released before returning.  A lost cache block is recomputed from the
+    table, and the result does not depend on the cache at all.
+    """
+    base = inv.select(*LISTING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return materialize(build(base))
+    finally:
+        base.unpersist()
+
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -31,6 +53,15 @@ def export_status_report(inv: DataFrame, out_dir: str) -> DataFrame:
     Pivots are ordered on their byte columns before sizes are rendered as
     text, so '9.0KB' never outranks '1.0TB'.
     """
+    # Six CSV writes are six jobs; they share one cached read of the listing.
+    inv = inv.select(*LISTING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _export_status_report(inv, out_dir)
+    finally:
+        inv.unpersist()
+
+
+def _export_status_report(inv: DataFrame, out_dir: str) -> DataFrame:
     rows = S.export_rows(inv)
     _csv(rows, f"{out_dir}/labelled")
     summary = S.status_summary(inv)
@@ -104,7 +135,7 @@ def hot_cold_lines(inv: DataFrame) -> DataFrame:
 
 
 def hot_cold_report(spark: SparkSession, folder: str) -> DataFrame:
-    return hot_cold_lines(read_table(spark, folder, "file_listing"))
+    return read_once(read_table(spark, folder, "file_listing"), hot_cold_lines)
 
 
 def coldness_lines(inv: DataFrame) -> DataFrame:
@@ -128,4 +159,4 @@ def coldness_lines(inv: DataFrame) -> DataFrame:
 
 
 def coldness_report(spark: SparkSession, folder: str) -> DataFrame:
-    return coldness_lines(read_table(spark, folder, "file_listing"))
+    return read_once(read_table(spark, folder, "file_listing"), coldness_lines)
