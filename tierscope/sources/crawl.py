@@ -87,11 +87,21 @@ def _stat_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "access_time", "modify_time", "change_time", "size", "file_type", "error"])
 
 
-def crawl(spark: SparkSession, roots: list[str], work: str | None = None, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """List every file below ``roots``; returns (inventory, unreadable directories)."""
+def crawl(
+    spark: SparkSession, roots: list[str] | DataFrame, work: str | None = None, tasks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """List every file below ``roots``; returns (inventory, unreadable directories).
+
+    ``roots`` is a list of directories or, for many of them, a DataFrame with
+    a ``path`` column, which stays on the executors.  A root that cannot be
+    listed (missing, unreadable, not a directory) is an error row.
+    """
     work = work or fresh_dir(spark, "crawl")
     tasks = tasks or max(1, spark.sparkContext.defaultParallelism)
-    frontier = spark.createDataFrame([(r,) for r in roots], "path string")
+    if isinstance(roots, DataFrame):
+        frontier = roots.select(F.col("path").cast("string").alias("path"))
+    else:
+        frontier = spark.createDataFrame([(r,) for r in roots], "path string")
     level = 0
     while True:
         listed = frontier.repartition(tasks).mapInPandas(_list_dirs, ENTRY_SCHEMA)
