@@ -188,3 +188,32 @@ SELECT fl.dataset, fl.files, CAST(fl.logical_bytes AS BIGINT) AS logical_bytes,
   coalesce(u.unique_blocks, 0) AS unique_blocks, CAST(coalesce(u.unique_bytes, 0) AS BIGINT) AS unique_bytes,
   CAST(fl.logical_bytes AS DOUBLE) / nullif(CAST(coalesce(u.unique_bytes, 0) AS DOUBLE), 0) AS dedup_ratio
 FROM fl LEFT JOIN t USING (dataset) LEFT JOIN u USING (dataset)"""
+
+# Typed audit records from authorised bodies that are JSON objects, without
+# bucket listings.  Times carry nine fractional digits and are cut to six.
+AUDIT_EVENT_TABLE_SQL = r"""
+WITH o AS (
+  SELECT received_at, CAST(body AS JSON) AS d FROM audit_landing
+  WHERE "authorization" = 'Bearer tkn-5c0e81d2f7a4' AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+t AS (
+  SELECT received_at,
+    json_extract_string(d, '$.time') AS time_raw,
+    CASE WHEN regexp_matches(json_extract_string(d, '$.time'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{9}Z$')
+         THEN TRY_CAST(left(json_extract_string(d, '$.time'), 26) || '+00:00' AS TIMESTAMPTZ) END AS event_time,
+    json_extract_string(d, '$.deploymentid') AS deployment_id,
+    json_extract_string(d, '$.api.name') AS api_name,
+    json_extract_string(d, '$.api.bucket') AS bucket,
+    json_extract_string(d, '$.api.status') AS status,
+    TRY_CAST(json_extract_string(d, '$.api.statusCode') AS INTEGER) AS status_code,
+    TRY_CAST(nullif(regexp_extract(json_extract_string(d, '$.api.timeToFirstByte'), '^([0-9]+)ns$', 1), '') AS BIGINT) AS ttfb_ns,
+    TRY_CAST(nullif(regexp_extract(json_extract_string(d, '$.api.timeToResponse'), '^([0-9]+)ns$', 1), '') AS BIGINT) AS ttr_ns,
+    json_extract_string(d, '$.remotehost') AS remote_host,
+    json_extract_string(d, '$.requestID') AS request_id,
+    json_extract_string(d, '$.userAgent') AS user_agent,
+    json_transform(json_extract(d, '$.requestQuery'), '"MAP(VARCHAR, VARCHAR)"') AS request_query,
+    map_from_entries(list_filter(map_entries(json_transform(json_extract(d, '$.requestHeader'), '"MAP(VARCHAR, VARCHAR)"')),
+                                 lambda e: e.key <> 'Authorization')) AS request_header
+  FROM o
+)
+SELECT * FROM t WHERE api_name IS NULL OR api_name <> 'ListBuckets'"""
