@@ -217,3 +217,39 @@ t AS (
   FROM o
 )
 SELECT * FROM t WHERE api_name IS NULL OR api_name <> 'ListBuckets'"""
+
+# Accepted audit bodies once each: a re-delivery repeats the request ID (or,
+# without one, the whole body).
+_AUDIT_ONCE_CTE = r"""
+o AS (
+  SELECT received_at, body, CAST(body AS JSON) AS d FROM audit_landing
+  WHERE "authorization" = 'Bearer tkn-5c0e81d2f7a4' AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+once AS (
+  SELECT json_extract_string(d, '$.api.name') AS api_name,
+    CASE WHEN regexp_matches(json_extract_string(d, '$.time'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{9}Z$')
+         THEN TRY_CAST(left(json_extract_string(d, '$.time'), 26) || '+00:00' AS TIMESTAMPTZ) END AS event_time,
+    TRY_CAST(json_extract_string(d, '$.api.statusCode') AS INTEGER) AS status_code,
+    TRY_CAST(nullif(regexp_extract(json_extract_string(d, '$.api.timeToFirstByte'), '^([0-9]+)ns$', 1), '') AS BIGINT) AS ttfb_ns,
+    TRY_CAST(nullif(regexp_extract(json_extract_string(d, '$.api.timeToResponse'), '^([0-9]+)ns$', 1), '') AS BIGINT) AS ttr_ns
+  FROM o
+  QUALIFY row_number() OVER (PARTITION BY coalesce(json_extract_string(d, '$.requestID'), sha256(body)) ORDER BY received_at) = 1
+)"""
+
+AUDIT_ERROR_RATES_SQL = "WITH " + _AUDIT_ONCE_CTE + r"""
+SELECT date_trunc('hour', event_time) AS hour, api_name, count(*) AS calls,
+  count(*) FILTER (WHERE status_code >= 400) AS errors,
+  100.0 * count(*) FILTER (WHERE status_code >= 400) / count(*) AS error_pct
+FROM once WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+AUDIT_LATENCY_STATS_SQL = "WITH " + _AUDIT_ONCE_CTE + r""",
+g AS (
+  SELECT api_name, count(*) AS calls, list_sort(list(ttr_ns) FILTER (WHERE ttr_ns IS NOT NULL)) AS tt,
+    max(ttr_ns) AS ttr_max_ns, avg(ttfb_ns) AS ttfb_mean_ns
+  FROM once GROUP BY api_name
+)
+SELECT api_name, calls,
+  tt[greatest(CAST(ceil(round(0.5 * len(tt), 9)) AS BIGINT), 1)] AS ttr_p50_ns,
+  tt[greatest(CAST(ceil(round(0.99 * len(tt), 9)) AS BIGINT), 1)] AS ttr_p99_ns,
+  ttr_max_ns, ttfb_mean_ns
+FROM g"""
