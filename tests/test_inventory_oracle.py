@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tierscope.plans import inventory_jobs as J
 from tierscope.plans import inventory_sql as S
+from tierscope.plans import report_jobs as RP
 
 CASES = [
     ("clean_inventory", J.clean_inventory, S.CLEAN_INVENTORY_SQL),
@@ -49,6 +50,7 @@ CASES = [
     ("convert_inventory", J.convert_inventory, S.CONVERT_INVENTORY_SQL),
     ("path_prefixes", J.path_prefixes, S.PATH_PREFIXES_SQL),
     ("humanize_sizes", J.humanize_sizes, S.HUMANIZE_SIZES_SQL),
+    ("status_report_export", RP.status_report_export, S.STATUS_REPORT_EXPORT_SQL),
 ]
 
 

@@ -253,3 +253,11 @@ SELECT api_name, calls,
   tt[greatest(CAST(ceil(round(0.99 * len(tt), 9)) AS BIGINT), 1)] AS ttr_p99_ns,
   ttr_max_ns, ttfb_mean_ns
 FROM g"""
+
+# Keyed messages of authorised JSON-object bodies: key = the 'event' string or ''.
+RELAY_AUDIT_EVENTS_SQL = r"""
+SELECT received_at,
+  CASE WHEN json_type(body, '$.event') = 'VARCHAR' THEN json_extract_string(body, '$.event') ELSE '' END AS key,
+  body AS value
+FROM audit_landing
+WHERE "authorization" = 'Bearer tkn-5c0e81d2f7a4' AND json_valid(body) AND json_type(body) = 'OBJECT'"""

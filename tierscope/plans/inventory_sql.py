@@ -443,3 +443,20 @@ SELECT size,
   printf('%.2f %s', size / pow(1024.0, k2), ['bytes', 'KB', 'MB', 'GB', 'TB', 'PB'][k2 + 1]) AS v2_text,
   printf('%.1f%sB', size / pow(1024.0, k1), ['', 'K', 'M', 'G', 'T', 'P', 'E', 'Z'][k1 + 1]) AS v3_text
 FROM k"""
+
+# The labelled export: clamped days, Hot/Warm/Cold and third-generation size text.
+STATUS_REPORT_EXPORT_SQL = r"""
+WITH d AS (
+  SELECT path, size,
+    CASE WHEN raw < 0 THEN 0 ELSE raw END AS days
+  FROM (SELECT *, CAST(floor((epoch_us(TIMESTAMP '2024-11-07 00:00:00') - epoch_us(access_time)) / 86400000000.0) AS BIGINT) AS raw
+        FROM file_listing)
+),
+k AS (
+  SELECT *, least(CAST(size >= 1024 AS INTEGER) + CAST(size >= 1048576 AS INTEGER) + CAST(size >= 1073741824 AS INTEGER)
+    + CAST(size >= 1099511627776 AS INTEGER) + CAST(size >= 1125899906842624 AS INTEGER), 5) AS k FROM d
+)
+SELECT path, size, days AS days_since_last_access,
+  CASE WHEN days IS NULL THEN 'Warm' WHEN days <= 30 THEN 'Hot' WHEN days >= 180 THEN 'Cold' ELSE 'Warm' END AS access_status,
+  CASE WHEN size IS NOT NULL THEN printf('%.1f%sB', size / pow(1024.0, k), ['', 'K', 'M', 'G', 'T', 'P'][k + 1]) END AS size_hr
+FROM k"""
