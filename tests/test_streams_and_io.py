@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of_spark
+from tests.compare import duck, rows_of_spark
 from tierscope.operators import inventory as I
 from tierscope.sources import inventory_csv
 from tierscope.sources.tables import read_table, table_path
@@ -114,3 +114,31 @@ def test_invariants(spark, sf001):
     cleaned_total = I.clean_inventory(inv).agg(F.sum("size")).collect()[0][0]
     per_tier = {r["tier"]: r["bytes"] for r in R.tier_totals(inv).collect()}
     assert per_tier["all"] == cleaned_total
+
+
+# Per minute and source: counts and UTF-8 bytes over on-time records and over all records.
+LOG_WINDOW_BOUNDS_SQL = r"""
+SELECT time_bucket(INTERVAL 1 MINUTE, ts) AS w, namespace, pod, container,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) <= 30000000) AS on_time_records,
+  count(*) AS all_records,
+  coalesce(sum(octet_length(encode(message))) FILTER (WHERE epoch_us(ingested_at) - epoch_us(ts) <= 30000000), 0) AS on_time_bytes,
+  sum(octet_length(encode(message))) AS all_bytes
+FROM log_records GROUP BY ALL"""
+
+
+def test_log_windows_stay_within_bounds_per_group(spark, sf001):
+    bounds = {
+        (w.replace(tzinfo=None), ns, pod, c): (r0, r1, b0, b1)
+        for w, ns, pod, c, r0, r1, b0, b1 in duck(sf001).execute(LOG_WINDOW_BOUNDS_SQL).fetchall()
+    }
+    got = {
+        (r["window_start"].replace(tzinfo=None), r["namespace"], r["pod"], r["container"]): (r["records"], r["bytes"])
+        for r in S.log_windows(spark, sf001).collect()
+    }
+    assert set(got) <= set(bounds)
+    for key, (r0, r1, b0, b1) in bounds.items():
+        if r0 > 0:
+            assert key in got, key
+        if key in got:
+            records, size = got[key]
+            assert r0 <= records <= r1 and b0 <= size <= b1, (key, records, size, bounds[key])
