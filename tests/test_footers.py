@@ -1,0 +1,62 @@
+"""Footer readers against DuckDB's own reading of the same Parquet metadata."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import duckdb
+import pyarrow.parquet as pq
+import pytest
+
+from tierscope.sources import parquet_footer as PF
+
+
+@pytest.fixture(scope="module")
+def footer_files(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="footers-")
+    paths = []
+    for name, rows, codec in (("request_log", 150, "zstd"), ("file_listing", 400, "snappy")):
+        path = f"{work}/{name}.parquet"
+        pq.write_table(pq.read_table(os.path.join(sf0001, f"{name}.parquet")), path, row_group_size=rows, compression=codec)
+        paths.append(path)
+    return paths
+
+
+def _meta(paths):
+    files = ", ".join(f"'{p}'" for p in paths)
+    return duckdb.sql(f"SELECT * FROM parquet_metadata([{files}])")
+
+
+def test_row_groups_and_ranges_match_duckdb(spark, footer_files):
+    files = PF.list_files(spark, footer_files)
+    meta = _meta(footer_files)
+    want_rows = {
+        (os.path.basename(f), g): n
+        for f, g, n in meta.aggregate("file_name, row_group_id, max(row_group_num_rows)").fetchall()
+    }
+    got_rows = {(r["file"], r["row_group"]): r["rows"] for r in PF.parquet_row_groups(files).collect()}
+    assert got_rows == want_rows
+
+    ranges = meta.aggregate(
+        "file_name, row_group_id, min(coalesce(dictionary_page_offset, data_page_offset)) AS first_byte, "
+        "max(coalesce(dictionary_page_offset, data_page_offset) + total_compressed_size - 1) AS last_byte"
+    ).fetchall()
+    want = {(os.path.basename(f), g): (a, b) for f, g, a, b in ranges}
+    got = {(r["file"], r["row_group"]): (r["first_byte"], r["last_byte"]) for r in PF.row_group_ranges(files).collect()}
+    assert got == want
+    for r in PF.row_group_ranges(files).collect():
+        assert r["range_header"] == f"bytes={r['first_byte']}-{r['last_byte']}"
+
+
+def test_file_summary_and_codecs_match_pyarrow(spark, footer_files):
+    files = PF.list_files(spark, footer_files)
+    got = {r["file"]: r for r in PF.parquet_files(files).collect()}
+    codecs = {(r["file"], r["row_group"]): r["first_column_codec"] for r in PF.parquet_row_groups(files).collect()}
+    for path in footer_files:
+        md = pq.ParquetFile(path).metadata
+        name = os.path.basename(path)
+        row = got[name]
+        assert (row["row_groups"], row["rows"]) == (md.num_row_groups, md.num_rows)
+        for g in range(md.num_row_groups):
+            assert codecs[(name, g)].upper() == md.row_group(g).column(0).compression.upper()
