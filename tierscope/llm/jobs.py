@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.llm import curve_packing, multiset_hash, ngram_join, secret_scan, source_mixing, suffix_tree_lm, virtual_slots
+from tierscope.llm import curve_packing, language_id, multiset_hash, ngram_join, pivot_index, secret_scan, source_mixing, string_kernel, suffix_tree_lm, virtual_slots
 from tierscope.session import fresh_dir
 from tierscope.sources.tables import table_path
 
@@ -85,3 +85,24 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{form[0]}") for k, form in enumerate(secret_scan.FORMS)]
     return scanned.select("doc_id", *counts, F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"), secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return pivot_index.near_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learnt from three quarters of the labelled documents."""
+    fold = _fold(4)
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    found = language_id.identify_languages(docs, fold != 2)
+    return found.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every text is, learnt from four fifths of the labels."""
+    fold = _fold(5)
+    labels = spark.read.parquet(table_path(folder, "labels")).where(fold != 0)
+    scored = string_kernel.score_toxicity(_documents(spark, folder), labels)
+    return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS = 8_000
 #: Weight of a uniform choice of character in each model, so that pairs never seen in the sample count for little.
 UNIFORM = {True: 0.5, False: 0.25}
 #: Least log-likelihood ratio of a reported string.
-LEAST_RATIO = 12.0
+LEAST_RATIO = 3.0
 
 _LOW, _SIGNS = ord("+"), ord("z") - ord("+") + 1
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
