@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ DIMENSIONS = 4
 BITS = 12
 BUCKETS = 256
 #: Pieces of text whose ids a task remembers; older ones are forgotten together.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 250_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -74,50 +75,88 @@ class CurvePlacer:
         return np.concatenate(out)
 
 
+#: How byte-level tokenizers split a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_ranks(told: dict) -> dict[bytes, int]:
+    """The vocabulary of a byte-level tokenizer file as bytes with their ranks.
+
+    Such files write each byte as one printable character: itself if it has
+    one, else the next character from 256 on.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    as_byte = {chr(byte): byte for byte in shown} | {chr(256 + k): byte for k, byte in enumerate(hidden)}
+    special = {token["content"] for token in told.get("added_tokens", [])}
+    return {bytes(as_byte[c] for c in token): rank for token, rank in told["model"]["vocab"].items() if token not in special}
+
+
+class _Pieces(dict):
+    """Ids of pieces that follow a space, as bytes, encoded when first asked for.
+
+    With `plain`, a piece that is empty or ends in white space is None: a text
+    that has one before a space must be split with more care.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]], kind: str, plain: bool) -> None:
+        self.encode, self.kind, self.plain = encode, kind, plain
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        if self.plain and (not piece or piece[-1].isspace()):
+            ids = None
+        else:
+            ids = array(self.kind, self.encode(" " + piece)).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class CachedEncoder:
     """Token ids of whole texts, looked up by the pieces between single spaces.
 
     The tokenizer never joins characters across a space that follows a
     non-space character, so a text's ids are those of its pieces in order.
+    Pieces are encoded from the ranks of the tokenizer file; texts that hold
+    one of its special tokens go through the tokenizer itself.
     """
 
     SPLIT = re.compile(r"(?<=\S) ")
-    UNSAFE = re.compile(r"\s ")
 
     def __init__(self, tokenizer_json: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
+        told = json.loads(tokenizer_json)
+        self.special = [token["content"] for token in told.get("added_tokens", [])]
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian integers of `dtype`."""
-        split = []
-        for text in texts:
-            pieces = self.SPLIT.split(text) if self.UNSAFE.search(text) else text.split(" ")
-            first = pieces[0]
-            pieces = [" " + p for p in pieces]
-            pieces[0] = first
-            split.append(pieces)
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        missing = list(set().union(*split).difference(self.known))
-        for start in range(0, len(missing), 10_000):
-            part = missing[start : start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        self.merge = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=merge_ranks(told), special_tokens={}).encode_ordinary
+        self.kind = "H" if _vocabulary_size(told) <= 1 << 16 else "I"
+        self.plain, self.careful = (_Pieces(self.merge, self.kind, plain) for plain in (True, False))
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian integers of two bytes, or four for a large vocabulary."""
+        if any(token in text for token in self.special):
+            return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        first, *rest = text.split(" ")
+        if first and not first[-1].isspace() or not rest or not first:
+            try:
+                return array(self.kind, self.merge(first)).tobytes() + b"".join(map(self.plain.__getitem__, rest))
+            except TypeError:
+                pass
+        first, *rest = self.SPLIT.split(text)
+        return array(self.kind, self.merge(first)).tobytes() + b"".join(map(self.careful.__getitem__, rest))
 
 
 def _encode(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, placer = CachedEncoder(tokenizer_json), CurvePlacer()
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
+        end = array(encoder.kind, [end_id]).tobytes()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = [x + end for x in encoder.encode(part.column(1).fill_null("").to_pylist())]
+                ids = [encoder.encode(text) + end for text in part.column(1).fill_null("").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(placer.keys(part.column(1))), pa.array(ids, pa.binary())], names=["id", "curve_key", "ids"]
                 )
@@ -157,7 +196,7 @@ def _pack(length: int, width: int):
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 2048, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut all documents into sequences of at most `length` tokens, in curve order.
 
-    `tokenizer_json` is the content of a tokenizer file; `end_id` follows each
+    `tokenizer_json` is the content of a byte-level tokenizer file; `end_id` follows each
     document.  Returns one row per piece: id_col, start (tokens of the document
     before it), ids (little-endian unsigned 32-bit), doc_tokens, sequence_id
     and offset in the sequence.  Every token lies in exactly one piece, and
@@ -165,7 +204,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
     null texts consist of `end_id` alone.  Repeated rows are packed once each.
     Other columns are not read.
     """
-    width = 2 if _vocabulary_size(tokenizer_json) <= 1 << 16 else 4
+    width = 2 if _vocabulary_size(json.loads(tokenizer_json)) <= 1 << 16 else 4
     kind = docs.schema[id_col].dataType.simpleString()
     encoded = materialize(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_encode(tokenizer_json, end_id), f"id {kind}, curve_key bigint, ids binary")
@@ -175,6 +214,5 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, length: in
     return packed.withColumnRenamed("id", id_col)
 
 
-def _vocabulary_size(tokenizer_json: str) -> int:
-    told = json.loads(tokenizer_json)
+def _vocabulary_size(told: dict) -> int:
     return len({*told["model"]["vocab"], *(x["content"] for x in told.get("added_tokens", []))})
