@@ -78,10 +78,6 @@ def test_inventory_csv_round_trip_keeps_odd_paths(spark):
     inventory_csv.write_inventory_csv(df, f"{work}/inv", ("error", "size", "path", "change_time", "access_time", "modify_time", "file_type"))
     back = inventory_csv.read_inventory_csv(spark, f"{work}/inv")
     assert rows_of_spark(back) == rows_of_spark(df)
-    loaded = inventory_csv.load_inventory(spark, f"{work}/inv", f"{work}/inv.parquet")
-    assert rows_of_spark(loaded) == rows_of_spark(df)
-    again = inventory_csv.load_inventory(spark, f"{work}/inv", f"{work}/inv.parquet")
-    assert rows_of_spark(again) == rows_of_spark(df)
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

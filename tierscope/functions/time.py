@@ -45,8 +45,15 @@ def floor_div(numerator: Column, denominator: int) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``; works for NTZ and UTC columns."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds between two wall-clock times, as if every day had 24 hours.
+
+    Subtraction of ``timestamp_ntz`` values knows no time zone; its fields all
+    carry the sign of the whole.
+    """
+    apart = end - start
+    days, hours, minutes = (F.extract(F.lit(unit), apart).cast("bigint") for unit in ("DAY", "HOUR", "MINUTE"))
+    seconds = F.extract(F.lit("SECOND"), apart)
+    return ((days * 24 + hours) * 60 + minutes) * (60 * MICROS_PER_SECOND) + (seconds * MICROS_PER_SECOND).cast("bigint")
 
 
 def days_since(time_col: Column, as_of: str | dt.datetime) -> Column:
@@ -63,8 +70,8 @@ def days_between(start: Column, end: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds with microsecond precision, as a double."""
-    return micros_between(start, end) / F.lit(float(MICROS_PER_SECOND))
+    """Elapsed seconds between two instants with microsecond precision, as a double."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(float(MICROS_PER_SECOND))
 
 
 def floor_instant(ts: Column, seconds: int) -> Column:

@@ -261,11 +261,12 @@ def top_dirs_by_depth(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20, c
         .select("tier", F.col("depth").cast("int").alias("depth"), "prefix", "bytes")
     )
     candidates = merged.unionByName(carried)
-    ranked = _top_k(candidates, ["tier", "depth"], [F.col("bytes").desc(), F.col("prefix").asc()], k)
+    # Two rows at least, to see whether a depth has more than one prefix.
+    ranked = _top_k(candidates, ["tier", "depth"], [F.col("bytes").desc(), F.col("prefix").asc()], max(k, 2))
     spread = Window.partitionBy("tier", "depth")
     return (
         ranked.withColumn("_n", F.count(F.lit(1)).over(spread))
-        .where(F.col("_n") > 1)
+        .where((F.col("_n") > 1) & (F.col("rank") <= k))
         .select("tier", "depth", "rank", "prefix", F.col("bytes").cast("bigint").alias("bytes"))
     )
 

@@ -14,6 +14,7 @@ from tierscope.operators import coldness as C
 from tierscope.operators import inventory as I
 from tierscope.operators import reports as R
 from tierscope.operators import status as S
+from tierscope.session import fresh_dir
 from tierscope.sources.tables import read_table
 
 
@@ -174,8 +175,11 @@ def top_extensions_with_other(spark, folder):
 # Third generation: enriched form, status labels and pivots.
 
 
-def convert_inventory(spark, folder):
-    return I.convert_inventory(_inv(spark, folder))
+def convert_inventory(spark, folder, out: str | None = None):
+    """Write the enriched inventory as a Parquet dataset at ``out``, a new folder, and return it read back."""
+    out = out or f"{fresh_dir(spark, 'inventory')}/inventory"
+    I.convert_inventory(_inv(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def status_summary(spark, folder):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs write stand-in tables, stream checkpoints and lineage cuts below it, so
-    every executor sees them and they survive the loss of an executor.  Only
-    when the session names no such folder (a local test) is one created here;
-    ``spark.checkpoint.dir`` itself cannot change once the context runs, so the
-    fallback is registered with the context instead.
+    Jobs write intermediate tables, stream checkpoints and lineage cuts below
+    it, so every executor sees them and they survive the loss of an executor.
+    A session that names no such folder uses one in its warehouse, which
+    executors share as well; ``spark.checkpoint.dir`` itself cannot change once
+    the context runs, so that folder is registered with the context instead.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tierscope-ckpt-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -1,11 +1,11 @@
-"""File inventories as CSV: writing, typed reading and a reusable Parquet copy.
+"""File inventories as CSV: writing and typed reading.
 
 The crawler writes UTF-8 CSV with a header, a chosen field order and minimal
 quoting (a field is quoted only when it holds a comma, quote or line break;
 quotes are doubled).  Readers resolve columns by header name, so reordered or
 missing columns are fine, and turn unparseable times and sizes into NULL.
 Multi-line records cannot be split, so each CSV file is read by one task;
-convert once to Parquet (``load_inventory``) and analyse the copy.
+convert once to Parquet and analyse the copy.
 """
 
 from __future__ import annotations
@@ -65,45 +65,3 @@ def read_inventory_csv(spark: SparkSession, path: str, columns=None) -> DataFram
             c = c.try_cast("bigint")
         out.append(c.alias(f))
     return raw.select(*out)
-
-
-def _fs(path: str):
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
-def _mtime(path: str) -> float | None:
-    """Newest modification time below ``path`` (a file or a folder), or None."""
-    import pyarrow.fs as pafs
-
-    fs, inner = _fs(path)
-    info = fs.get_file_info(inner)
-    if info.type == pafs.FileType.NotFound:
-        return None
-    if info.type == pafs.FileType.File:
-        return info.mtime.timestamp()
-    infos = fs.get_file_info(pafs.FileSelector(inner, recursive=True))
-    times = [i.mtime.timestamp() for i in infos if i.type == pafs.FileType.File]
-    return max(times) if times else info.mtime.timestamp()
-
-
-def load_inventory(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
-    """Typed inventory, from the Parquet copy while it is newer than the CSV.
-
-    A missing, stale or unreadable copy is rebuilt from the CSV with all
-    columns.  The copy is written to a new folder and then read back.
-    """
-    csv_time = _mtime(csv_path)
-    copy_time = _mtime(parquet_path)
-    if copy_time is not None and (csv_time is None or copy_time >= csv_time):
-        try:
-            # Reading the footer here surfaces a corrupt copy before any job runs.
-            return spark.read.parquet(parquet_path).select(*INVENTORY_FIELDS)
-        except Exception:
-            pass
-    typed = read_inventory_csv(spark, csv_path)
-    typed.write.mode("overwrite").parquet(parquet_path)
-    return spark.read.parquet(parquet_path).select(*INVENTORY_FIELDS)

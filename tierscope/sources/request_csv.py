@@ -22,6 +22,8 @@ def read_request_log(spark: SparkSession, path: str, op: str | None = None, host
         .option("header", "true")
         .option("timestampFormat", ISO_MICROS)
         .option("mode", "FAILFAST")
+        .option("escape", '"')  # a quote inside a quoted text is doubled; a backslash is itself
+        .option("multiLine", "true")
         .csv(path)
     )
     if op is not None:
@@ -30,8 +32,3 @@ def read_request_log(spark: SparkSession, path: str, op: str | None = None, host
         df = df.where(F.col("host") == F.lit(host))
     return df
 
-
-def write_request_log(df: DataFrame, path: str, compression: str = "zstd") -> None:
-    df.write.mode("errorifexists").option("header", "true").option("timestampFormat", ISO_MICROS).option(
-        "compression", compression
-    ).csv(path)

@@ -32,18 +32,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazy scan of one table.
-
-    A large table splits into many scan tasks by file and row group.  A small
-    table stored as a single row group would leave all per-row work to one
-    task, so when the scan has fewer splits than the cluster has cores, its
-    rows are spread round-robin first; large inputs are never reshuffled.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Lazy scan of one table, split by file and row group."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ Two sinks:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,26 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierscope.session import fresh_dir
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_available_now(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query on everything available now and wait until it has drained."""
-    q = writer.trigger(availableNow=True).start()
+    """Start a query on everything available now and wait until it has drained.
+
+    Its state (one entry per key or record ever seen) is kept by RocksDB, on
+    disk and in the checkpoint, instead of in executor memory.
+    """
+    spark = SparkSession.active()
+    usual = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = writer.trigger(availableNow=True).start()
+    finally:
+        if usual is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, usual)
     q.awaitTermination()
     err = q.exception()
     if err is not None:
@@ -64,10 +80,11 @@ def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], schema=No
     return latest.select(*[F.col(c) if c in keys else F.col(f"_l.{c}").alias(c) for c in cols])
 
 
-def work_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh (sink, checkpoint) pair below the shared checkpoint folder."""
-    base = fresh_dir(spark, name)
-    return f"{base}/out", f"{base}/checkpoint"
-
+def work_dirs(spark: SparkSession, name: str, work: str | None = None) -> tuple[str, str]:
+    """The sink and the checkpoint of a job below its working folder.
 
-StreamBuilder = Callable[[DataFrame], DataFrame]
+    A job that is given the folder of an earlier run goes on from there;
+    without one it starts in a new folder below the shared checkpoint folder.
+    """
+    base = work.rstrip("/") if work else fresh_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
