@@ -55,10 +55,11 @@ class ParagraphVectors:
         for _, data, offsets in byte_blocks(texts, 1 << 19):
             # Paragraphs are the stretches between line breaks; a text with k breaks has k + 1.
             breaks = np.flatnonzero(data == _NEWLINE)
-            begins = np.sort(np.concatenate([offsets[:-1], breaks + 1]), kind="stable")
-            first = np.searchsorted(begins, offsets[:-1], side="left")
-            # A break that ends one text and the start of the next text share a position: the break's comes first.
-            first += np.isin(offsets[:-1], breaks + 1) & (offsets[:-1] > 0)
+            texts_before = np.searchsorted(offsets, breaks, side="right")
+            first = np.arange(len(offsets) - 1) + np.searchsorted(breaks, offsets[:-1])
+            begins = np.zeros(len(first) + len(breaks), dtype=np.int64)
+            begins[first] = offsets[:-1]
+            begins[np.arange(len(breaks)) + texts_before] = breaks + 1
             ends = np.append(begins[1:], len(data))
             last_of_text = np.append(first[1:], len(begins)) - 1
             closed = np.ones(len(begins), dtype=np.int64)
@@ -68,7 +69,7 @@ class ParagraphVectors:
 
             words, starts = self.hasher.words(data, np.append(begins, len(data)))
             runs, run_first = shingles(words, starts, RUN_WORDS)
-            bits = np.unpackbits(_draws(runs, LIKENESS_LANES // 64).view(np.uint8).reshape(len(runs), -1), axis=1)
+            bits = np.unpackbits(_draws(runs, LIKENESS_LANES // 64).view(np.uint8).reshape(len(runs), LIKENESS_LANES // 8), axis=1)
             first_run = run_first[np.append(first, len(begins))]
             ones = _sums_of_bits(bits, first_run)
             likeness.append((2 * ones - np.diff(first_run)[:, None]).astype(np.int32))
@@ -91,7 +92,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _hex(exact: np.ndarray, likeness: np.ndarray) -> pa.Array:
-    rows = np.concatenate([exact.view(np.uint8).reshape(len(exact), -1), likeness.view(np.uint8).reshape(len(likeness), -1)], axis=1)
+    rows = np.concatenate([exact.view(np.uint8).reshape(len(exact), 8 * EXACT_LANES), likeness.view(np.uint8).reshape(len(likeness), 4 * LIKENESS_LANES)], axis=1)
     return pa.array([row.tobytes().hex() for row in rows], pa.string())
 
 

@@ -27,6 +27,8 @@ ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}"
 SAMPLE_DOCUMENTS = 8_000
 #: Weight of a uniform choice of character in each model, so that pairs never seen in the sample count for little.
 UNIFORM = {True: 0.5, False: 0.25}
+#: Characters seen about this often or less tell little about what follows them, so that one string cannot vouch for itself.
+FEW = 50
 #: Least log-likelihood ratio of a reported string.
 LEAST_RATIO = 3.0
 
@@ -86,7 +88,7 @@ def learn_ratios(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for kind, uniform in UNIFORM.items():
             row = [counts.get((kind, a * _SIGNS + b), 0) for b in range(_SIGNS)]
             seen = sum(row)
-            even = uniform if seen else 1.0
+            even = 1 - (1 - uniform) * seen / (seen + FEW)
             chances.append([even / _SIGNS + (1 - even) * n / max(seen, 1) for n in row])
         ratios += [math.log(x) - math.log(y) for x, y in zip(*chances, strict=True)]
     return ratios

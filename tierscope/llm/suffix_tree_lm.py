@@ -112,6 +112,10 @@ class SuffixTree:
         `total` counts each pair's context and `parent` is the probability of
         `following` one level up.
         """
+        if not len(context):
+            self.states.append((context, np.zeros(0)))
+            self.followers.append((context, np.zeros(0)))
+            return
         keys, group = np.unique(context, return_inverse=True)
         share = (n - DISCOUNT) / np.maximum(total, n)
         left = 1 - np.bincount(group, share, minlength=len(keys))
