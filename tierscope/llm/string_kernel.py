@@ -32,7 +32,7 @@ CELLS = 1 << 20
 WINDOW = 10
 SIGNS = 64
 #: Training reads at most about this many labelled documents of each kind, none longer than the second figure in bytes.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2_500, 16_384
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1_500, 8_192
 LANDMARKS = 400
 #: Bytes of a landmark.
 LANDMARK_BYTES = 6
@@ -189,13 +189,14 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> KernelMachine:
 def _hinge(x: np.ndarray, y: np.ndarray, steps: int = 250, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
     """Linear machine with squared hinge loss, both kinds weighing the same, by accelerated gradient steps."""
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    x = np.concatenate([x, np.ones((len(x), 1), dtype=x.dtype)], axis=1).astype(np.float64)
-    step = 1 / (2 * np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2 + penalty)
-    w = previous = np.zeros(x.shape[1])
+    x = np.concatenate([x, np.ones((len(x), 1), dtype=x.dtype)], axis=1)
+    y, share = y.astype(x.dtype), share.astype(x.dtype)
+    step = x.dtype.type(1 / (2.01 * np.linalg.eigvalsh((x * share[:, None]).T @ x).max() + penalty))
+    w = previous = np.zeros(x.shape[1], dtype=x.dtype)
     for k in range(steps):
-        ahead = w + k / (k + 3) * (w - previous)
+        ahead = w + x.dtype.type(k / (k + 3)) * (w - previous)
         slack = np.maximum(1 - y * (x @ ahead), 0)
-        previous, w = w, ahead - step * (penalty * ahead - 2 * (x.T @ (share * slack * y)))
+        previous, w = w, ahead - step * (x.dtype.type(penalty) * ahead - 2 * (x.T @ (share * slack * y)))
     return w[:-1], float(w[-1])
 
 
