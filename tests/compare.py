@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "file_listing", "crawl_errors", "request_log", "audit_landing", "object_versions", "bucket_events",
-    "log_records", "metric_samples", "alerts", "topic_records", "capacity_readings", "file_contents",
+    "log_records", "metric_samples", "alerts", "topic_records", "capacity_readings", "file_contents", "directory_teams",
 )
 
 

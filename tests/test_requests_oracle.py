@@ -21,6 +21,9 @@ CASES = [
     ("throughput_summary", J.throughput_summary, S.THROUGHPUT_SUMMARY_SQL),
     ("size_class_stats", J.size_class_stats, S.SIZE_CLASS_STATS_SQL),
     ("throughput_stability", J.throughput_stability, S.THROUGHPUT_STABILITY_SQL),
+    ("segment_throughput_by_host", J.segment_throughput_by_host, S.SEGMENT_THROUGHPUT_BY_HOST_SQL),
+    ("throughput_by_host", J.throughput_by_host, S.THROUGHPUT_BY_HOST_SQL),
+    ("size_class_edges", J.size_class_edges, S.SIZE_CLASS_EDGES_SQL),
 ]
 
 

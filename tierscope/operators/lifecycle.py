@@ -9,6 +9,8 @@ anything.  Versions of a key are ordered newest first by ``modified``, then
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,3 +162,37 @@ def version_storage_summary(versions: DataFrame) -> DataFrame:
         F.sum("_non").cast("bigint").alias("noncurrent_bytes"),
         F.count("_deleted").alias("deleted_keys"),
     )
+
+
+AGE_LIMIT_DAYS = (1, 30, 90, 180, 365, 730)
+
+
+def version_age_report(versions: DataFrame, limits: Sequence[int] = AGE_LIMIT_DAYS) -> DataFrame:
+    """Noncurrent versions and bytes per site, bucket and age band, to size expiry rules.
+
+    A version's age runs from the write that replaced it to the table's latest
+    ``modified``.  ``expirable_bytes`` is what a rule with the band's lower
+    limit would free.  Delete markers replace versions but are not counted.
+    """
+    as_of = F.unix_micros(versions.agg(F.max("modified")).scalar())
+    ranked = ranked_versions(versions)
+    age = F.when((F.col("_pos") > 1) & ~F.col("is_delete_marker"), as_of - F.unix_micros("noncurrent_since"))
+    ranked = ranked.select("site", "bucket", "size", age.alias("_age"))
+    bands = list(zip([0, *limits], [*limits, None]))
+
+    def older(days: int) -> Column:
+        return F.col("_age") >= 0 if days == 0 else F.col("_age") > F.lit(days * 86_400 * MICROS_PER_SECOND)
+
+    totals = ranked.groupBy("site", "bucket").agg(*[
+        F.struct(F.count(F.when(older(low), F.lit(1))).alias("n"), F.coalesce(F.sum(F.when(older(low), F.col("size"))), F.lit(0)).alias("bytes")).alias(f"_{low}")
+        for low, _ in bands
+    ])
+
+    def band(low: int, high: int | None) -> Column:
+        this, rest = F.col(f"_{low}"), F.struct(F.lit(0).alias("n"), F.lit(0).alias("bytes")) if high is None else F.col(f"_{high}")
+        return F.struct(
+            F.lit(low).alias("over_days"), F.lit(high).cast("int").alias("up_to_days"), (this["n"] - rest["n"]).cast("bigint").alias("versions"),
+            (this["bytes"] - rest["bytes"]).cast("bigint").alias("bytes"), this["bytes"].cast("bigint").alias("expirable_bytes"),
+        )
+
+    return totals.select("site", "bucket", F.inline(F.array(*[band(*b) for b in bands])))

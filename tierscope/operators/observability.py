@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.functions.time import floor_instant, utc_literal
+from tierscope.functions.time import floor_div, floor_instant, utc_literal
 from tierscope.operators.quantiles import join_on
 
 FAR_FUTURE_US = 2**62
@@ -52,6 +52,25 @@ def relabel_metrics(samples: DataFrame, set_labels=DEFAULT_SET_LABELS, drop_patt
     return samples.withColumn("labels", m)
 
 
+# Labels that name the same thing in different exporters: (source, target).
+DEFAULT_COPIES = (("instance", "nodename"), ("pod", "workload"))
+
+
+def copy_labels(samples: DataFrame, copies=DEFAULT_COPIES) -> DataFrame:
+    """Give each target label its source label's value, one rule after another.
+
+    A sample whose source label is missing or empty loses the target label.
+    """
+    def without(name: str):
+        return lambda k, v: k != F.lit(name)
+
+    for source, target in copies:
+        rest = F.map_filter("labels", without(target))
+        copied = F.map_concat(rest, F.create_map(F.lit(target), label(source)))
+        samples = samples.withColumn("labels", F.when(label(source) != "", copied).otherwise(rest))
+    return samples
+
+
 # Default allow-list of metric names and label-value drop rule.
 DEFAULT_KEEP_NAMES = ("s3_requests_total", "s3_rx_bytes_total", "s3_tx_bytes_total", "disk_used_bytes")
 DEFAULT_DROP_LABELS = ("namespace", "job")
@@ -159,6 +178,61 @@ def alert_durations(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_logs(alerts: DataFrame, logs: DataFrame, piece_seconds: int = 3600) -> DataFrame:
+    """Log records and errors that each alert's namespace wrote while it fired.
+
+    Alerts and records are never paired.  The start and end of an alert are
+    put between the records of its namespace in order of time, and learn how
+    many records and errors come before them and which errors are next to them;
+    the counts at both ends give the alert's own by subtraction.  No namespace is ordered
+    whole: the order is taken inside pieces of ``piece_seconds``, and one
+    summary row per piece carries counts and nearest errors across pieces.
+    """
+    a = _alert_fields(alerts)
+    start, end = F.unix_micros("starts_at"), F.coalesce(F.unix_micros("ends_at"), F.lit(FAR_FUTURE_US))
+    marks = a.where(F.col("namespace").isNotNull()).select(
+        "namespace", "alert_id", F.explode(F.array(F.struct(start.alias("t"), F.lit(0).alias("side")), F.struct(end.alias("t"), F.lit(1).alias("side")))).alias("_m")
+    ).select("namespace", "_m.t", "alert_id", "_m.side", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("errors"))
+    written = logs.where(F.col("namespace").isNotNull()).groupBy("namespace", F.unix_micros("ts").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(label("level") == "error", F.lit(1))).alias("errors")
+    ).select("namespace", "t", F.lit(None).cast("bigint").alias("alert_id"), F.lit(2).alias("side"), "n", "errors")
+    rows = marks.union(written).withColumn("_piece", floor_div(F.col("t"), piece_seconds * 1_000_000))
+    error_at = F.when(F.col("errors") > 0, F.col("t"))
+
+    # At equal times marks come first: a record at the start counts, one at the end does not.
+    inside = Window.partitionBy("namespace", "_piece").orderBy("t", F.col("side") == 2)
+    before, after = inside.rangeBetween(Window.unboundedPreceding, Window.currentRow), inside.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    placed = rows.select(
+        "*", F.sum("n").over(before).alias("_n"), F.sum("errors").over(before).alias("_e"),
+        F.max(error_at).over(before).alias("_last"), F.min(error_at).over(after).alias("_next"),
+    ).where(F.col("side") < 2)
+    pieces = rows.groupBy("namespace", "_piece").agg(
+        F.sum("n").alias("n"), F.sum("errors").alias("errors"), F.min(error_at).alias("first"), F.max(error_at).alias("last")
+    )
+    order = Window.partitionBy("namespace").orderBy("_piece")
+    earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    pieces = pieces.select(
+        "namespace", "_piece", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_n0"), F.coalesce(F.sum("errors").over(earlier), F.lit(0)).alias("_e0"),
+        F.max("last").over(earlier).alias("_last0"), F.min("first").over(later).alias("_next0"),
+    )
+    placed = placed.join(pieces, ["namespace", "_piece"])
+
+    def at(side: int, value: Column) -> Column:
+        return F.max(F.when(F.col("side") == side, value))
+
+    n, e = F.col("_n") + F.col("_n0"), F.col("_e") + F.col("_e0")
+    found = placed.groupBy("alert_id").agg(
+        F.greatest(at(1, n) - at(0, n), F.lit(0)).alias("records"), F.greatest(at(1, e) - at(0, e), F.lit(0)).alias("error_records"),
+        at(0, F.coalesce("_next", "_next0")).alias("_first"), at(1, F.coalesce("_last", "_last0")).alias("_last"),
+    )
+    has_errors = F.col("error_records") > 0
+    return a.join(found, "alert_id", "left").select(
+        "alert_id", "alertname", "severity", "namespace",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), F.coalesce("error_records", F.lit(0)).cast("bigint").alias("error_records"),
+        F.timestamp_micros(F.when(has_errors, F.col("_first"))).alias("first_error_at"), F.timestamp_micros(F.when(has_errors, F.col("_last"))).alias("last_error_at"),
+    )
+
+
 INHIBITOR = "InfoInhibitor"
 
 

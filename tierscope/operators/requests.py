@@ -16,6 +16,8 @@ All time arithmetic is in integer microseconds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from tierscope.operators.quantiles import (
 
 MIB = float(2**20)
 RUN_OP = ["run_id", "op"]
+RUN_OP_HOST = [*RUN_OP, "host"]
 
 
 def unique_requests(req: DataFrame) -> DataFrame:
@@ -84,15 +87,15 @@ def _floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
-def prorated_segments(req: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per (run, op, segment index) sums of prorated bytes and objects and counts.
+def prorated_segments(req: DataFrame, windows: DataFrame, keys=RUN_OP) -> DataFrame:
+    """Per group and segment index, sums of prorated bytes and objects and counts.
 
-    ``windows`` has ``run_id, op, window_start, seg_us, segments``.  Each
+    ``windows`` has the ``keys`` and ``window_start, seg_us, segments``.  Each
     request is exploded only over the segments between the one holding its
     start and the one holding its end, so the fan-out is its duration over the
     segment length, never the run's length.  Idle segments get zeros.
     """
-    reqs = unique_requests(req).join(windows, RUN_OP)
+    reqs = unique_requests(req).join(windows, keys)
     ws = _us("window_start")
     s = _us("start_time") - ws
     e = _us("end_time") - ws
@@ -100,7 +103,7 @@ def prorated_segments(req: DataFrame, windows: DataFrame) -> DataFrame:
     first_idx = _floor_div(s, seg)
     last_idx = _floor_div(e, seg)
     reqs = reqs.select(
-        "run_id", "op", "seg_us", "segments", "bytes", "objects", "error",
+        *keys, "seg_us", "segments", "bytes", "objects", "error",
         s.alias("_s"), e.alias("_e"), first_idx.alias("_i0"), last_idx.alias("_i1"),
     ).where((F.col("_i1") >= 0) & (F.col("_i0") < F.col("segments")))
     lo = F.greatest(F.col("_i0"), F.lit(0).cast("bigint"))
@@ -118,7 +121,7 @@ def prorated_segments(req: DataFrame, windows: DataFrame) -> DataFrame:
     whole = (F.col("_s") >= a) & (F.col("_e") <= b) & (F.when(zero_len, in_seg_start).otherwise(overlap > 0))
     touches = F.when(zero_len, in_seg_start).otherwise(overlap > 0)
     ended_here = (F.col("_e") >= a) & (F.col("_e") < b)
-    contrib = rows.groupBy("run_id", "op", "index").agg(
+    contrib = rows.groupBy(*keys, "index").agg(
         F.sum(F.col("bytes") * share).alias("bytes"),
         F.sum(F.col("objects") * share).alias("objects"),
         F.count(F.when(whole, F.lit(1))).alias("full_ops"),
@@ -128,13 +131,13 @@ def prorated_segments(req: DataFrame, windows: DataFrame) -> DataFrame:
         F.count(F.when(ended_here & F.col("error").isNotNull(), F.lit(1))).alias("errors"),
     )
     grid = windows.where(F.col("segments") > 0).select(
-        "run_id", "op", "window_start", "seg_us",
+        *keys, "window_start", "seg_us",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("segments") - 1)).alias("index"),
     )
-    out = grid.join(contrib, ["run_id", "op", "index"], "left")
+    out = grid.join(contrib, [*keys, "index"], "left")
     start = F.timestamp_micros(F.unix_micros("window_start") + F.col("index") * F.col("seg_us"))
     return out.select(
-        "run_id", "op", "index", "seg_us",
+        *keys, "index", "seg_us",
         start.alias("start_time"),
         F.timestamp_micros(F.unix_micros("window_start") + (F.col("index") + 1) * F.col("seg_us")).alias("end_time"),
         F.coalesce(F.col("bytes"), F.lit(0.0)).alias("bytes"),
@@ -143,23 +146,27 @@ def prorated_segments(req: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def fixed_segment_windows(req: DataFrame, seconds: float) -> DataFrame:
+def fixed_segment_windows(req: DataFrame, seconds: float, keys=RUN_OP) -> DataFrame:
     """Active windows cut into whole segments of ``seconds``; a trailing part is dropped."""
     seg = int(seconds * MICROS_PER_SECOND)
-    w = active_windows(req)
+    w = active_windows(req, keys=keys)
     length = F.unix_micros("window_end") - F.unix_micros("window_start")
     return w.select(
-        "run_id", "op", "window_start",
+        *keys, "window_start",
         F.lit(seg).cast("bigint").alias("seg_us"),
         F.when(length > 0, floor_div(length, seg)).otherwise(F.lit(0)).cast("bigint").alias("segments"),
     )
 
 
-def segment_throughput(req: DataFrame, seconds: float = 10.0) -> DataFrame:
-    """The per-segment throughput series of every run and operation."""
-    seg = prorated_segments(req, fixed_segment_windows(req, seconds))
+def segment_throughput(req: DataFrame, seconds: float = 10.0, keys=RUN_OP) -> DataFrame:
+    """The per-segment throughput series of every group.
+
+    Groups are runs and operations, or with ``RUN_OP_HOST`` each host on its
+    own, whose window then depends on its own threads only.
+    """
+    seg = prorated_segments(req, fixed_segment_windows(req, seconds, keys), keys)
     return seg.select(
-        "run_id", "op", "index", "start_time", "end_time", "bytes", "objects",
+        *keys, "index", "start_time", "end_time", "bytes", "objects",
         "full_ops", "partial_ops", "ops_started", "ops_ended", "errors",
         (F.col("bytes") / F.lit(MIB) / F.lit(seconds)).alias("mb_per_sec"),
         (F.col("objects") / F.lit(seconds)).alias("objs_per_sec"),
@@ -167,10 +174,10 @@ def segment_throughput(req: DataFrame, seconds: float = 10.0) -> DataFrame:
     )
 
 
-def throughput_summary(req: DataFrame, seconds: float = 10.0) -> DataFrame:
-    """Average speed and the fastest, median and slowest segment per run and op."""
-    seg = segment_throughput(req, seconds)
-    w = Window.partitionBy(*RUN_OP)
+def throughput_summary(req: DataFrame, seconds: float = 10.0, keys=RUN_OP) -> DataFrame:
+    """Average speed and the fastest, median and slowest segment per group."""
+    seg = segment_throughput(req, seconds, keys)
+    w = Window.partitionBy(*keys)
     order = w.orderBy(F.col("mb_per_sec").asc(), F.col("index").asc())
     ranked = seg.withColumn("_pos", F.row_number().over(order) - 1).withColumn("_n", F.count(F.lit(1)).over(w))
     mid = F.floor((F.col("_n") - 1) / 2)
@@ -178,7 +185,7 @@ def throughput_summary(req: DataFrame, seconds: float = 10.0) -> DataFrame:
     def pick(cond: Column, col: str) -> Column:
         return F.max(F.when(cond, F.col(col)))
 
-    return ranked.groupBy(*RUN_OP).agg(
+    return ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("segments"),
         (F.sum("bytes") / F.lit(MIB) / (F.lit(seconds) * F.count(F.lit(1)))).alias("mib_per_sec"),
         (F.sum("objects") / (F.lit(seconds) * F.count(F.lit(1)))).alias("objs_per_sec"),
@@ -319,18 +326,15 @@ def size_class_column(bytes_col: Column, classes=SIZE_CLASSES) -> Column:
     return out
 
 
-def size_class_stats(req: DataFrame) -> DataFrame:
-    """Requests, speed and first-byte statistics per object size class.
+def _size_class_stats(req: DataFrame, classes: list[Column]) -> DataFrame:
+    """Requests, speed and first-byte statistics per run, operation and class.
 
     Speed percentiles 90 and 99 describe the slow side: the 10th and 1st
     percentile of MiB/s.
     """
     used = _durations(used_requests(req)).where((F.col("bytes") > 0) & (F.col("end_time") > F.col("start_time")))
-    used = used.select(
-        "run_id", "op", size_class_column(F.col("bytes")).alias("size_class"),
-        (F.col("bytes") / F.lit(MIB) / F.col("duration_s")).alias("speed"), "ttfb_s",
-    )
-    keys = ["run_id", "op", "size_class"]
+    used = used.select("run_id", "op", *classes, (F.col("bytes") / F.lit(MIB) / F.col("duration_s")).alias("speed"), "ttfb_s")
+    keys = [c for c in used.columns if c not in ("speed", "ttfb_s")]
     out = _multi_stats(used, keys, {
         "speed": ("speed", {"p50": 0.5, "p90": 0.1, "p99": 0.01}, False),
         "ttfb": ("ttfb_s", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, False),
@@ -342,6 +346,24 @@ def size_class_stats(req: DataFrame) -> DataFrame:
     )
 
 
+def size_class_stats(req: DataFrame) -> DataFrame:
+    """Request statistics per named object size class."""
+    return _size_class_stats(req, [size_class_column(F.col("bytes")).alias("size_class")])
+
+
+def size_class_edges(req: DataFrame, edges: Sequence[int] = (10 * 2**10, 2**20, 10 * 2**20)) -> DataFrame:
+    """Request statistics per object size class between the given ascending byte counts.
+
+    A class holds ``lower_bytes <= bytes < upper_bytes``; the last one has no
+    upper end.
+    """
+    limits = [0, *edges]
+    lower = F.greatest(F.lit(0), *[F.when(F.col("bytes") >= e, F.lit(e)) for e in edges]) if edges else F.lit(0)
+    upper = F.element_at(F.create_map(*[F.lit(x).cast("bigint") for pair in zip(limits, edges) for x in pair]), F.col("lower_bytes")) if edges else F.lit(None).cast("bigint")
+    out = _size_class_stats(req, [lower.cast("bigint").alias("lower_bytes")])
+    return out.select("run_id", "op", "lower_bytes", upper.alias("upper_bytes"), *out.columns[3:])
+
+
 def operation_mix(req: DataFrame) -> DataFrame:
     """Requests, share of the run and rate per operation."""
     reqs = unique_requests(req)

@@ -7,6 +7,7 @@ import datetime as dt
 
 from tierscope.operators import audit as A
 from tierscope.operators import lifecycle as L
+from tierscope.operators import objects as B
 from tierscope.operators import observability as O
 from tierscope.operators import reduction as D
 from tierscope.sources.tables import read_table
@@ -81,3 +82,23 @@ def authorize_events(spark, folder):
 
 def audit_event_table(spark, folder):
     return A.audit_table(A.accepted_objects(read_table(spark, folder, "audit_landing")))
+
+
+def version_age_report(spark, folder):
+    return L.version_age_report(read_table(spark, folder, "object_versions"))
+
+
+def object_coldness(spark, folder):
+    return B.object_coldness(read_table(spark, folder, "bucket_events"))
+
+
+def replication_delay(spark, folder):
+    return B.replication_delay(read_table(spark, folder, "bucket_events"))
+
+
+def copy_labels(spark, folder):
+    return O.copy_labels(read_table(spark, folder, "metric_samples"))
+
+
+def alert_logs(spark, folder):
+    return O.alert_logs(read_table(spark, folder, "alerts"), read_table(spark, folder, "log_records"))

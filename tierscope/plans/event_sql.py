@@ -261,3 +261,71 @@ SELECT received_at,
   body AS value
 FROM audit_landing
 WHERE "authorization" = 'Bearer tkn-5c0e81d2f7a4' AND json_valid(body) AND json_type(body) = 'OBJECT'"""
+
+VERSION_AGE_REPORT_SQL = r"""
+WITH v AS (
+  SELECT *, epoch_us((SELECT max(modified) FROM object_versions))
+    - epoch_us(lag(modified) OVER (PARTITION BY site, bucket, key ORDER BY modified DESC, version_id DESC)) AS age
+  FROM object_versions
+),
+bands AS (SELECT * FROM (VALUES (0, 1), (1, 30), (30, 90), (90, 180), (180, 365), (365, 730), (730, NULL)) b(low, high)),
+held AS (SELECT site, bucket, size, age / 86400000000.0 AS days FROM v WHERE age IS NOT NULL AND NOT is_delete_marker)
+SELECT k.site, k.bucket, low AS over_days, high AS up_to_days,
+  count(days) FILTER (WHERE high IS NULL OR days <= high) AS versions,
+  CAST(coalesce(sum(size) FILTER (WHERE high IS NULL OR days <= high), 0) AS BIGINT) AS bytes,
+  CAST(coalesce(sum(size), 0) AS BIGINT) AS expirable_bytes
+FROM (SELECT DISTINCT site, bucket FROM object_versions) k CROSS JOIN bands
+LEFT JOIN held h ON h.site = k.site AND h.bucket = k.bucket AND (days > low OR low = 0)
+GROUP BY ALL"""
+
+OBJECT_COLDNESS_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM bucket_events),
+last AS (
+  SELECT * FROM e WHERE starts_with(kind, 's3:ObjectCreated:') OR starts_with(kind, 's3:ObjectRemoved:')
+  QUALIFY row_number() OVER (PARTITION BY bucket, key ORDER BY seq DESC) = 1
+),
+o AS (
+  SELECT l.bucket, coalesce(l.size, 0) AS size,
+    (SELECT max(ts) FROM e WHERE e.bucket = l.bucket AND e.key = l.key
+       AND (starts_with(kind, 's3:ObjectCreated:') OR starts_with(kind, 's3:ObjectAccessed:'))) AS used,
+    NOT EXISTS (SELECT 1 FROM e WHERE e.bucket = l.bucket AND e.key = l.key AND e.seq > l.seq AND starts_with(kind, 's3:ObjectAccessed:')) AS unread
+  FROM last l WHERE starts_with(l.kind, 's3:ObjectCreated:')
+),
+c AS (SELECT *, floor((epoch_us((SELECT max(ts) FROM e)) - epoch_us(used)) / 86400000000.0) > 30 AS cold FROM o)
+SELECT bucket, count(*) AS objects, CAST(sum(size) AS BIGINT) AS bytes,
+  count(*) FILTER (WHERE cold) AS cold_objects, CAST(coalesce(sum(size) FILTER (WHERE cold), 0) AS BIGINT) AS cold_bytes,
+  count(*) FILTER (WHERE unread) AS unread_objects, CAST(coalesce(sum(size) FILTER (WHERE unread), 0) AS BIGINT) AS unread_bytes
+FROM c GROUP BY bucket"""
+
+REPLICATION_DELAY_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM bucket_events),
+w AS (
+  SELECT *, lead(seq) OVER (PARTITION BY bucket, key ORDER BY seq) AS next_write FROM e WHERE starts_with(kind, 's3:ObjectCreated:')
+),
+d AS (
+  SELECT w.bucket, (epoch_us(arg_min(c.ts, c.seq)) - epoch_us(any_value(w.ts))) / 1e6 AS delay
+  FROM w LEFT JOIN e c ON c.bucket = w.bucket AND c.key = w.key AND c.kind = 's3:Replication:OperationCompletedReplication'
+    AND c.seq > w.seq AND (w.next_write IS NULL OR c.seq < w.next_write)
+  GROUP BY w.bucket, w.seq
+),
+g AS (SELECT bucket, count(*) AS writes, count(delay) AS replicated, list_sort(list(delay) FILTER (WHERE delay IS NOT NULL)) AS s FROM d GROUP BY bucket)
+SELECT bucket, writes, replicated, s[greatest(CAST(ceil(round(0.5 * len(s), 9)) AS BIGINT), 1)] AS delay_p50_s,
+  s[greatest(CAST(ceil(round(0.99 * len(s), 9)) AS BIGINT), 1)] AS delay_p99_s, s[-1] AS delay_max_s
+FROM g"""
+
+# Both default rules as one rebuilt map: first nodename from instance, then workload from pod.
+COPY_LABELS_SQL = r"""
+SELECT ts, name, map_from_entries(list_concat(
+    list_filter(map_entries(labels), lambda x: x.key NOT IN ('nodename', 'workload')),
+    list_filter([{'key': 'nodename', 'value': labels['instance']}, {'key': 'workload', 'value': labels['pod']}], lambda x: coalesce(x.value, '') <> '')
+  )) AS labels, value
+FROM metric_samples"""
+
+# Every alert joined with every record of its namespace.
+ALERT_LOGS_SQL = r"""
+WITH a AS (SELECT *, labels['alertname'] AS alertname, labels['severity'] AS severity, labels['namespace'] AS namespace FROM alerts)
+SELECT alert_id, any_value(a.alertname) AS alertname, any_value(a.severity) AS severity, any_value(a.namespace) AS namespace,
+  count(l.ts) AS records, count(*) FILTER (WHERE l.labels['level'] = 'error') AS error_records,
+  min(l.ts) FILTER (WHERE l.labels['level'] = 'error') AS first_error_at, max(l.ts) FILTER (WHERE l.labels['level'] = 'error') AS last_error_at
+FROM a LEFT JOIN log_records l ON l.namespace = a.namespace AND l.ts >= a.starts_at AND (a.ends_at IS NULL OR l.ts < a.ends_at)
+GROUP BY alert_id"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.operators import coldness as C
+from tierscope.operators import folders as D
 from tierscope.operators import inventory as I
 from tierscope.operators import reports as R
 from tierscope.operators import status as S
@@ -200,3 +201,14 @@ def pivot_extension_status(spark, folder):
 
 def pivot_department_status(spark, folder):
     return S.pivot_department_status(_inv(spark, folder))
+
+
+# Whole directory trees.
+
+
+def archive_plan(spark, folder):
+    return D.archive_plan(_inv(spark, folder), read_table(spark, folder, "crawl_errors"))
+
+
+def team_coldness(spark, folder):
+    return D.team_coldness(_inv(spark, folder), read_table(spark, folder, "directory_teams"))

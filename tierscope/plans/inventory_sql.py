@@ -460,3 +460,35 @@ SELECT path, size, days AS days_since_last_access,
   CASE WHEN days IS NULL THEN 'Warm' WHEN days <= 30 THEN 'Hot' WHEN days >= 180 THEN 'Cold' ELSE 'Warm' END AS access_status,
   CASE WHEN size IS NOT NULL THEN printf('%.1f%sB', size / pow(1024.0, k), ['', 'K', 'M', 'G', 'T', 'P'][k + 1]) END AS size_hr
 FROM k"""
+
+# Every directory of every file, spelled out per file.
+ARCHIVE_PLAN_SQL = r"""
+WITH f AS (SELECT regexp_replace(replace(path, '\', '/'), '/+', '/', 'g') AS p, size, access_time FROM (SELECT DISTINCT * FROM file_listing)),
+e AS (SELECT regexp_replace(replace(path, '\', '/'), '/+', '/', 'g') AS p FROM crawl_errors),
+parts AS (SELECT *, string_split(p, '/') AS s FROM f),
+above AS (SELECT size, access_time, array_to_string(s[1:n], '/') AS d FROM (SELECT *, unnest(range(1, len(s))) AS n FROM parts)),
+dirs AS (
+  SELECT d, count(*) AS files, coalesce(sum(size), 0) AS bytes, max(access_time) AS last_access,
+    bool_and(coalesce(floor((epoch_us(TIMESTAMP '2024-11-07') - epoch_us(access_time)) / 86400000000.0) > 180, false)) AS cold
+  FROM above WHERE d <> '' GROUP BY d
+),
+c AS (SELECT * FROM dirs WHERE cold AND NOT EXISTS (SELECT 1 FROM e WHERE e.p = d OR starts_with(e.p, d || '/')))
+SELECT d AS directory, files, CAST(bytes AS BIGINT) AS bytes, last_access FROM c
+WHERE NOT EXISTS (SELECT 1 FROM c AS up WHERE starts_with(c.d, up.d || '/'))"""
+
+# Every file tested against every registered directory.
+TEAM_COLDNESS_SQL = r"""
+WITH f AS (
+  SELECT row_number() OVER () AS id, regexp_replace(replace(path, '\', '/'), '/+', '/', 'g') AS p, size,
+    floor((epoch_us(TIMESTAMP '2024-11-07') - epoch_us(access_time)) / 86400000000.0) AS age
+  FROM file_listing WHERE access_time <= TIMESTAMP '2024-11-07'
+),
+o AS (
+  SELECT f.*, t.team FROM f LEFT JOIN directory_teams t ON starts_with(p, t.directory || '/')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY length(t.directory) DESC NULLS LAST) = 1
+)
+SELECT team, count(*) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes,
+  CAST(coalesce(sum(size) FILTER (WHERE age <= 30), 0) AS BIGINT) AS hot_bytes,
+  CAST(coalesce(sum(size) FILTER (WHERE age > 180), 0) AS BIGINT) AS cold_bytes,
+  CASE WHEN coalesce(sum(size), 0) = 0 THEN 0.0 ELSE 100.0 * coalesce(sum(size) FILTER (WHERE age > 180), 0) / sum(size) END AS cold_pct
+FROM o GROUP BY team"""

@@ -73,3 +73,15 @@ def approx_hot_objects(spark, folder):
 
 def benchmark_analysis(spark, folder):
     return Q.benchmark_analysis(_req(spark, folder))
+
+
+def segment_throughput_by_host(spark, folder):
+    return Q.segment_throughput(_req(spark, folder), 10.0, Q.RUN_OP_HOST)
+
+
+def throughput_by_host(spark, folder):
+    return Q.throughput_summary(_req(spark, folder), 10.0, Q.RUN_OP_HOST)
+
+
+def size_class_edges(spark, folder):
+    return Q.size_class_edges(_req(spark, folder))

@@ -221,3 +221,42 @@ summary AS (
 SELECT run_id, op, cur AS current_mib_per_sec, lo AS last7_min, hi AS last7_max,
   (hi - cur <= 0.075 * cur) AND (cur - lo <= 0.075 * cur) AS stable
 FROM summary"""
+
+# The same segments with each operation and host taken as one operation.
+_HOST_SEGMENTS_CTE = "WITH logged AS (SELECT * REPLACE (op || '|' || host AS op) FROM request_log)," + _SEGMENTS_CTE.replace("request_log", "logged")
+
+SEGMENT_THROUGHPUT_BY_HOST_SQL = _HOST_SEGMENTS_CTE + r"""
+SELECT run_id, split_part(op, '|', 1) AS op, split_part(op, '|', 2) AS host, "index", start_time, end_time, bytes, objects,
+  full_ops, partial_ops, ops_started, ops_ended, errors,
+  bytes / 1048576.0 / 10.0 AS mb_per_sec, objects / 10.0 AS objs_per_sec, ops_ended / 10.0 AS ops_ended_per_sec
+FROM seg"""
+
+THROUGHPUT_BY_HOST_SQL = _HOST_SEGMENTS_CTE + r""",
+sorted AS (
+  SELECT run_id, op, count(*) AS segments, sum(bytes) AS bytes, sum(objects) AS objects,
+    list({'v': bytes / 1048576.0 / 10.0, 't': start_time} ORDER BY bytes / 1048576.0 / 10.0, "index") AS s
+  FROM seg GROUP BY run_id, op
+)
+SELECT run_id, split_part(op, '|', 1) AS op, split_part(op, '|', 2) AS host, segments,
+  bytes / 1048576.0 / (10.0 * segments) AS mib_per_sec, objects / (10.0 * segments) AS objs_per_sec,
+  s[-1].v AS fastest_mib_per_sec, s[-1].t AS fastest_start,
+  s[(segments - 1) // 2 + 1].v AS median_mib_per_sec, s[(segments - 1) // 2 + 1].t AS median_start,
+  s[1].v AS slowest_mib_per_sec, s[1].t AS slowest_start
+FROM sorted"""
+
+SIZE_CLASS_EDGES_SQL = f"""WITH {UNIQUE_CTE},
+g AS (
+  SELECT run_id, op, lower_bytes, upper_bytes, count(*) AS requests, avg(bytes / 1048576.0 / dur) AS mib_s_mean,
+    list_sort(list(bytes / 1048576.0 / dur)) AS sp, list_sort(list(ttfb) FILTER (WHERE ttfb IS NOT NULL)) AS tt
+  FROM used JOIN (VALUES (0, 10240), (10240, 1048576), (1048576, 10485760), (10485760, NULL)) c(lower_bytes, upper_bytes)
+    ON bytes >= lower_bytes AND (upper_bytes IS NULL OR bytes < upper_bytes)
+  WHERE bytes > 0 AND dur > 0 GROUP BY ALL
+)
+SELECT run_id, op, lower_bytes, upper_bytes, requests, mib_s_mean,
+  sp[greatest(CAST(ceil(round(0.5 * len(sp), 9)) AS BIGINT), 1)] AS mib_s_p50,
+  sp[greatest(CAST(ceil(round(0.1 * len(sp), 9)) AS BIGINT), 1)] AS mib_s_p90,
+  sp[greatest(CAST(ceil(round(0.01 * len(sp), 9)) AS BIGINT), 1)] AS mib_s_p99,
+  tt[greatest(CAST(ceil(round(0.5 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p50,
+  tt[greatest(CAST(ceil(round(0.9 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p90,
+  tt[greatest(CAST(ceil(round(0.99 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p99
+FROM g"""

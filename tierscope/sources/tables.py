@@ -24,6 +24,7 @@ TABLES = (
     "topic_records",
     "capacity_readings",
     "file_contents",
+    "directory_teams",
 )
 
 
