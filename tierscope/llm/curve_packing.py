@@ -11,6 +11,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -126,15 +127,20 @@ class CachedEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
 
         told = json.loads(tokenizer_json)
         self.special = [token["content"] for token in told.get("added_tokens", [])]
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer_json = tokenizer_json
         self.merge = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=merge_ranks(told), special_tokens={}).encode_ordinary
         self.kind = "H" if _vocabulary_size(told) <= 1 << 16 else "I"
         self.plain, self.careful = (_Pieces(self.merge, self.kind, plain) for plain in (True, False))
 
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian integers of two bytes, or four for a large vocabulary."""
         if any(token in text for token in self.special):

@@ -26,6 +26,8 @@ SAMPLE_DOCUMENTS = 1_200
 #: Share of correctly labelled documents, kept out of training, that may be rejected.
 REJECTED_SHARE = 0.001
 EPOCHS, BATCH, RATE = 12, 32, 0.5
+#: Bytes of text scored together; every byte takes one row of scores per width.
+BLOCK_BYTES = 1 << 18
 
 
 class Subwords:
@@ -75,7 +77,7 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     subwords = Subwords()
     for batch in batches:
         used, shares = [], []
-        for _, data, offsets in byte_blocks(batch.column(1)):
+        for _, data, offsets in byte_blocks(batch.column(1), BLOCK_BYTES):
             found = list(subwords.buckets(data, offsets))
             for a, b in zip(offsets[:-1], offsets[1:], strict=True):
                 counts = sum(np.bincount(buckets[a:b][inside[a:b]], minlength=BUCKETS) for buckets, inside in found)
@@ -163,19 +165,19 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None, id_col
         for batch in batches:
             names, scores = ["und"] * len(batch), np.zeros(len(batch))
             letters = batch.column(1).to_pylist()
-            for first, data, offsets in byte_blocks(batch.column(0).field(0)) if model else ():
+            for first, data, offsets in byte_blocks(batch.column(0).field(text_at), BLOCK_BYTES) if model else ():
                 chances = model.chances(model.logits(subwords, data, offsets))
                 for k, (best, chance) in enumerate(zip(chances.argmax(axis=1), chances.max(axis=1), strict=True), first):
                     if letters[k]:
                         names[k], scores[k] = model.languages[best], chance
             accepted = (scores >= (model.threshold if model else 0)) & np.array([n != "und" for n in names], dtype=bool)
-            yield pa.RecordBatch.from_arrays([*batch.column(0).flatten()[1:], pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)], names=[*passed, "lang_pred", "score", "accepted"])
+            yield pa.RecordBatch.from_arrays([*batch.column(0).flatten(), pa.array(names, pa.string()), pa.array(scores), pa.array(accepted)], names=[*passed, "lang_pred", "score", "accepted"])
 
     # Columns are renamed on the way through Python, so that names may clash or repeat.
     passed = [f"c{k}" for k in range(len(docs.columns))]
     kinds = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(passed, docs.schema.fields, strict=True))
     renamed = docs.toDF(*passed)
-    text = F.col(passed[docs.columns.index(text_col)])
-    row = F.struct(text.alias("text"), *passed)
-    scored = renamed.select(row.alias("row"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letter")).mapInArrow(run, f"{kinds}, lang_pred string, score double, accepted boolean")
+    text_at = docs.columns.index(text_col)
+    text = F.col(passed[text_at])
+    scored = renamed.select(F.struct(*passed).alias("row"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letter")).mapInArrow(run, f"{kinds}, lang_pred string, score double, accepted boolean")
     return scored.toDF(*docs.columns, "lang_pred", "score", "accepted")
