@@ -14,18 +14,18 @@ from tierscope.operators.observability import counter_rates, inhibit_alerts
 from tierscope.operators.reports import sample_rows
 
 
-def test_sample_of_heavily_repeated_rows_does_not_depend_on_chunking(spark):
+def test_sample_of_heavily_repeated_rows_does_not_depend_on_partitioning(spark):
     # One row repeated 50 times (the hot copy group), a few repeated a little, many unique.
     rows = [("/mnt/a/hot.bin", 10)] * 50 + [("/mnt/a/twice.txt", 2)] * 2 + [(f"/mnt/b/f{i}", i) for i in range(40)]
     df = spark.createDataFrame(rows, "path string, size bigint").repartition(5)
-    whole = Counter(tuple(r) for r in sample_rows(df, n=30, seed=7, copy_chunk=1 << 20).collect())
-    chunked = Counter(tuple(r) for r in sample_rows(df, n=30, seed=7, copy_chunk=7).collect())
-    single = Counter(tuple(r) for r in sample_rows(df.coalesce(1), n=30, seed=7, copy_chunk=3).collect())
-    assert whole == chunked == single
+    whole = Counter(tuple(r) for r in sample_rows(df, n=30, seed=7).collect())
+    dealt = Counter(tuple(r) for r in sample_rows(df.repartition(13), n=30, seed=7).collect())
+    single = Counter(tuple(r) for r in sample_rows(df.coalesce(1), n=30, seed=7).collect())
+    assert whole == dealt == single
     assert sum(whole.values()) == 30
     available = Counter(rows)
     assert all(whole[r] <= available[r] for r in whole)
-    assert sum(Counter(tuple(r) for r in sample_rows(df, n=500, seed=7, copy_chunk=4).collect()).values()) == len(rows)
+    assert sum(Counter(tuple(r) for r in sample_rows(df, n=500, seed=7).collect()).values()) == len(rows)
 
 
 def _brute_rates(samples):

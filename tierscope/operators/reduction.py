@@ -4,8 +4,8 @@ Deduplication cuts every sampled file into fixed-size blocks and counts the
 distinct ones per dataset.  Blocks are identified by their SHA-256 digest and
 length, computed on executors; the grouped count combines map-side, so a
 block repeated everywhere (an all-zero block) is reduced before the shuffle.
-Only the compressed length of each *distinct* block needs Python (zstd via an
-Arrow-batched pandas UDF).
+Only the compressed length of a block needs Python (zstd via an Arrow-batched
+pandas UDF).
 """
 
 from __future__ import annotations
@@ -73,9 +73,9 @@ def compression_estimate(contents: DataFrame, block_size: int = BLOCK_SIZE) -> D
     ``reduction_ratio`` = logical bytes / compressed distinct bytes, the
     combined effect of deduplication and compression.
     """
-    b = blocks(contents, block_size)
-    distinct = b.groupBy("dataset", "digest", "length").agg(F.first("data").alias("data"))
-    sized = distinct.select("dataset", "length", zstd_length("data").alias("compressed"))
+    # Blocks are measured where they are read: only digests and lengths are shuffled.
+    b = blocks(contents, block_size).select("dataset", "digest", "length", zstd_length("data").alias("compressed"))
+    sized = b.groupBy("dataset", "digest", "length").agg(F.min("compressed").alias("compressed"))
     per = sized.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("unique_blocks"),
         F.sum("length").cast("bigint").alias("unique_bytes"),

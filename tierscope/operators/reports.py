@@ -22,6 +22,7 @@ from tierscope.operators.quantiles import (
     quantiles_from_frequencies,
     value_frequencies,
 )
+from tierscope.operators.ranks import ranked
 
 # First-generation age groups: right-closed bins on whole days.  Age 0 is in
 # no group and is reported separately as ungrouped bytes.
@@ -83,8 +84,7 @@ def size_by_extension(inv: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     per = df.select("extension", "size", F.explode(names).alias("tier")).groupBy("tier", "extension").agg(
         F.count(F.lit(1)).alias("files"), _bytes().alias("bytes")
     )
-    w = Window.partitionBy("tier").orderBy(F.col("bytes").desc(), F.col("extension").asc())
-    return per.select("tier", "extension", "files", "bytes", F.row_number().over(w).cast("int").alias("rank"))
+    return ranked(per.select("tier", "extension", "files", "bytes"), [F.col("bytes").desc(), F.col("extension").asc()], ["tier"])
 
 
 def size_statistics(inv: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -333,45 +333,14 @@ def hierarchy_coldness(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20)
     return _coldness(df, "label", as_of, k)
 
 
-# Copy numbers of one repeated row are enumerated in chunks of this size, each
-# chunk its own task-sized piece of work.
-SAMPLE_COPY_CHUNK = 1 << 20
-
-
-def sample_rows(df: DataFrame, n: int = 100, seed: int = 1, copy_chunk: int = SAMPLE_COPY_CHUNK) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 100, seed: int = 1) -> DataFrame:
     """A repeatable sample of exactly min(n, rows) rows without replacement.
 
-    Each row gets a pseudo-random key hashed from the seed and the whole row;
-    identical rows are told apart by their copy number 1..c, so repeats can be
-    drawn at most as often as they occur.  The n smallest keys win: a top-n
-    that Spark runs as a partial limit per partition, independent of how the
-    input is partitioned.
-
-    Copies are counted with a grouped count (combined map-side), never by
-    numbering a group of equal rows in one task: a row repeated a billion
-    times becomes a few thousand chunk rows, spread round-robin, whose copy
-    numbers are expanded and pre-limited in parallel.
+    The rows with the n smallest hashes of seed and whole row win, however the
+    input is partitioned; each task passes on n rows at most.  Copies of a row
+    share its hash, so they are drawn together as far as there is room.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    counted = counted.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    # Rows with few copies expand where they are; only heavily repeated rows
-    # are cut into chunks and redistributed (a small table: one row per chunk).
-    few = counted.where(F.col("_c") <= copy_chunk).withColumn("_first", F.lit(1).cast("bigint"))
-    many = counted.where(F.col("_c") > copy_chunk).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / F.lit(copy_chunk)).cast("bigint")))
-    )
-    many = many.repartition(many.sparkSession.sparkContext.defaultParallelism).select(
-        *cols, F.least(F.col("_c"), (F.col("_chunk") + F.lit(1)) * F.lit(copy_chunk)).alias("_c"), "_h",
-        (F.col("_chunk") * F.lit(copy_chunk) + F.lit(1)).alias("_first"),
-    )
-    ranges = few.unionByName(many)
-    copies = ranges.withColumn("_copy", F.explode(F.sequence(F.col("_first"), F.col("_c"))))
-    # Copy numbers hash as ints, as a row number would; larger ones as longs.
-    small = F.col("_copy") <= F.lit(2**31 - 1)
-    key = F.when(small, F.xxhash64(F.col("_h"), F.col("_copy").cast("int"))).otherwise(F.xxhash64(F.col("_h"), F.col("_copy")))
-    keyed = copies.withColumn("_key", key)
-    return keyed.orderBy("_key", "_h", "_copy").limit(n).select(*cols)
+    return df.orderBy(*[F.xxhash64(F.lit(seed + k), *[F.col(f"`{c}`") for c in df.columns]) for k in range(2)]).limit(n)
 
 
 def profile_table(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ whose pivot key is NULL are left out of that pivot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.functions import paths as P
@@ -16,6 +16,7 @@ from tierscope.functions.humanize import human_size
 from tierscope.functions.time import DEFAULT_AS_OF
 from tierscope.operators.inventory import with_access_status
 from tierscope.operators.quantiles import frequency_moments, quantiles_from_frequencies, value_frequencies
+from tierscope.operators.ranks import ranked
 
 STATUSES = ("Hot", "Warm", "Cold")
 
@@ -65,8 +66,7 @@ def _status_pivot(df: DataFrame, key: str) -> DataFrame:
 
 def _ranked_by_hot(piv: DataFrame, key: str) -> DataFrame:
     # Ranked on the numbers, never on formatted text.
-    w = Window.orderBy(F.col("hot_bytes").desc(), F.col(key).asc())
-    return piv.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked(piv, [F.col("hot_bytes").desc(), F.col(key).asc()])
 
 
 def pivot_season_status(inv: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -95,19 +95,10 @@ def pivot_extension_department(inv: DataFrame) -> DataFrame:
     df = df.where(F.col("extension").isNotNull() & F.col("department").isNotNull())
     pairs = df.groupBy("extension", "department").agg(F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))
     exts = pairs.groupBy("extension").agg(F.sum("bytes").cast("bigint").alias("extension_total"))
-    # The rank is a global order, so it is taken over one row per extension
-    # (the unpartitioned window sees only those), never over the grid.
-    rank = F.row_number().over(Window.orderBy(F.col("extension_total").desc(), F.col("extension").asc()))
-    exts = exts.withColumn("extension_rank", rank.cast("int"))
+    exts = ranked(exts, [F.col("extension_total").desc(), F.col("extension").asc()]).withColumnRenamed("rank", "extension_rank")
     deps = pairs.select("department").distinct()
     grid = exts.crossJoin(deps)
     return grid.join(pairs, ["extension", "department"], "left").select(
         "extension", "department", F.coalesce(F.col("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         "extension_total", "extension_rank",
     )
-
-
-def wide_pivot(long_df: DataFrame, row_key: str, col_key: str, value: str, columns: list[str]) -> DataFrame:
-    """Spread a long pivot into columns for export; ``columns`` is the supplied
-    (bounded) list of column keys, so the width is known before the job runs."""
-    return long_df.groupBy(row_key).pivot(col_key, columns).agg(F.coalesce(F.sum(value), F.lit(0)))
