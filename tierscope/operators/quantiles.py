@@ -31,8 +31,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """Equi-join on ``keys`` where NULL keys match each other (a NULL group,
     such as "all hosts", is a real group).  Keeps the left key columns."""
     keys = list(keys)
-    if not keys:
-        return left.crossJoin(right)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
@@ -200,8 +198,3 @@ def mode_from_frequencies(freq: DataFrame, keys: Sequence[str], alias: str = "mo
     return freq.where(F.col("_v").isNotNull()).groupBy(*keys).agg(best.alias("_best")).select(
         *keys, F.col("_best._x").alias(alias)
     )
-
-
-def smallest_mode(df: DataFrame, keys: Sequence[str], value: str, alias: str = "mode") -> DataFrame:
-    """Most frequent non-NULL value per group, the smallest one on ties."""
-    return mode_from_frequencies(value_frequencies(df, keys, value, materialized=False), keys, alias)
