@@ -5,11 +5,11 @@ a state only if its next-word distribution differs enough from that of the
 context without its first word.  Each distribution is smoothed with its
 parent's, and a word is predicted from the longest suffix that is a state.
 
-Word counts of the whole corpus do not fit into one task.  Texts are therefore
-dealt into groups of bounded size, each group asks for the counts of its own
-distinct words only, and is then scored with those.  The tree itself is small
-by its definition: contexts and their followers must make up a stated share of
-the corpus, so there are at most 1/share of each length.
+Neither the word counts nor the tree of a whole corpus fit into one task, so both
+are tables.  Texts are dealt into groups of bounded size, each group asks for
+its own distinct words and contexts only, and is then scored with those.  Bitmaps
+of bounded size tell tasks which contexts cannot be in a table; they save
+shuffling and never change a result.
 """
 
 from __future__ import annotations
@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.llm.text_arrays import WordHasher, byte_blocks, mix
-from tierscope.session import materialize
+from tierscope.session import fresh_dir
 
 #: Bytes of text scored together.
 GROUP_BYTES = 48 << 20
-#: Share of all tokens that a context with its next word must reach, and its least count.
-LEAST_SHARE = 1e-5
+#: How often a context with its next word must occur.
 LEAST_COUNT = 2
 #: Words before the predicted one that a state may hold.
 DEPTH = 2
@@ -39,6 +38,10 @@ DISCOUNT = 0.5
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x5EED5EED5EED5EED)
 _NONE = np.uint64(0)
+#: Tokens, or counted pairs, that a task works on together.
+_TOGETHER = 2_000_000
+#: Bits of a bitmap for each range of keys, and most bits of it in all, as powers of two.
+_RANGE_BITS, _MOST_BITS = 23, 29
 
 
 def tokens(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -63,10 +66,10 @@ def tokens(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[n
 
 def context_keys(before: list[np.ndarray], depth: int) -> np.ndarray:
     """One hash for the last `depth` tokens before each position; 0 where the text has fewer."""
-    key = before[0]
-    for k in range(1, depth):
-        key = np.where(before[k] == _NONE, _NONE, join_keys(before[k], key))
-    return key
+    key = before[depth - 1]
+    for k in reversed(range(depth - 1)):
+        key = join_keys(key, before[k])
+    return np.where(before[depth - 1] == _NONE, _NONE, key)
 
 
 def join_keys(context: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -138,65 +141,167 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def _pair_counts(depth: int, contexts: np.ndarray, pairs: np.ndarray):
-    """Count (context, following) where the context is one of `contexts` and its end with `following` one of `pairs`.
+@dataclass
+class KeyBits:
+    """Which keys may occur LEAST_COUNT times: yes for all that do, no for most others.  The first bits of a key are its place."""
+
+    bits: np.ndarray
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        at = keys >> np.uint64(65 - (8 * len(self.bits)).bit_length())
+        return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _ranges(keys: np.ndarray, split: int) -> Iterator[tuple[int, int, int]]:
+    """Number, begin and end of each of 2**split equal ranges that holds some of the sorted keys."""
+    cuts = np.searchsorted(keys, np.arange(1, 1 << split, dtype=np.uint64) << np.uint64(64 - split)) if split else []
+    cuts = [0, *cuts, len(keys)]
+    return ((k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b)
 
-    At depth 1, `pairs` are the frequent words.
+
+def _pairs(texts: Iterator[pa.RecordBatch], depth: int, known: list[KeyBits]) -> Iterator[np.ndarray]:
+    """Rows of context, following word and, beyond depth 1, end of each pair, for long stretches of texts.
+
+    Pairs are left out if `known`, the bitmaps of depths from 1 on, rules out the pair, its context or its end.
     """
+    hasher = WordHasher()
+    kept, held = [], 0
+    for batch in texts:
+        for _, data, offsets in byte_blocks(batch.column(0)):
+            following, _, before = tokens(hasher, data, offsets)
+            columns = np.stack([context_keys(before, depth), following, *([join_keys(context_keys(before, depth - 1), following)] if depth > 1 else [])])
+            if depth > 1:
+                columns = columns[:, (columns[0] != _NONE) & known[depth - 2].may_hold(columns[2])]
+                columns = columns[:, known[depth - 2].may_hold(columns[0])]
+            if len(known) == depth:
+                columns = columns[:, known[-1].may_hold(join_keys(columns[0], columns[1]))]
+            kept.append(columns)
+            held += columns.shape[1]
+            if held > _TOGETHER:
+                yield np.concatenate(kept, axis=1)
+                kept, held = [], 0
+    if held:
+        yield np.concatenate(kept, axis=1)
+
+
+def _short_keys(depth: int, split: int, known: list[KeyBits]):
+    """The 32 bits of each pair's key that follow its range, at most LEAST_COUNT times for a stretch of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            kept = [(np.zeros(0, np.uint64),) * 3]
-            for _, data, offsets in byte_blocks(batch.column(0)):
-                following, _, before = tokens(hasher, data, offsets)
-                context = context_keys(before, depth)
-                shorter = following if depth == 1 else join_keys(context_keys(before, depth - 1), following)
-                at = np.flatnonzero(_found(pairs, shorter)[1])
-                at = at[_found(contexts, context[at])[1]]
-                kept.append((context[at], following[at], shorter[at]))
-            context, following, shorter = (np.concatenate(x) for x in zip(*kept, strict=True))
-            _, first, counts = np.unique(join_keys(context, following), return_index=True, return_counts=True)
-            columns = [context[first], following[first], shorter[first]]
-            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in columns), pa.array(counts)], names=["context", "following", "shorter", "n"])
+        for columns in _pairs(batches, depth, known):
+            keys, counts = np.unique(join_keys(columns[0], columns[1]), return_counts=True)
+            keys = np.repeat(keys, np.minimum(counts, LEAST_COUNT))
+            short = (keys >> np.uint64(32 - split)).astype(np.uint32)
+            parts = list(_ranges(keys, split))
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _, _ in parts], pa.int32()), pa.array([short[a:b].tobytes() for _, a, b in parts], pa.binary())], names=["part", "keys"])
 
     return run
 
 
-def _columns(df: DataFrame, *names: str) -> list[np.ndarray]:
-    """Columns of a table of bounded size on the driver; integers named other than n are hashes."""
-    table = df.select(*names).toArrow()
-    return [table.column(k).to_numpy() if name == "n" else table.column(k).to_numpy().astype(np.int64).view(np.uint64) for k, name in enumerate(names)]
+def _frequent_bits(texts: DataFrame, depth: int, split: int, known: list[KeyBits]) -> KeyBits:
+    size = min(_RANGE_BITS, _MOST_BITS - split)
+
+    def mark(blocks: pa.Table) -> pa.Table:
+        keys = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in blocks.column("keys")]))
+        often = keys[LEAST_COUNT - 1 :][keys[LEAST_COUNT - 1 :] == keys[: len(keys) - LEAST_COUNT + 1]]
+        marked = np.zeros(1 << size, dtype=bool)
+        marked[often >> np.uint32(32 - size)] = True
+        return pa.table({"part": blocks.column("part")[:1], "bits": pa.array([np.packbits(marked, bitorder="little").tobytes()], pa.binary())})
 
+    bits = np.zeros((1 << split, 1 << size - 3), dtype=np.uint8)
+    short = texts.mapInArrow(_short_keys(depth, split, known), "part int, keys binary")
+    for row in short.groupBy("part").applyInArrow(mark, "part int, bits binary").toLocalIterator():
+        bits[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return KeyBits(bits.ravel())
 
-def learn(texts: DataFrame, vocabulary: DataFrame) -> SuffixTree:
-    """Build the tree from a one-column table of texts and its counted words (word, n)."""
+
+def _pair_blocks(depth: int, split: int, known: list[KeyBits]):
+    """Count the pairs of a stretch of texts; one row for each range of their keys."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _pairs(batches, depth, known):
+            keys, first, counts = np.unique(join_keys(columns[0], columns[1]), return_index=True, return_counts=True)
+            columns, counts = columns[:, first], counts.astype(np.uint32)
+            parts = list(_ranges(keys, split))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([k for k, _, _ in parts], pa.int32()),
+                    pa.array([columns[:, a:b].tobytes() for _, a, b in parts], pa.binary()),
+                    pa.array([counts[a:b].tobytes() for _, a, b in parts], pa.binary()),
+                ],
+                names=["part", "pairs", "counts"],
+            )
+
+    return run
+
+
+def _add_up(blocks: pa.Table) -> pa.Table:
+    """Pairs of one range of keys that occur often enough in all texts."""
+    counts = [np.frombuffer(x.as_buffer(), np.uint32) for x in blocks.column("counts")]
+    columns = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, len(n)) for x, n in zip(blocks.column("pairs"), counts, strict=True)], axis=1)
+    keys = join_keys(columns[0], columns[1])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    n = np.add.reduceat(np.concatenate(counts)[order].astype(np.int64), first)
+    at = order[first[n >= LEAST_COUNT]]
+    # At depth 1 the end of a pair is its following word itself.
+    hashes = {"context": columns[0][at], "following": columns[1][at], "shorter": columns[-1][at]}
+    return pa.table({**{name: x.view(np.int64) for name, x in hashes.items()}, "n": n[n >= LEAST_COUNT]})
+
+
+def _grow_states(table: pa.Table, contexts: pa.Table) -> pa.Table:
+    """Followers with their probability for the next depth, and their share if their context is a state; then the states."""
+    context, following, counted = (x.to_numpy().view(np.uint64) for x in (table.column("context"), table.column("following"), contexts.column("key")))
+    n, parent = table.column("n").to_numpy(), table.column("parent").to_numpy()
+    key, order = join_keys(context, following), np.argsort(counted)
+    total = contexts.column("n").to_numpy()[order][_found(counted[order], context)[0]] if len(context) else n
+    tree = SuffixTree()
+    tree.grow(context, following, n, total, parent)
+    states, left = tree.states[0]
+    at, is_state = _found(states, context)
+    share, chance = np.zeros(len(key)), parent.copy()
+    pair, _ = _found(tree.followers[0][0], key[is_state])
+    share[is_state] = tree.followers[0][1][pair] if len(pair) else 0
+    chance[is_state] = left[at[is_state]] * parent[is_state] + share[is_state] if len(pair) else 0
+    followers = pa.table({"key": key.view(np.int64), "n": n, "chance": chance, "share": pa.array(share, mask=~is_state), "left": pa.nulls(len(key), pa.float64())})
+    none = pa.nulls(len(states), pa.float64())
+    return pa.concat_tables([followers, pa.table({"key": states.view(np.int64), "n": pa.nulls(len(states), pa.int64()), "chance": none, "share": none, "left": left})])
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """The table, written once to the shared folder; as Parquet, a hash takes little more than its eight bytes."""
+    folder = fresh_dir(table.sparkSession, "suffix-tree")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def learn(texts: DataFrame, vocabulary: DataFrame) -> tuple[SuffixTree, DataFrame, list[KeyBits]]:
+    """Build the tree from a one-column table of texts and its counted words (word, n).
+
+    Returns its root; a table (key, kind, value) of word counts (kind 0), shares
+    of followers (kind: their depth) and weights that states leave to their
+    parents (minus their depth); and which pairs of each depth it may hold.
+    """
     whole = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     tree = SuffixTree(whole[0], max(whole[1], 1) / (whole[0] + 1))
-    least = max(LEAST_COUNT, LEAST_SHARE * tree.tokens)
-    words, counts = _columns(vocabulary.where(F.col("n") >= least), "word", "n")
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    contexts, totals, pairs = words, counts, words
-    chances = tree.root(counts)
+    model = vocabulary.select(F.col("word").alias("key"), F.lit(0).alias("kind"), F.col("n").cast("double").alias("value"))
+    level = vocabulary.select(F.col("word").alias("key"), "n", (F.col("n") * F.lit((1 - tree.unseen) / max(tree.tokens, 1))).alias("chance"))
+    bits: list[KeyBits] = []
+    split = (tree.tokens // _TOGETHER).bit_length()
+    parts = F.lit(1 << split)
     for depth in range(1, DEPTH + 1):
-        counted = texts.mapInArrow(_pair_counts(depth, contexts, pairs), "context bigint, following bigint, shorter bigint, n bigint")
-        counted = counted.groupBy("context", "following").agg(F.first("shorter").alias("shorter"), F.sum("n").alias("n")).where(F.col("n") >= least)
-        context, following, shorter, n = _columns(counted, "context", "following", "shorter", "n")
-        total = totals[_found(contexts, context)[0]] if len(context) else n
-        parent = chances[_found(pairs, shorter)[0]] if len(context) else n.astype(float)
-        tree.grow(context, following, n, total, parent)
+        bits.append(_frequent_bits(texts, depth, split, bits))
+        blocks = texts.mapInArrow(_pair_blocks(depth, split, bits), "part int, pairs binary, counts binary")
+        pairs = blocks.groupBy("part").applyInArrow(_add_up, "context bigint, following bigint, shorter bigint, n bigint")
+        told = pairs.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("parent")), "shorter")
+        told = told.select(F.pmod("context", parts).alias("part"), "context", "following", "n", "parent").groupBy("part")
+        contexts = level.where(F.col("n") >= LEAST_COUNT).select(F.pmod("key", parts).alias("part"), "key", "n").groupBy("part")
+        grown = _stored(told.cogroup(contexts).applyInArrow(_grow_states, "key bigint, n bigint, chance double, share double, left double"))
+        model = model.union(grown.where("share is not null").select("key", F.lit(depth), "share")).union(grown.where("left is not null").select("key", F.lit(-depth), "left"))
         # The pairs found are the contexts of the next depth, and their probabilities its parents'.
-        keys, left = tree.states[-1]
-        state, is_state = _found(keys, context)
-        chance = parent.copy()
-        if len(keys):
-            chance[is_state] = left[state[is_state]] * parent[is_state] + (n[is_state] - DISCOUNT) / np.maximum(total[is_state], n[is_state])
-        joined = join_keys(context, following)
-        order = np.argsort(joined)
-        contexts = pairs = joined[order]
-        totals, chances = n[order], chance[order]
-    return tree
+        level = grown.where("n is not null").select("key", "n", "chance")
+    return tree, model, bits
 
 
 def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,8 +318,8 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
     learnt = rows.where("learned").select("text")
-    vocabulary = materialize(learnt.mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    tree = learn(learnt, vocabulary)
+    vocabulary = _stored(learnt.mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    tree, model, bits = learn(learnt, vocabulary)
     distinct = vocabulary.count()
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -223,36 +328,47 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
 
     def ask(table: pa.Table) -> pa.Table:
         hasher = WordHasher()
-        words = np.zeros(0, np.uint64)
+        keys = np.zeros(0, np.uint64)
         waiting, held = [], 0
         for _, data, offsets in byte_blocks(table.column("text")):
-            waiting.append(np.unique(tokens(hasher, data, offsets)[0]))
-            held += len(waiting[-1])
-            if held > 2_000_000:
-                words, waiting, held = np.unique(np.concatenate([words, *waiting])), [], 0
-        words = np.unique(np.concatenate([words, *waiting]))
-        return pa.table({"part": pa.array(np.full(len(words), table.column("part")[0].as_py(), dtype=np.int32)), "word": words.view(np.int64)})
-
-    def answer(texts: pa.Table, counted: pa.Table) -> pa.Table:
+            following, _, before = tokens(hasher, data, offsets)
+            waiting.append(np.unique(following))
+            for depth, known in enumerate(bits, 1):
+                pairs = join_keys(context_keys(before, depth), following)
+                waiting.append(np.unique(pairs[known.may_hold(pairs)]))
+            held += sum(map(len, waiting[-1 - len(bits) :]))
+            if held > _TOGETHER:
+                keys, waiting, held = np.unique(np.concatenate([keys, *waiting])), [], 0
+        keys = np.unique(np.concatenate([keys, *waiting]))
+        return pa.table({"part": pa.array(np.full(len(keys), table.column("part")[0].as_py(), dtype=np.int32)), "key": keys.view(np.int64)})
+
+    def answer(texts: pa.Table, told: pa.Table) -> pa.Table:
         hasher = WordHasher()
-        words = counted.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, n = words[order], counted.column("n").to_numpy()[order]
+        keys, kinds, values = told.column("key").to_numpy().view(np.uint64), told.column("kind").to_numpy(), told.column("value").to_numpy()
+
+        def of_kind(kind: int) -> tuple[np.ndarray, np.ndarray]:
+            at = np.flatnonzero(kinds == kind)
+            at = at[np.argsort(keys[at])]
+            return keys[at], values[at]
+
+        words, n = of_kind(0)
+        depths = range(1, len(bits) + 1)
+        part = SuffixTree(tree.tokens, tree.unseen, [of_kind(-depth) for depth in depths], [of_kind(depth) for depth in depths])
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
         for _, data, offsets in byte_blocks(texts.column("text")):
             following, starts, before = tokens(hasher, data, offsets)
             at, known = _found(words, following)
             counts = np.where(known, n[at] if len(n) else 0, 0)
-            logs = np.log10(tree.probabilities(following, before, counts))
+            logs = np.log10(part.probabilities(following, before, counts))
             sums = [np.add.reduceat(x, starts[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(counts + 0.5), logs)]
             out.append((np.diff(starts), *sums))
         columns = [np.concatenate(x) for x in zip(*out, strict=True)]
         return pa.table({"id": texts.column("id"), "learned": texts.column("learned"), **dict(zip(("n_tokens", "n_known", "log_counts", "score"), columns, strict=True))})
 
-    asked = dealt.groupBy("part").applyInArrow(ask, "part int, word bigint")
-    counted = asked.join(vocabulary, "word").select("part", "word", "n")
+    asked = dealt.groupBy("part").applyInArrow(ask, "part int, key bigint")
+    told = asked.join(model, "key").select("part", "key", "kind", "value")
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = dealt.groupBy("part").cogroup(counted.groupBy("part")).applyInArrow(
+    scored = dealt.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
         answer, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
     )
     return scored.select(
