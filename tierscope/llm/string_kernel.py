@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,17 @@ from pyspark.sql import functions as F
 from tierscope.llm.components import broadcast_if_small
 from tierscope.llm.text_arrays import WordHasher, byte_blocks
 
-#: Distances between the four characters of a gapped run, and the weight of a run for each character skipped.
-GAPS = ((1, 1, 1), (1, 1, 2), (1, 2, 1), (2, 1, 1), (2, 2, 2))
+#: Weight of a gapped run (four characters in order) for each character skipped.
 DECAY = 0.7
 #: Runs are hashed to this many weights (the upper 20 of 32 bits).
 CELLS = 1 << 20
 #: Bytes of a window.
 WINDOW = 10
+#: All distances between the four characters of a run that fit into a window.
+GAPS = tuple(gap for gap in product(range(1, WINDOW - 2), repeat=3) if sum(gap) < WINDOW)
 SIGNS = 64
+#: Windows scored together, few enough for the processor's cache.
+_TOGETHER = 1 << 15
 #: Training reads at most about this many labelled documents of each kind, none longer than the second figure in bytes.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1_500, 8_192
 LANDMARKS = 400
@@ -57,28 +61,37 @@ def _signs() -> np.ndarray:
     return signs
 
 
-def gapped_runs(signs: np.ndarray, starts: int) -> Iterator[tuple[np.ndarray, float]]:
-    """Cell of the gapped run at each of the first `starts` places of the last axis, for every gap, with its weight.
-
-    A place too near the end for a run of that gap gets none.
-    """
+def gapped_runs(signs: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Cells of the gapped runs that begin at each place of the last axis and end on it, for every gap, with the gap's length."""
+    # The hash of a run is a sum of one term for each character, so runs share the sums of their first characters.
+    terms = [signs * np.uint32(0x9E3779B1 * SIGNS**k & 0xFFFFFFFF) for k in (3, 2, 1, 0)]
+    length = signs.shape[-1]
+    ends: tuple[int, ...] = ()
+    sums = [terms[0]] * 3
     for gap in GAPS:
-        size = min(starts, signs.shape[-1] - sum(gap))
-        if size > 0:
-            code, at = signs[..., :size], 0
-            for step in gap:
-                at += step
-                code = code * np.uint32(SIGNS) + signs[..., at : at + size]
-            yield code * np.uint32(0x9E3779B1) >> np.uint32(12), DECAY ** (sum(gap) - 3)
+        if sum(gap) < length:
+            steps = (gap[0], gap[0] + gap[1], sum(gap))
+            for k in range(2):
+                if ends[: k + 1] != steps[: k + 1]:
+                    sums[k + 1] = sums[k][..., : length - steps[k]] + terms[k + 1][..., steps[k] :]
+                    ends = steps[: k + 1]
+            yield sums[2][..., : length - steps[2]] + terms[3][..., steps[2] :] >> np.uint32(12), steps[2]
 
 
 def window_scores(signs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sum of the weights of all gapped runs that begin in the window at each position, but for its last three bytes."""
-    own = np.zeros(len(signs) + 1)
-    for cells, weight in gapped_runs(signs, len(signs)):
-        own[1 : len(cells) + 1] += weight * weights[cells]
-    sums = np.cumsum(own)
-    return sums[np.minimum(np.arange(len(signs)) + WINDOW - 3, len(signs))] - sums[:-1]
+    """Sum of the weights of all gapped runs in the window that begins at each position."""
+    out = np.zeros(len(signs))
+    for begin in range(0, len(signs), _TOGETHER):
+        part = signs[begin : begin + _TOGETHER + WINDOW - 1]
+        own = np.zeros((WINDOW, len(part)))
+        for cells, length in gapped_runs(part):
+            own[length, : len(cells)] += weights.take(cells.astype(np.intp), mode="wrap")  # faster than with a check of bounds
+        size = min(_TOGETHER, len(signs) - begin)
+        for length in range(3, WINDOW):
+            sums = np.concatenate([[0], np.cumsum(own[length])])
+            ends = np.minimum(np.arange(size) + WINDOW - length, len(part))
+            out[begin : begin + size] += DECAY ** (length - 3) * (sums[ends] - sums[:size])
+    return out
 
 
 @dataclass
@@ -102,9 +115,10 @@ class KernelMachine:
 def _feature_rows(windows: np.ndarray, columns: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     """Kernels of windows (rows of signs) with the landmarks, from the landmarks' own runs."""
     out = np.zeros((len(windows), kernel.shape[1]), dtype=np.float32)
-    for cells, weight in gapped_runs(windows, WINDOW - 3):
+    for cells, length in gapped_runs(windows):
         for column in columns[cells].T:
-            out += np.float32(weight) * kernel[column]
+            held = np.flatnonzero(column < len(kernel) - 1)
+            out[held] += np.float32(DECAY ** (length - 3)) * kernel[column[held]]
     return out
 
 
@@ -129,7 +143,7 @@ def _choose_landmarks(texts: list[np.ndarray], toxic: np.ndarray) -> tuple[np.nd
 def fit(texts: list[bytes], toxic: np.ndarray) -> KernelMachine:
     """Train on labelled texts; in each round a text stands for its highest scoring window."""
     if not toxic.any() or toxic.all():
-        return KernelMachine(np.zeros(CELLS), 0.0, 3.0 if len(toxic) and toxic.all() else -3.0)
+        return KernelMachine(np.zeros(CELLS, np.float32), 0.0, 3.0 if len(toxic) and toxic.all() else -3.0)
     table = _signs()
     signs = [table[np.frombuffer(t, dtype=np.uint8)] for t in texts]
     random = np.random.default_rng(0)
@@ -138,9 +152,9 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> KernelMachine:
 
     # Each landmark's runs; all other runs share an empty row.
     codes, values, owner = [], [], []
-    for cells, weight in gapped_runs(landmarks, LANDMARK_BYTES):
+    for cells, length in gapped_runs(landmarks):
         codes.append(cells.ravel())
-        values.append(np.full(cells.size, weight, np.float32))
+        values.append(np.full(cells.size, DECAY ** (length - 3), np.float32))
         owner.append(np.repeat(np.arange(len(landmarks)), cells.shape[1]))
     codes, values, owner = map(np.concatenate, (codes, values, owner))
     used, row = np.unique(codes, return_inverse=True)
@@ -157,8 +171,8 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> KernelMachine:
     root = (vectors[:, held] / np.sqrt(values[held])).astype(np.float32)
 
     offsets = np.cumsum([0, *map(len, signs)])
-    joined = np.concatenate([*signs, np.zeros(WINDOW + 3, dtype=np.uint32)])
-    machine = KernelMachine(np.zeros(CELLS))
+    joined = np.concatenate([*signs, np.zeros(WINDOW, dtype=np.uint32)])
+    machine = KernelMachine(np.zeros(CELLS, np.float32))
     machine.weights[used] = kernel[:-1] @ np.sqrt(proof)
     clean = np.zeros((0, root.shape[1]), dtype=np.float32)
     bias = 0.0
@@ -173,7 +187,7 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> KernelMachine:
                     cuts = np.unique(np.linspace(0, len(text), PARTS, endpoint=False, dtype=int))
                     at[False] += [begin + a + scores[a:b].argmax() for a, b in zip(cuts, [*cuts[1:], len(text)], strict=True)]
         toxic_rows, clean_rows = (
-            _feature_rows(joined[np.array(places, dtype=int)[:, None] + np.arange(WINDOW + 3)], columns, kernel) @ root for places in (at[True], at[False])
+            _feature_rows(joined[np.array(places, dtype=int)[:, None] + np.arange(WINDOW)], columns, kernel) @ root for places in (at[True], at[False])
         )
         # Windows of clean texts stay in the training set; those of toxic texts are chosen anew.
         clean = np.concatenate([clean, clean_rows])
