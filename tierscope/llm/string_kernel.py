@@ -35,7 +35,7 @@ GAPS = tuple(gap for gap in product(range(1, WINDOW - 2), repeat=3) if sum(gap)
 SIGNS = 64
 #: Windows scored together, few enough for the processor's cache.
 _TOGETHER = 1 << 15
-#: Training reads at most about this many labelled documents of each kind, none longer than the second figure in bytes.
+#: Training reads about this many labelled documents of each kind, and of longer ones a stretch of so many bytes from anywhere in them.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1_500, 8_192
 LANDMARKS = 400
 #: Bytes of a landmark.
@@ -241,9 +241,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sizes = {row["toxic"]: row["count"] for row in told.groupBy("toxic").count().collect()}
     drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "of"), F.lit(1_000_000)) / 1_000_000
     sample = told.where(drawn < F.when(F.col("toxic") > 0, SAMPLE_DOCUMENTS / max(sizes.get(1, 0), 1)).otherwise(SAMPLE_DOCUMENTS / max(sizes.get(0, 0), 1)))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
-    rows = texts.join(broadcast_if_small(sample), F.col("id") == F.col("of")).select("text", "toxic").toArrow()
-    machine = fit([t.encode() for t in rows.column("text").to_pylist()], rows.column("toxic").to_numpy() > 0)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - SAMPLE_BYTES, F.lit(0)) + 1).cast("int") + 1
+    stretch = F.substring(F.col("text").cast("binary"), begin, F.lit(SAMPLE_BYTES)).alias("text")
+    rows = texts.join(broadcast_if_small(sample), F.col("id") == F.col("of")).select(stretch, "toxic").toArrow()
+    machine = fit(rows.column("text").to_pylist(), rows.column("toxic").to_numpy() > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _signs()
