@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tierscope.llm import curve_packing, multiset_hash, ngram_join, pivot_index, source_mixing, virtual_slots
 from tierscope.llm.jobs import byte_tokenizer
 
@@ -66,6 +67,14 @@ def test_ngram_groups_equal_brute_force(docs, width, share):
     assert len(found) == len(invented_texts()) - 1
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # Made-up texts: 2 names a copy of document 1 and a text of its own, which document 3 copies.
+    one, other = (" ".join(WORDS[k : k + 60]) for k in (0, 100))
+    rows = [(1, one), (2, one), (2, other), (3, other), (4, "alone"), (4, "alone"), (None, one)]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (2, other), (4, "alone"), (None, one)], key=str)
+
+
 def test_pieces_join_to_the_tokens_of_every_text(docs):
     encoder = Tokenizer.from_str(byte_tokenizer())
     pieces = curve_packing.pack_documents(docs, byte_tokenizer(), 1, 64).where("doc_id is not null and doc_id != 5").collect()
