@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.llm import curve_packing, language_id, multiset_hash, ngram_join, pivot_index, secret_scan, source_mixing, string_kernel, suffix_tree_lm, virtual_slots
+from tierscope.llm import curve_packing, language_id, max_sketch, multiset_hash, ngram_join, pivot_index, secret_scan, source_mixing, string_kernel, suffix_tree_lm, virtual_slots, window_join
 from tierscope.session import fresh_dir
 from tierscope.sources.tables import table_path
 
@@ -30,6 +30,10 @@ def byte_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
+def _benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "benchmark"))
+
+
 def _fold(folds: int) -> Column:
     """Which of `folds` parts a document belongs to, by its id; documents without an id are in none."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
@@ -106,3 +110,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(table_path(folder, "labels")).where(fold != 0)
     scored = string_kernel.score_toxicity(_documents(spark, folder), labels)
     return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten-word windows of benchmark items, and which items those are."""
+    found = window_join.find_items(_documents(spark, folder), _benchmark(spark, folder))
+    names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return max_sketch.rank_documents(_documents(spark, folder), _benchmark(spark, folder))
