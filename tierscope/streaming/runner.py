@@ -17,6 +17,7 @@ Two sinks:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,25 @@ def work_dirs(spark: SparkSession, name: str, work: str | None = None) -> tuple[
     """
     base = work.rstrip("/") if work else fresh_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
+
+
+CLOCK = "_clock"
+
+
+def advance_clock(spark: SparkSession, path: str, time: dt.datetime) -> DataFrame:
+    """Set the clock kept in the folder `path` to `time` and return it as a stream, for ``with_clock``."""
+    told = spark.createDataFrame([(time,)], f"{CLOCK} timestamp")
+    told.write.mode("append").parquet(path)
+    return spark.readStream.schema(told.schema).parquet(path)
+
+
+def with_clock(stream: DataFrame, clock: DataFrame) -> DataFrame:
+    """Let the event time of a stream follow a clock instead of its newest record.
+
+    State timers of the result fire once everything that has landed was read and
+    the clock has reached them, also for keys without new records.  No record
+    counts as late.  The clock's own rows have NULL in all other columns.
+    """
+    rows = stream.withColumn(CLOCK, F.lit(None).cast("timestamp"))
+    ticks = clock.select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema], CLOCK)
+    return rows.union(ticks).withWatermark(CLOCK, "0 seconds")
