@@ -51,6 +51,7 @@ CASES = [
     ("path_prefixes", J.path_prefixes, S.PATH_PREFIXES_SQL),
     ("humanize_sizes", J.humanize_sizes, S.HUMANIZE_SIZES_SQL),
     ("status_report_export", RP.status_report_export, S.STATUS_REPORT_EXPORT_SQL),
+    ("directory_usage", J.directory_usage, S.DIRECTORY_USAGE_SQL),
     ("archive_plan", J.archive_plan, S.ARCHIVE_PLAN_SQL),
     ("team_coldness", J.team_coldness, S.TEAM_COLDNESS_SQL),
 ]

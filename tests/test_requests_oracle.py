@@ -10,6 +10,7 @@ from tierscope.plans import request_sql as S
 
 CASES = [
     ("active_requests", J.active_requests, S.ACTIVE_REQUESTS_SQL),
+    ("client_sessions", J.client_sessions, S.CLIENT_SESSIONS_SQL),
     ("operation_mix", J.operation_mix, S.OPERATION_MIX_SQL),
     ("run_summary", J.run_summary, S.RUN_SUMMARY_SQL),
     ("merge_runs", J.merge_runs, S.MERGE_RUNS_SQL),

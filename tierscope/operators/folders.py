@@ -1,4 +1,4 @@
-"""Reports on whole directory trees: what can be archived, and who owns what.
+"""Reports on whole directory trees: how full they are, what can be archived, and who owns what.
 
 Files are first summed up per parent directory, so only directories, not
 files, are repeated for the directories above them.  Paths are compared after
@@ -65,3 +65,17 @@ def team_coldness(inv: DataFrame, teams: DataFrame, as_of: str = DEFAULT_AS_OF)
         F.sum("files").alias("files"), F.sum("total").alias("total_bytes"), F.sum("hot").alias("hot_bytes"), F.sum("cold").alias("cold_bytes")
     )
     return out.withColumn("cold_pct", F.coalesce(F.try_divide(F.col("cold_bytes") * F.lit(100.0), F.col("total_bytes")), F.lit(0.0)))
+
+
+def directory_usage(inv: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = I.COLD_DAYS) -> DataFrame:
+    """Files, bytes and cold bytes below every directory, at any depth, and its latest access."""
+    size = F.col("size")
+    held = inv.dropDuplicates().withColumn("path", plain_path()).groupBy(_parent("path").alias("folder")).agg(
+        F.count("*").alias("files"), F.coalesce(F.sum(size), F.lit(0)).alias("bytes"),
+        F.coalesce(F.sum(F.when(I.is_cold(as_of, days), size)), F.lit(0)).alias("cold_bytes"), F.max("access_time").alias("last_access"),
+    ).where("folder is not null")
+    trees = held.select("*", F.explode(_levels("folder")).alias("at")).where("at.directory <> ''")
+    own = F.when(F.col("at.directory") == F.col("folder"), F.col("files")).otherwise(0)
+    return trees.groupBy("at.directory").agg(
+        F.sum("files").alias("files"), F.sum(own).alias("own_files"), F.sum("bytes").alias("bytes"), F.sum("cold_bytes").alias("cold_bytes"), F.max("last_access").alias("last_access")
+    )

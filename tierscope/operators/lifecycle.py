@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.functions.time import MICROS_PER_SECOND
+from tierscope.functions.time import MICROS_PER_SECOND, utc_literal
 
 OBJECT = ["bucket", "key"]
 
@@ -196,3 +196,24 @@ def version_age_report(versions: DataFrame, limits: Sequence[int] = AGE_LIMIT_DA
         )
 
     return totals.select("site", "bucket", F.inline(F.array(*[band(*b) for b in bands])))
+
+
+def restore_plan(versions: DataFrame, restore_to: str, site: str = "primary") -> DataFrame:
+    """What brings every object of a site back to its state at a moment.
+
+    ``restore`` brings back an object that is gone, ``revert`` an older version,
+    and ``remove`` takes away an object that did not exist then.
+    """
+    version = F.struct("modified", "version_id", "is_delete_marker", "size")
+    seen = versions.where(F.col("site") == site).groupBy(*OBJECT).agg(
+        F.max(F.when(F.col("modified") <= utc_literal(restore_to), version)).alias("then"), F.max(version).alias("now")
+    )
+    was, is_there = F.coalesce(~F.col("then.is_delete_marker"), F.lit(False)), ~F.col("now.is_delete_marker")
+    action = (
+        F.when(was & ~is_there, F.lit("restore"))
+        .when(was & (F.col("then.version_id") != F.col("now.version_id")), F.lit("revert"))
+        .when(~was & is_there, F.lit("remove"))
+    )
+    return seen.withColumn("action", action).where("action is not null").select(
+        *OBJECT, "action", F.when(was, F.col("then.version_id")).alias("version_id"), F.when(was, F.col("then.size")).alias("size"), F.col("now.version_id").alias("current_version_id")
+    )

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tierscope.operators import audit as A
+from tierscope.operators import capacity, chunking, templates
 from tierscope.operators import lifecycle as L
 from tierscope.operators import objects as B
 from tierscope.operators import observability as O
@@ -14,6 +15,8 @@ from tierscope.sources.tables import read_table
 
 # Retention is measured back from the end of the landed log period.
 RETENTION_AS_OF = "2024-11-07 00:00:00"
+# Objects are brought back to their state at this moment, in UTC.
+RESTORE_TO = "2024-10-01 00:00:00"
 
 
 def mirror_plan(spark, folder):
@@ -44,6 +47,22 @@ def compression_estimate(spark, folder):
     return D.compression_estimate(read_table(spark, folder, "file_contents"))
 
 
+def shifted_dedup_estimate(spark, folder):
+    return chunking.shifted_dedup_estimate(read_table(spark, folder, "file_contents"))
+
+
+def fleet_reduction(spark, folder):
+    return capacity.fleet_reduction(read_table(spark, folder, "capacity_readings"))
+
+
+def restore_plan(spark, folder, restore_to=RESTORE_TO):
+    return L.restore_plan(read_table(spark, folder, "object_versions"), restore_to)
+
+
+def log_templates(spark, folder):
+    return templates.log_templates(read_table(spark, folder, "log_records"))
+
+
 def relabel_metrics(spark, folder):
     return O.relabel_metrics(read_table(spark, folder, "metric_samples"))
 

@@ -329,3 +329,41 @@ SELECT alert_id, any_value(a.alertname) AS alertname, any_value(a.severity) AS s
   min(l.ts) FILTER (WHERE l.labels['level'] = 'error') AS first_error_at, max(l.ts) FILTER (WHERE l.labels['level'] = 'error') AS last_error_at
 FROM a LEFT JOIN log_records l ON l.namespace = a.namespace AND l.ts >= a.starts_at AND (a.ends_at IS NULL OR l.ts < a.ends_at)
 GROUP BY alert_id"""
+
+# Every time against the latest reading of every pool.
+FLEET_REDUCTION_SQL = r"""
+WITH r AS (
+  SELECT pool, ts, kind, regexp_extract(used, '^([0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?)([KMGT]?)$', ['n', 'e', 'u']) AS p FROM capacity_readings
+),
+k AS (
+  SELECT pool, ts, kind, max(CAST(p.n AS DOUBLE) * CASE p.u WHEN 'K' THEN 1024.0 WHEN 'M' THEN 1048576.0 WHEN 'G' THEN 1073741824.0 WHEN 'T' THEN 1099511627776.0 ELSE 1.0 END) AS bytes
+  FROM r WHERE p.n <> '' GROUP BY ALL
+),
+moments AS (SELECT * FROM (SELECT DISTINCT ts FROM k), (SELECT DISTINCT pool FROM k)),
+found AS (
+  SELECT m.ts, l.bytes AS l, p.bytes AS p FROM moments m
+  ASOF LEFT JOIN (FROM k WHERE kind = 'logical') l ON m.pool = l.pool AND m.ts >= l.ts
+  ASOF LEFT JOIN (FROM k WHERE kind = 'physical') p ON m.pool = p.pool AND m.ts >= p.ts
+),
+s AS (SELECT ts, count(l + p) AS pools, coalesce(sum(l) FILTER (WHERE p IS NOT NULL), 0) AS l, coalesce(sum(p) FILTER (WHERE l IS NOT NULL), 0) AS p FROM found GROUP BY ts)
+SELECT ts, pools, l AS logical_bytes, p AS physical_bytes, CASE WHEN p <> 0 THEN l / p END AS ratio FROM s"""
+
+RESTORE_PLAN_SQL = r"""
+WITH v AS (SELECT *, modified <= TIMESTAMPTZ '2024-10-01 00:00:00+00' AS past FROM object_versions WHERE site = 'primary'),
+o AS (
+  SELECT bucket, key, last(v ORDER BY modified, version_id) FILTER (WHERE past) AS t, last(v ORDER BY modified, version_id) AS n FROM v GROUP BY ALL
+),
+a AS (SELECT *, coalesce(NOT t.is_delete_marker, false) AS was, NOT n.is_delete_marker AS is_there FROM o)
+SELECT bucket, key, CASE WHEN was AND is_there THEN 'revert' WHEN was THEN 'restore' ELSE 'remove' END AS action,
+  CASE WHEN was THEN t.version_id END AS version_id, CASE WHEN was THEN t.size END AS size, n.version_id AS current_version_id
+FROM a WHERE (was OR is_there) AND NOT (was AND is_there AND t.version_id = n.version_id)"""
+
+# Every write against every completion of its object.
+OVERDUE_REPLICATION_SQL = r"""
+WITH e AS (SELECT DISTINCT ON (seq) * FROM bucket_events),
+w AS (SELECT * FROM e WHERE starts_with(kind, 's3:ObjectCreated:')),
+c AS (SELECT * FROM e WHERE kind = 's3:Replication:OperationCompletedReplication'),
+m AS (SELECT w.seq AS w, c.seq AS c FROM w JOIN c ON w.bucket = c.bucket AND w.key = c.key AND c.ts BETWEEN w.ts AND w.ts + INTERVAL 24 HOURS)
+SELECT seq, bucket, key, ts, 'overdue' AS problem FROM w
+WHERE seq NOT IN (SELECT w FROM m) AND ts + INTERVAL 24 HOURS < (SELECT max(ts) FROM e)
+UNION ALL SELECT seq, bucket, key, ts, 'late' FROM c WHERE seq NOT IN (SELECT c FROM m)"""

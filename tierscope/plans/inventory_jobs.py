@@ -212,3 +212,7 @@ def archive_plan(spark, folder):
 
 def team_coldness(spark, folder):
     return D.team_coldness(_inv(spark, folder), read_table(spark, folder, "directory_teams"))
+
+
+def directory_usage(spark, folder):
+    return D.directory_usage(_inv(spark, folder))

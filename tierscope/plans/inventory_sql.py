@@ -492,3 +492,11 @@ SELECT team, count(*) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS total_
   CAST(coalesce(sum(size) FILTER (WHERE age > 180), 0) AS BIGINT) AS cold_bytes,
   CASE WHEN coalesce(sum(size), 0) = 0 THEN 0.0 ELSE 100.0 * coalesce(sum(size) FILTER (WHERE age > 180), 0) / sum(size) END AS cold_pct
 FROM o GROUP BY team"""
+
+DIRECTORY_USAGE_SQL = r"""
+WITH f AS (SELECT string_split(regexp_replace(replace(path, '\', '/'), '/+', '/', 'g'), '/') AS s, size, access_time FROM (SELECT DISTINCT * FROM file_listing)),
+above AS (SELECT *, array_to_string(s[1:n], '/') AS directory, n = len(s) - 1 AS own FROM (SELECT *, unnest(range(1, len(s))) AS n FROM f))
+SELECT directory, count(*) AS files, count(*) FILTER (WHERE own) AS own_files, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+  CAST(coalesce(sum(size) FILTER (WHERE floor((epoch_us(TIMESTAMP '2024-11-07') - epoch_us(access_time)) / 86400000000.0) > 180), 0) AS BIGINT) AS cold_bytes,
+  max(access_time) AS last_access
+FROM above WHERE directory <> '' GROUP BY directory"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.operators import requests as Q
+from tierscope.operators import sessions
 from tierscope.sources.tables import read_table
 
 # The two runs compared by default.
@@ -85,3 +86,7 @@ def throughput_by_host(spark, folder):
 
 def size_class_edges(spark, folder):
     return Q.size_class_edges(_req(spark, folder))
+
+
+def client_sessions(spark, folder):
+    return sessions.client_sessions(_req(spark, folder))

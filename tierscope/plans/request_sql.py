@@ -260,3 +260,15 @@ SELECT run_id, op, lower_bytes, upper_bytes, requests, mib_s_mean,
   tt[greatest(CAST(ceil(round(0.9 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p90,
   tt[greatest(CAST(ceil(round(0.99 * len(tt), 9)) AS BIGINT), 1)] AS ttfb_p99
 FROM g"""
+
+CLIENT_SESSIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+b AS (SELECT *, max(end_time) OVER (PARTITION BY client_id, host ORDER BY epoch_us(start_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy FROM r),
+s AS (
+  SELECT *, max(CASE WHEN busy IS NULL OR start_time > busy + INTERVAL 2 SECONDS THEN start_time END)
+    OVER (PARTITION BY client_id, host ORDER BY start_time) AS session_start FROM b
+)
+SELECT client_id, host, session_start, max(end_time) AS session_end,
+  max((epoch_us(start_time) - epoch_us(busy)) / 1e6) FILTER (WHERE start_time = session_start) AS idle_s,
+  count(*) AS requests, count(error) AS errors, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM s GROUP BY client_id, host, session_start"""
