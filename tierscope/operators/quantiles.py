@@ -9,8 +9,10 @@ operator instead:
 2. assigns values to monotone logarithmic buckets (16 per power of two) and
    counts rows per bucket -- at most a few thousand rows per group;
 3. turns bucket counts into starting ranks with a window partitioned by group;
-4. keeps only the buckets that hold a wanted rank and walks their distinct
-   values with a window partitioned by (group, bucket).
+4. cuts each bucket that holds a wanted rank into ``SLICES`` equal slices
+   between its smallest and largest value, in case most values lie close
+   together, and finds the slice with the rank in the same way;
+5. walks the distinct values of that slice only.
 
 Only the frequency table is shuffled by value; no step sorts a whole group.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tierscope.session import materialize
 
 _NONPOSITIVE_BUCKET = -(10**6)
+SLICES = 256
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -150,11 +153,11 @@ def quantiles_from_frequencies(freq: DataFrame, keys: Sequence[str], probs: dict
     freq = freq.where(F.col("_v").isNotNull()).withColumn("_b", _bucket(F.col("_v")))
 
     # Rows per bucket, then each bucket's first rank and the group size.
-    buckets = freq.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    buckets = freq.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"), F.min("_v").cast("double").alias("_lo"), F.max("_v").cast("double").alias("_hi"))
     by_group = Window.partitionBy(*keys)
     ordered = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
-        *keys, "_b", "_bc",
+        *keys, "_b", "_bc", "_lo", "_hi",
         F.coalesce(F.sum("_bc").over(ordered), F.lit(0)).alias("_start"),
         F.sum("_bc").over(by_group).alias("_n"),
     )
@@ -164,20 +167,26 @@ def quantiles_from_frequencies(freq: DataFrame, keys: Sequence[str], probs: dict
     for name, p in probs.items():
         for slot, r in enumerate(_rank_exprs(F.col("_n"), p, method)):
             wanted.append(F.struct(F.lit(name).alias("_q"), F.lit(slot).alias("_slot"), r.alias("_r")))
-    located = buckets.select(*keys, "_b", "_bc", "_start", "_n", F.inline(F.array(*wanted)))
+    located = buckets.select(*keys, "_b", "_bc", "_lo", "_hi", "_start", "_n", F.inline(F.array(*wanted)))
     located = located.where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
 
-    # Walk only the distinct values of the buckets that hold a wanted rank.
-    needed = located.select(*keys, "_b").distinct()
-    in_needed = join_on(freq, needed, keys + ["_b"], "left_semi")
-    within = Window.partitionBy(*keys, "_b").orderBy("_v")
-    cum = in_needed.select(
-        *keys, "_b", "_v", "_c",
+    # The same once more for slices of the buckets that hold a wanted rank.
+    needed = located.select(*keys, "_b", "_lo", "_hi").distinct()
+    share = F.try_divide(F.col("_v").cast("double") - F.col("_lo"), F.col("_hi") - F.col("_lo"))
+    cut = join_on(freq, needed, keys + ["_b"]).withColumn("_s", F.least(F.floor(F.coalesce(share, F.lit(0.0)) * SLICES), F.lit(SLICES - 1)))
+    earlier = Window.partitionBy(*keys, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    slices = cut.groupBy(*keys, "_b", "_s").agg(F.sum("_c").alias("_sc")).withColumn("_before", F.coalesce(F.sum("_sc").over(earlier), F.lit(0)))
+    place = F.col("_r") - F.col("_start") - F.col("_before")
+    located = join_on(located, slices, keys + ["_b"]).withColumn("_place", place).where((place >= 0) & (place < F.col("_sc")))
+
+    # Walk only the distinct values of the slices that hold a wanted rank.
+    at = [*keys, "_b", "_s"]
+    within = Window.partitionBy(*at).orderBy("_v")
+    cum = join_on(cut, located.select(*at).distinct(), at, "left_semi").select(
+        *at, "_v", "_c",
         (F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_c")).alias("_cb"),
     )
-    hits = join_on(located, cum, keys + ["_b"]).where(
-        (F.col("_r") - F.col("_start") >= F.col("_cb")) & (F.col("_r") - F.col("_start") < F.col("_cb") + F.col("_c"))
-    )
+    hits = join_on(located, cum, at).where((F.col("_place") >= F.col("_cb")) & (F.col("_place") < F.col("_cb") + F.col("_c")))
 
     exprs = []
     for name, p in probs.items():

@@ -207,6 +207,20 @@ def cooling_curve(inv: DataFrame, as_of: str = DEFAULT_AS_OF, days=COOLING_DAYS)
     return _rows(wide, [[F.lit(d), F.col(f"d{d}"), pct(f"d{d}")] for d in days], ["days", "cold_bytes", "pct_of_total"])
 
 
+def _best_above(held: Column, limit: Column, k: int) -> Column:
+    """For each depth from 2 to ``limit``, the k first files of all smaller depths, passed on from depth to depth."""
+    levels = "array<struct<depth:int,files:array<struct<less:bigint,prefix:string>>>>"
+
+    def step(told: Column, depth: Column) -> Column:
+        before = F.coalesce(F.try_element_at(told, F.lit(-1))["files"], F.array())
+        new = F.coalesce(F.try_element_at(held, depth - 1), F.array())
+        files = F.slice(F.array_sort(F.concat(before, new)), 1, k)
+        return F.concat(told, F.array(F.struct(depth.cast("int").alias("depth"), files.alias("files")))).cast(levels)
+
+    depths = F.when(limit > 1, F.sequence(F.lit(2), limit)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(depths, F.array().cast(levels), step)
+
+
 def top_dirs_by_depth(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20, cap: int | None = None) -> DataFrame:
     """Largest directory prefixes by bytes at every depth, for every tier.
 
@@ -219,8 +233,8 @@ def top_dirs_by_depth(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20, c
       exploded over its depths;
     * a file is its own prefix from its depth on.  Files at exactly depth d can
       merge with directory prefixes of d parts, so they join that aggregate;
-      deeper d can only see the file itself, so per (tier, own depth) only the
-      k largest files are carried forward.
+      deeper d can only see the file itself, so only the k largest files of all
+      smaller depths are passed on from depth to depth.
 
     Only k rows per (tier, depth) survive the final ranking, and a depth whose
     tier has at most one distinct prefix is skipped.
@@ -251,15 +265,13 @@ def top_dirs_by_depth(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20, c
     )
     merged = dirs.unionByName(own_level).groupBy("tier", "depth", "prefix").agg(F.sum("bytes").alias("bytes"))
 
-    # Files shown at depths below their own level, k best per own depth.
+    # Files shown at depths below their own level: the k best of all depths above.
     shallow = _top_k(files, ["tier", "own_depth"], [F.col("bytes").desc(), F.col("path").asc()], k, "_r")
-    # The guard sits in the projection, not in a filter, so both uses of
-    # ``files`` keep one plan and share a single shuffle.
-    deeper = F.when(F.col("own_depth") < limit, F.sequence(F.col("own_depth") + 1, limit))
-    carried = (
-        shallow.select("tier", F.col("path").alias("prefix"), "bytes", F.explode(deeper).alias("depth"))
-        .select("tier", F.col("depth").cast("int").alias("depth"), "prefix", "bytes")
-    )
+    held = shallow.groupBy("tier", "own_depth").agg(F.collect_list(F.struct((-F.col("bytes")).alias("less"), F.col("path").alias("prefix"))).alias("files"))
+    levels = held.groupBy("tier").agg(F.map_from_entries(F.collect_list(F.struct("own_depth", "files"))).alias("held"))
+    levels = levels.withColumn("_limit", limit)
+    carried = levels.select("tier", F.explode(_best_above(F.col("held"), F.col("_limit"), k)).alias("_at")).select("tier", "_at.depth", F.explode("_at.files").alias("_f"))
+    carried = carried.select("tier", "depth", "_f.prefix", (-F.col("_f.less")).alias("bytes"))
     candidates = merged.unionByName(carried)
     # Two rows at least, to see whether a depth has more than one prefix.
     ranked = _top_k(candidates, ["tier", "depth"], [F.col("bytes").desc(), F.col("prefix").asc()], max(k, 2))

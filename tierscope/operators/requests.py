@@ -485,9 +485,13 @@ def hot_objects(req: DataFrame, k: int = 20) -> DataFrame:
 
 
 def benchmark_analysis(req: DataFrame, seconds: float = 10.0) -> DataFrame:
-    """The full analysis per run and op: throughput summary, operation mix and
-    all-host latency statistics side by side."""
+    """The full analysis per run and op: throughput summary, operation mix, all-host
+    latency statistics and the series of segments side by side."""
     tp = throughput_summary(req, seconds)
     mix = operation_mix(req)
     lat = latency_stats(req).where(F.col("host").isNull()).drop("host")
-    return mix.join(tp, RUN_OP, "left").join(lat.withColumnRenamed("requests", "used_requests"), RUN_OP, "left")
+    series = segment_throughput(req, seconds)
+    segment = F.struct(*[c for c in series.columns if c not in RUN_OP])
+    # One entry per segment of a run, however many requests it has.
+    segments = series.groupBy(*RUN_OP).agg(F.sort_array(F.collect_list(segment)).alias("series"))
+    return mix.join(tp, RUN_OP, "left").join(lat.withColumnRenamed("requests", "used_requests"), RUN_OP, "left").join(segments, RUN_OP, "left")

@@ -2,7 +2,7 @@
 
 The tree is listed level by level: a frontier table of directories is
 repartitioned across tasks, each task lists its directories with
-``os.scandir`` (symbolic links to directories are not followed), and the
+``os.scandir`` (symbolic links to directories are neither listed nor followed), and the
 level's entries are written out before the next level starts.  Writing each
 level keeps lineage short and gives the file list and the error list one
 consistent snapshot.  File metadata is then read in a second pass over the
@@ -18,6 +18,7 @@ import errno
 import os
 import time
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ STAT_SCHEMA = (
 # Errors worth another try before a file is reported as failed.
 TRANSIENT_ERRNOS = {errno.EAGAIN, errno.EINTR, errno.EIO, errno.ETIMEDOUT, errno.ESTALE, errno.EBUSY}
 RETRY_WAITS = (2.0, 4.0)
+# Entries that leave a task together, so that a directory of any size passes through.
+CHUNK = 10_000
 
 
 def _error_text(e: OSError) -> str:
@@ -42,21 +45,28 @@ def _error_text(e: OSError) -> str:
     return str(e)
 
 
+def _is_dir(entry: os.DirEntry, follow_symlinks: bool) -> bool:
+    try:
+        return entry.is_dir(follow_symlinks=follow_symlinks)
+    except OSError:
+        return False
+
+
+def _entries(directory: str) -> Iterator[tuple[str, bool, str | None]]:
+    """Path, whether it is a directory, and error of everything in a directory but links to directories."""
+    try:
+        with os.scandir(directory) as listing:
+            for entry in listing:
+                if not (entry.is_symlink() and _is_dir(entry, follow_symlinks=True)):
+                    yield entry.path, _is_dir(entry, follow_symlinks=False), None
+    except OSError as e:
+        yield directory, True, _error_text(e)
+
+
 def _list_dirs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for d in batch["path"]:
-            try:
-                with os.scandir(d) as it:
-                    for entry in it:
-                        try:
-                            is_dir = entry.is_dir(follow_symlinks=False)
-                        except OSError:
-                            is_dir = False
-                        out.append((entry.path, is_dir, None))
-            except OSError as e:
-                out.append((d, True, _error_text(e)))
-        yield pd.DataFrame(out, columns=["path", "is_dir", "error"])
+    found = (entry for batch in batches for directory in batch["path"] for entry in _entries(directory))
+    while chunk := list(islice(found, CHUNK)):
+        yield pd.DataFrame(chunk, columns=["path", "is_dir", "error"])
 
 
 def _wall_clock(seconds: float) -> dt.datetime:
@@ -127,7 +137,3 @@ def collect_inventory(
     write_inventory_csv(inventory, out_csv, fields)
     errors.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(errors_csv)
     return read_inventory_csv(spark, out_csv, list(fields))
-
-
-def read_crawl_errors(spark: SparkSession, errors_csv: str) -> DataFrame:
-    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(errors_csv)
