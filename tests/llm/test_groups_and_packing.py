@@ -67,6 +67,26 @@ def test_ngram_groups_equal_brute_force(docs, width, share):
     assert len(found) == len(invented_texts()) - 1
 
 
+def test_large_clusters_equal_brute_force(spark, monkeypatch):
+    # Blocks of four: groups of near copies, texts between two groups and a chain take many of them.
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(ngram_join, "LEADERS", 1)
+    random = np.random.default_rng(8)
+    one, other = (list(random.choice(WORDS, 100)) for _ in range(2))
+    rows = [" ".join(one[:k] + [f"x{k}"] + one[k + 1 :]) for k in range(40)] + [" ".join(other[:k] + other[k + 1 :]) for k in range(15)]
+    rows += [" ".join(one[k : k + 80]) for k in range(0, 20, 4)] + [" ".join(one[:50] + other[50:])]
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(len(t.split()) - 1)} for t in rows]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])]
+    found = ngram_join.ngram_components(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"), width=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == components(range(len(sets)), links)
+
+
+def test_rows_without_an_id_are_read_once(spark):
+    rows = [(None, f"made up {k // 2} for the test {k // 2} words {k // 2}") for k in range(3000)]
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert found.where("n_shingles > 0 and component_id is null").count() == 3000
+
+
 def test_texts_that_share_an_id_are_judged_apart(spark):
     # Made-up texts: 2 names a copy of document 1 and a text of its own, which document 3 copies.
     one, other = (" ".join(WORDS[k : k + 60]) for k in (0, 100))
@@ -121,12 +141,12 @@ def test_shards_are_even_and_gapless(docs, tmp_path):
 
 
 def test_sources_reach_their_weights(spark):
-    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(1).alias("rate"))
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(1).alias("rate"), F.lit("clash").alias("Copy_number"))
     weights = spark.createDataFrame([("small", 1.0), ("large", 1.0)], "source string, weight double")
     mixed = source_mixing.mix_sources(rows, weights)
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert all(abs(n - 10_000) < 500 for n in counts.values())
-    assert mixed.columns == [*rows.columns, "copy_number"]
+    assert mixed.columns == [*rows.columns, "_copy_number"]
     none = mixed.where("source = 'large'").select("doc_id").distinct().count() / 18_000
     assert math.isclose(none, 1 - math.exp(-10_000 / 18_000), abs_tol=0.02)
 

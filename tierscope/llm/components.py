@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tierscope.session import materialize
 
+#: Nodes with more than this share of all links are looked up by broadcast; there are fewer of them than this number.
+BUSY_NODES = 1_000
 #: A side of a join is broadcast only after it was counted and found to have at most this many narrow rows.
 BROADCAST_ROWS = 500_000
 
@@ -28,9 +30,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     Each round points the larger neighbours of a node at its smallest
     neighbour, then its smaller ones, so that long chains shrink
-    geometrically and no task ever holds all links of a component.  A round's
-    links are written to the checkpoint folder, which keeps the plan short and
-    lets a lost executor's part be read again.
+    geometrically.  Nodes that hold many of the links, as the centre of a large
+    group does, are told to all tasks, so that their links stay spread out.  A
+    round's links are written to the checkpoint folder, which keeps the plan
+    short and lets a lost executor's part be read again.
     """
     pairs = materialize(_stars(links.select(F.col(left).alias("a"), F.col(right).alias("b"))))
     mark = None
@@ -42,7 +45,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             )
         mark = tuple(found)
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pairs = materialize(_stars(_to_smallest(_stars(_to_smallest(both, larger_only=True)))))
+        pairs = materialize(_stars(_to_smallest(_stars(_to_smallest(both, found[0], larger_only=True)), found[0])))
 
 
 def _stars(pairs: DataFrame) -> DataFrame:
@@ -50,10 +53,12 @@ def _stars(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("real")).where("real").select("a", "b").distinct()
 
 
-def _to_smallest(pairs: DataFrame, larger_only: bool = False) -> DataFrame:
+def _to_smallest(pairs: DataFrame, links: int, larger_only: bool = False) -> DataFrame:
     """Link the neighbours `b` of each node `a` (only those above it, or all) to the smallest of them and `a`."""
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    joined = pairs.join(smallest, "a")
+    smallest = pairs.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("a", "low"))
+    busy = F.col("n") * BUSY_NODES > 2 * links
+    told = pairs.join(F.broadcast(smallest.where(busy).select("a", "low")), "a", "left")
+    joined = told.where("low is not null").union(told.where("low is null").select("a", "b").join(smallest.where(~busy).select("a", "low"), "a"))
     if larger_only:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(smallest.select("a", F.col("low").alias("b")))

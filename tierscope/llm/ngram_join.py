@@ -27,10 +27,15 @@ GRID_STEP = 1.3
 SLACK = 2
 #: Documents on each side of one counting task.
 BLOCK_ROWS = 1024
+#: Of a cluster with more documents, about this many are compared with all others first.
+LEADERS = 16
 #: N-grams of one fragment in a counting task.
 FRAGMENT_GRAMS = 2048
 
 
+LINKS = "a bigint, b bigint"
+
+
 class FragmentCuts:
     """How to cut sets so that sets with intersection/union >= share[0]/share[1] agree in a kept fragment.
 
@@ -147,7 +152,7 @@ def _count_pairs(share: tuple[int, int]):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """Links found between two blocks of a cluster (or inside one), thinned to a forest."""
         _, a, b = key
-        rows = rows.sort_values("set_id").drop_duplicates("set_id")
+        rows = rows.sort_values(["set_id", "block"]).drop_duplicates(["set_id", "block"])
         ids = rows["set_id"].to_numpy()
         sets = [np.frombuffer(g, dtype=np.uint64) for g in rows["grams"]]
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -175,6 +180,34 @@ def _count_pairs(share: tuple[int, int]):
     return run
 
 
+def _large_cluster_links(members: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Links that join all linked members of each cluster, of which some take more than one block.
+
+    A few leaders are compared with the whole cluster.  Members that hang
+    together through them need no comparison with each other: only those
+    outside the cluster's largest group are compared with everybody.  So a
+    group of near copies costs in proportion to its size.
+    """
+    leads = F.pmod(F.xxhash64(F.lit("leader"), "set_id"), F.col("blocks") * F.lit(BLOCK_ROWS)) < LEADERS
+    leaders = members.where(leads & (F.col("blocks") > 1)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # A block of leaders is named -1 and meets every block; a small cluster's only block meets itself.
+    beside = members.select("cluster", F.when(F.col("blocks") > 1, F.lit(-1)).otherwise(F.col("block")).alias("low"), F.col("block").alias("high"), "set_id", "block", "grams")
+    beside = beside.union(leaders.select("cluster", F.lit(-1), "other", "set_id", F.lit(-1), "grams"))
+    found = materialize(beside.groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS))
+
+    large = members.where("blocks > 1")
+    groups = connected_components(found, "a", "b")
+    told = large.join(groups, F.col("set_id") == F.col("node"), "left").select("cluster", "set_id", F.coalesce("component", "set_id").alias("group"))
+    sizes = told.groupBy("cluster", "group").count().groupBy("cluster").agg(F.max_by("group", F.struct("count", "group")).alias("group"))
+    outside = materialize(told.join(sizes, ["cluster", "group"], "left_anti").select("cluster", "set_id"))
+    dealt = materialize(outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("rests")))
+    rest = large.join(outside, ["cluster", "set_id"], "left_semi").join(dealt, "cluster").withColumn("rest", -1 - F.pmod(F.xxhash64("set_id"), F.col("rests")).cast("int"))
+    columns = ["cluster", "low", "high", "set_id", "block", "grams"]
+    rest = rest.withColumn("high", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("cluster", F.col("rest").alias("low"), "high", "set_id", F.col("rest").alias("block"), "grams")
+    everybody = large.join(dealt, "cluster").withColumn("low", F.explode(F.sequence(-F.col("rests"), F.lit(-1)))).withColumn("high", F.col("block")).select(*columns)
+    return found.union(rest.union(everybody).groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS))
+
+
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, share: tuple[int, int] = (8, 10)) -> DataFrame:
     """Groups of documents linked by n-gram sets with intersection/union >= share[0]/share[1].
 
@@ -189,11 +222,13 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Sets that are equal are one node throughout, so copies cost nothing after
     the first pass.  Sets and n-grams are compared as 64-bit hashes.
     """
-    described = materialize(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-            _describe(width, share), f"id {docs.schema[id_col].dataType.simpleString()}, n_shingles bigint, set_id bigint, keys array<bigint>"
-        )
+    # An id alone does not name a text: ids can be missing or repeated.
+    kind = docs.schema[id_col].dataType.simpleString()
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    described = docs.select(row.alias("row"), F.col(text_col).alias("text")).mapInArrow(
+        _describe(width, share), f"row struct<id:{kind},text:bigint>, n_shingles bigint, set_id bigint, keys array<bigint>"
     )
+    described = materialize(described.select(F.col("row.id").alias("id"), "row", "n_shingles", "set_id", "keys"))
     sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
     agreeing = sets.select("set_id", F.explode("keys").alias("key"))
     agreeing = agreeing.withColumn("leader", F.min("set_id").over(Window.partitionBy("key"))).where("leader < set_id")
@@ -201,23 +236,22 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Few documents are in a cluster with others; only their texts are read again.
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    first = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
+    first = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.min("row").alias("row"))
     wanted = materialize(
-        clusters.join(blocks, "component").join(first, F.col("node") == first["set_id"]).select("id", "set_id", F.col("component").alias("cluster"), "blocks")
+        clusters.join(blocks, "component").join(first, F.col("node") == first["set_id"]).select(F.col("row.id").alias("id"), F.col("row.text").alias("digest"), "set_id", F.col("component").alias("cluster"), "blocks")
     )
     wanted_texts = (
-        docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-        .join(broadcast_if_small(wanted), F.col("doc").eqNullSafe(F.col("id")))
+        docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("of"), F.col(text_col).alias("text"))
+        .join(broadcast_if_small(wanted), F.col("doc").eqNullSafe(F.col("id")) & (F.col("of") == F.col("digest")))
         .select("text", "set_id", "cluster", "blocks")
     )
     members = wanted_texts.mapInArrow(_members(width), "set_id bigint, cluster bigint, blocks int, grams binary")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    tasks = (
-        members.withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "block", "grams")
-    )
-    links = tasks.groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), "a bigint, b bigint")
+    members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    if wanted.where("blocks > 1").isEmpty():
+        pairs = members.select("cluster", F.col("block").alias("low"), F.col("block").alias("high"), "set_id", "block", "grams")
+        links = pairs.groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS)
+    else:
+        links = _large_cluster_links(materialize(members), share)
     linked = connected_components(links, "a", "b")
 
     groups = first.join(linked, F.col("set_id") == F.col("node"), "left").select("set_id", "id", F.coalesce("component", "set_id").alias("component"))

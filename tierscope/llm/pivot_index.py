@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tierscope.llm.components import broadcast_if_small, connected_components
 from tierscope.session import materialize
 
-#: The number of pivots is the square root of the number of vectors, within these bounds.
-PIVOTS = (16, 512)
+#: The number of pivots is the square root of the number of vectors, so that lists stay short; but at least this.
+PIVOTS = 16
 #: Pivots have a cosine below this to each other.
 APART = 0.8
 #: Nearest pivots whose pairs name a vector's inverted lists.
@@ -51,7 +51,7 @@ def _pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
     vector's nearest points would be chance.
     """
     count = distinct.count()
-    wanted = int(min(max(count**0.5, PIVOTS[0]), PIVOTS[1]))
+    wanted = max(int(count**0.5), PIVOTS)
     drawn = distinct.orderBy(F.xxhash64(F.lit("pivot"), "node")).limit(2 * wanted).select("vector").toArrow().column(0).to_pylist()
     out: dict[int, np.ndarray] = {}
     for size in {len(v) for v in drawn}:
@@ -69,7 +69,7 @@ def _describe(pivots: dict[int, np.ndarray]):
             sizes = np.array([len(v) for v in batch.column(1)])
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                points = pivots.get(int(size), np.random.default_rng(int(size)).standard_normal((PIVOTS[0], int(size))))
+                points = pivots.get(int(size), np.random.default_rng(int(size)).standard_normal((PIVOTS, int(size))))
                 near = np.argsort(-(_units(part.column(1)) @ points.T), axis=1, kind="stable")[:, :DESCRIBED].astype(np.int64)
                 listed = np.sort(near[:, :LISTED], axis=1)
                 pairs = list(combinations(range(listed.shape[1]), 2)) or [(0, 0)]

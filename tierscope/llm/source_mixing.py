@@ -45,7 +45,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
 
     The count inverts the Poisson distribution of the source's rate at a
     number hashed from seed, id and text: a rerun repeats the same documents.
-    Returns the columns of `docs` and, last, `copy_number` from 0.  Rows with a
+    Returns the columns of `docs` and, last, `copy_number` from 0, with as many
+    underscores before its name as it takes to differ from theirs.  Rows with a
     null id, text or source take part; repeated rows get equal counts.
     """
     rates = source_rates(docs, source_col, text_col, weights)
@@ -65,5 +66,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     counts = F.transform(F.sequence(F.lit(1), F.col("parts")), lambda part: F.size(F.filter("below", lambda b: b <= _uniform(F.col("key"), part))))
     copies = joined.withColumn("copies", F.aggregate(counts, F.lit(0), lambda a, b: a + b)).where("copies > 0")
     copies = copies.select("row", "key", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy_number"))
+    number = "copy_number"
+    while number.lower() in map(str.lower, docs.columns):
+        number = f"_{number}"
     order = F.xxhash64(F.lit(seed + 1), F.col("key"), F.col("copy_number"))
-    return copies.withColumn("place", order).repartition("place").sortWithinPartitions("place").select("row.*", "copy_number")
+    return copies.withColumn("place", order).repartition("place").sortWithinPartitions("place").select("row.*", F.col("copy_number").alias(number))
