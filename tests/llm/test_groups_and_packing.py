@@ -140,6 +140,18 @@ def test_shards_are_even_and_gapless(docs, tmp_path):
     assert len(stored.versions) == 2 and {(r["virtual_slot"], r["shard"]) for r in found} <= set(enumerate(stored.versions[-1]))
 
 
+def test_a_stored_slot_map_is_edited(docs, tmp_path):
+    path, short = str(tmp_path / "map"), docs.where("length(text) < 2000 or text is null")
+    first = {r["virtual_slot"]: r["shard"] for r in virtual_slots.shard_documents(short.where("doc_id % 5 != 0"), path, 4).collect()}
+    second = {r["virtual_slot"]: (r["shard"], r["map_version"]) for r in virtual_slots.shard_documents(short, path, 4).collect()}
+    assert {version for _, version in second.values()} == {3}
+    assert sum(second[slot][0] == shard for slot, shard in first.items()) > 0.6 * len(first)
+    fewer = virtual_slots.shard_documents(short, path, 3).collect()
+    assert {r["shard"] for r in fewer} == {0, 1, 2} and {r["map_version"] for r in fewer} == {5}
+    sizes = [sum(r["size"] for r in fewer if r["shard"] == s) for s in range(3)]
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes)
+
+
 def test_sources_reach_their_weights(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"), F.lit(1).alias("rate"), F.lit("clash").alias("Copy_number"))
     weights = spark.createDataFrame([("small", 1.0), ("large", 1.0)], "source string, weight double")

@@ -35,8 +35,10 @@ GAPS = tuple(gap for gap in product(range(1, WINDOW - 2), repeat=3) if sum(gap)
 SIGNS = 64
 #: Windows scored together, few enough for the processor's cache.
 _TOGETHER = 1 << 15
-#: Training reads about this many labelled documents of each kind, and of longer ones a stretch of so many bytes from anywhere in them.
-SAMPLE_DOCUMENTS, SAMPLE_BYTES = 1_500, 8_192
+#: Training reads about this many labelled documents of each kind.
+SAMPLE_DOCUMENTS = 1_500
+#: They are read in stretches of so many bytes: whole, or if they have more stretches, in so many from all over the text.
+SAMPLE_BYTES, STRETCHES = 8_192, 16
 LANDMARKS = 400
 #: Bytes of a landmark.
 LANDMARK_BYTES = 6
@@ -242,8 +244,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     drawn = F.pmod(F.xxhash64(F.lit("toxicity"), "of"), F.lit(1_000_000)) / 1_000_000
     sample = told.where(drawn < F.when(F.col("toxic") > 0, SAMPLE_DOCUMENTS / max(sizes.get(1, 0), 1)).otherwise(SAMPLE_DOCUMENTS / max(sizes.get(0, 0), 1)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    begin = F.pmod(F.xxhash64("text"), F.greatest(F.octet_length("text") - SAMPLE_BYTES, F.lit(0)) + 1).cast("int") + 1
-    stretch = F.substring(F.col("text").cast("binary"), begin, F.lit(SAMPLE_BYTES)).alias("text")
+    size = F.octet_length("text")
+    apart = F.greatest(F.lit(SAMPLE_BYTES), F.ceil((size - SAMPLE_BYTES) / (STRETCHES - 1)).cast("int"))
+    stretches = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda k: F.substring(F.col("text").cast("binary"), k * apart + 1, F.lit(SAMPLE_BYTES)))
+    stretch = F.when(size <= STRETCHES * SAMPLE_BYTES, F.col("text").cast("binary")).otherwise(F.aggregate(stretches, F.lit(b""), lambda a, b: F.concat(a, b))).alias("text")
     rows = texts.join(broadcast_if_small(sample), F.col("id") == F.col("of")).select(stretch, "toxic").toArrow()
     machine = fit(rows.column("text").to_pylist(), rows.column("toxic").to_numpy() > 0)
 

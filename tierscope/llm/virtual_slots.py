@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +58,12 @@ class SlotMap:
         rows = [(v, slot, int(shard)) for v, shards in enumerate(self.versions, 1) for slot, shard in enumerate(shards)]
         return spark.createDataFrame(rows, "version int, virtual_slot int, shard int")
 
+    def use_shards(self, shards: int) -> None:
+        """Divide the slots over another number of shards from the next version on; slots of shards that go are dealt out."""
+        if shards != self.shards:
+            self.shards = shards
+            self.versions[-1:] = [self.versions[-1], self.versions[-1] % shards]
+
     @classmethod
     def stored(cls, table: DataFrame) -> SlotMap:
         """Read back what `table` returned; a map has at most a few thousand rows a version."""
@@ -74,11 +81,21 @@ def slotted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return rows.withColumn("virtual_slot", F.pmod(F.xxhash64(id_col, "text_crc32"), F.lit(SLOTS)).cast("int"))
 
 
+def _stored_map(spark: SparkSession, map_path: str) -> SlotMap | None:
+    try:
+        return SlotMap.stored(spark.read.parquet(map_path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def shard_documents(docs: DataFrame, map_path: str, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put all documents into `shards` shards whose bytes are near equal.
 
-    The versions of the slot map are stored as Parquet at `map_path`, a new
-    folder.  Returns id_col, size, text_crc32, shard, slot (position in the
+    The slot map is stored as Parquet at `map_path`.  A map that is already
+    there is edited: this adds a version in which only the slots have moved that
+    make the shards even again.  Returns id_col, size, text_crc32, shard, slot (position in the
     shard, from 0 without gaps), virtual_slot and map_version.  Rows with null
     ids or texts take part; a repeated row stays in the slot of its copies.
     Other columns are not read.
@@ -89,9 +106,12 @@ def shard_documents(docs: DataFrame, map_path: str, shards: int = 16, id_col: st
     slot_bytes, slot_rows = np.zeros(SLOTS), np.zeros(SLOTS, dtype=np.int64)
     for row in totals:
         slot_bytes[row["virtual_slot"]], slot_rows[row["virtual_slot"]] = row["bytes"], row["rows"]
-    slot_map = SlotMap(shards)
+    slot_map = _stored_map(spark, map_path)
+    known = len(slot_map.versions) if slot_map else 0
+    slot_map = slot_map or SlotMap(shards)
+    slot_map.use_shards(shards)
     slot_map.rebalance(slot_bytes)
-    slot_map.table(spark).coalesce(1).write.parquet(map_path)
+    slot_map.table(spark).where(F.col("version") > known).coalesce(1).write.mode("append").parquet(map_path)
 
     placed = []
     filled = np.zeros(shards, dtype=np.int64)
