@@ -67,9 +67,11 @@ def test_ngram_groups_equal_brute_force(docs, width, share):
     assert len(found) == len(invented_texts()) - 1
 
 
-def test_large_clusters_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("whole", [1, 8])
+def test_large_clusters_equal_brute_force(spark, monkeypatch, whole):
     # Blocks of four: groups of near copies, texts between two groups and a chain take many of them.
     monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(ngram_join, "WHOLE_BLOCKS", whole)
     monkeypatch.setattr(ngram_join, "LEADERS", 1)
     random = np.random.default_rng(8)
     one, other = (list(random.choice(WORDS, 100)) for _ in range(2))

@@ -27,7 +27,9 @@ GRID_STEP = 1.3
 SLACK = 2
 #: Documents on each side of one counting task.
 BLOCK_ROWS = 1024
-#: Of a cluster with more documents, about this many are compared with all others first.
+#: Clusters of up to so many blocks are compared pair by pair.
+WHOLE_BLOCKS = 8
+#: Of a larger cluster, about this many documents are compared with all others first.
 LEADERS = 16
 #: N-grams of one fragment in a counting task.
 FRAGMENT_GRAMS = 2048
@@ -181,7 +183,7 @@ def _count_pairs(share: tuple[int, int]):
 
 
 def _large_cluster_links(members: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Links that join all linked members of each cluster, of which some take more than one block.
+    """Links that join all linked members of clusters of many blocks.
 
     A few leaders are compared with the whole cluster.  Members that hang
     together through them need no comparison with each other: only those
@@ -189,22 +191,21 @@ def _large_cluster_links(members: DataFrame, share: tuple[int, int]) -> DataFram
     group of near copies costs in proportion to its size.
     """
     leads = F.pmod(F.xxhash64(F.lit("leader"), "set_id"), F.col("blocks") * F.lit(BLOCK_ROWS)) < LEADERS
-    leaders = members.where(leads & (F.col("blocks") > 1)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # A block of leaders is named -1 and meets every block; a small cluster's only block meets itself.
-    beside = members.select("cluster", F.when(F.col("blocks") > 1, F.lit(-1)).otherwise(F.col("block")).alias("low"), F.col("block").alias("high"), "set_id", "block", "grams")
+    leaders = members.where(leads).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # The block of leaders is named -1 and meets every block.
+    beside = members.select("cluster", F.lit(-1).alias("low"), F.col("block").alias("high"), "set_id", "block", "grams")
     beside = beside.union(leaders.select("cluster", F.lit(-1), "other", "set_id", F.lit(-1), "grams"))
     found = materialize(beside.groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS))
 
-    large = members.where("blocks > 1")
     groups = connected_components(found, "a", "b")
-    told = large.join(groups, F.col("set_id") == F.col("node"), "left").select("cluster", "set_id", F.coalesce("component", "set_id").alias("group"))
+    told = members.join(groups, F.col("set_id") == F.col("node"), "left").select("cluster", "set_id", F.coalesce("component", "set_id").alias("group"))
     sizes = told.groupBy("cluster", "group").count().groupBy("cluster").agg(F.max_by("group", F.struct("count", "group")).alias("group"))
     outside = materialize(told.join(sizes, ["cluster", "group"], "left_anti").select("cluster", "set_id"))
     dealt = materialize(outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("rests")))
-    rest = large.join(outside, ["cluster", "set_id"], "left_semi").join(dealt, "cluster").withColumn("rest", -1 - F.pmod(F.xxhash64("set_id"), F.col("rests")).cast("int"))
+    rest = members.join(outside, ["cluster", "set_id"], "left_semi").join(dealt, "cluster").withColumn("rest", -1 - F.pmod(F.xxhash64("set_id"), F.col("rests")).cast("int"))
     columns = ["cluster", "low", "high", "set_id", "block", "grams"]
     rest = rest.withColumn("high", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("cluster", F.col("rest").alias("low"), "high", "set_id", F.col("rest").alias("block"), "grams")
-    everybody = large.join(dealt, "cluster").withColumn("low", F.explode(F.sequence(-F.col("rests"), F.lit(-1)))).withColumn("high", F.col("block")).select(*columns)
+    everybody = members.join(dealt, "cluster").withColumn("low", F.explode(F.sequence(-F.col("rests"), F.lit(-1)))).withColumn("high", F.col("block")).select(*columns)
     return found.union(rest.union(everybody).groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS))
 
 
@@ -247,11 +248,14 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     members = wanted_texts.mapInArrow(_members(width), "set_id bigint, cluster bigint, blocks int, grams binary")
     members = members.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    if wanted.where("blocks > 1").isEmpty():
-        pairs = members.select("cluster", F.col("block").alias("low"), F.col("block").alias("high"), "set_id", "block", "grams")
-        links = pairs.groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS)
-    else:
-        links = _large_cluster_links(materialize(members), share)
+    tasks = (
+        members.where(F.col("blocks") <= WHOLE_BLOCKS)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "block", "grams")
+    )
+    links = tasks.groupBy("cluster", "low", "high").applyInPandas(_count_pairs(share), LINKS)
+    if not wanted.where(F.col("blocks") > WHOLE_BLOCKS).isEmpty():
+        links = links.union(_large_cluster_links(materialize(members.where(F.col("blocks") > WHOLE_BLOCKS)), share))
     linked = connected_components(links, "a", "b")
 
     groups = first.join(linked, F.col("set_id") == F.col("node"), "left").select("set_id", "id", F.coalesce("component", "set_id").alias("component"))
