@@ -265,16 +265,17 @@ def top_dirs_by_depth(inv: DataFrame, as_of: str = DEFAULT_AS_OF, k: int = 20, c
     )
     merged = dirs.unionByName(own_level).groupBy("tier", "depth", "prefix").agg(F.sum("bytes").alias("bytes"))
 
-    # Files shown at depths below their own level: the k best of all depths above.
-    shallow = _top_k(files, ["tier", "own_depth"], [F.col("bytes").desc(), F.col("path").asc()], k, "_r")
+    # Two rows at least, to see whether a depth has more than one prefix.
+    most = max(k, 2)
+    # Files shown at depths below their own level: the best of all depths above.
+    shallow = _top_k(files, ["tier", "own_depth"], [F.col("bytes").desc(), F.col("path").asc()], most, "_r")
     held = shallow.groupBy("tier", "own_depth").agg(F.collect_list(F.struct((-F.col("bytes")).alias("less"), F.col("path").alias("prefix"))).alias("files"))
     levels = held.groupBy("tier").agg(F.map_from_entries(F.collect_list(F.struct("own_depth", "files"))).alias("held"))
     levels = levels.withColumn("_limit", limit)
-    carried = levels.select("tier", F.explode(_best_above(F.col("held"), F.col("_limit"), k)).alias("_at")).select("tier", "_at.depth", F.explode("_at.files").alias("_f"))
+    carried = levels.select("tier", F.explode(_best_above(F.col("held"), F.col("_limit"), most)).alias("_at")).select("tier", "_at.depth", F.explode("_at.files").alias("_f"))
     carried = carried.select("tier", "depth", "_f.prefix", (-F.col("_f.less")).alias("bytes"))
     candidates = merged.unionByName(carried)
-    # Two rows at least, to see whether a depth has more than one prefix.
-    ranked = _top_k(candidates, ["tier", "depth"], [F.col("bytes").desc(), F.col("prefix").asc()], max(k, 2))
+    ranked = _top_k(candidates, ["tier", "depth"], [F.col("bytes").desc(), F.col("prefix").asc()], most)
     spread = Window.partitionBy("tier", "depth")
     return (
         ranked.withColumn("_n", F.count(F.lit(1)).over(spread))
