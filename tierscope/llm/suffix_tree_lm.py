@@ -2,7 +2,8 @@
 
 The tree's root is the distribution of single words.  A longer context becomes
 a state only if its next-word distribution differs enough from that of the
-context without its first word.  Each distribution is smoothed with its
+context without its first word, which must be a state itself; so contexts grow
+as long as another word tells more.  Each distribution is smoothed with its
 parent's, and a word is predicted from the longest suffix that is a state.
 
 Neither the word counts nor the tree of a whole corpus fit into one task, so both
@@ -14,7 +15,7 @@ shuffling and never change a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,8 +30,6 @@ from tierscope.session import fresh_dir
 GROUP_BYTES = 48 << 20
 #: How often a context with its next word must occur.
 LEAST_COUNT = 2
-#: Words before the predicted one that a state may hold.
-DEPTH = 2
 #: A state must make its own followers this much likelier than its parent does (sum of natural logarithms).
 DIVERGENCE = 10.0
 #: Taken from every stored follower's count and left to the parent.
@@ -44,8 +43,26 @@ _TOGETHER = 2_000_000
 _RANGE_BITS, _MOST_BITS = 23, 29
 
 
-def tokens(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Words of a block of texts, each text closed by END; where texts begin; and the 1, 2, ... tokens before each."""
+@dataclass
+class Tokens:
+    """Hashed words of a block of texts, each text closed by END; where texts begin; and each token's place in its text."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    place: np.ndarray
+
+    def contexts(self, at: np.ndarray, length: int) -> np.ndarray:
+        """One hash for the last `length` tokens before each position; 0 where the text has fewer."""
+        key = self._before(at, length)
+        for back in range(length - 1, 0, -1):
+            key = join_keys(key, self._before(at, back))
+        return np.where(self.place[at] >= length - 1, key, _NONE)
+
+    def _before(self, at: np.ndarray, back: int) -> np.ndarray:
+        return np.where(self.place[at] >= back, self.words[np.maximum(at - back, 0)], END)
+
+
+def tokens(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> Tokens:
     words, first = hasher.words(data, offsets)
     texts = len(offsets) - 1
     starts = first + np.arange(texts + 1)
@@ -53,23 +70,7 @@ def tokens(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray) -> tuple[n
     inside = np.ones(len(out), dtype=bool)
     inside[starts[1:] - 1] = False
     out[inside] = words
-    place = np.arange(len(out)) - np.repeat(starts[:-1], np.diff(starts))
-    before = []
-    for back in range(1, DEPTH + 1):
-        shifted = np.full(len(out), _NONE, dtype=np.uint64)
-        shifted[back:] = out[:-back]
-        shifted[place < back] = _NONE
-        shifted[place == back - 1] = END
-        before.append(shifted)
-    return out, starts, before
-
-
-def context_keys(before: list[np.ndarray], depth: int) -> np.ndarray:
-    """One hash for the last `depth` tokens before each position; 0 where the text has fewer."""
-    key = before[depth - 1]
-    for k in reversed(range(depth - 1)):
-        key = join_keys(key, before[k])
-    return np.where(before[depth - 1] == _NONE, _NONE, key)
+    return Tokens(out, starts, np.arange(len(out)) - np.repeat(starts[:-1], np.diff(starts)))
 
 
 def join_keys(context: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -97,16 +98,18 @@ class SuffixTree:
         """Known words by frequency; all unknown ones together as often as words were seen only once."""
         return np.where(counts > 0, (1 - self.unseen) * counts / max(self.tokens, 1), self.unseen)
 
-    def probabilities(self, following: np.ndarray, before: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
+    def probabilities(self, text: Tokens, counts: np.ndarray) -> np.ndarray:
         chance = self.root(counts)
-        for depth, ((keys, left), (pairs, shares)) in enumerate(zip(self.states, self.followers, strict=True), 1):
-            context = context_keys(before, depth)
+        at = np.arange(len(text.words))
+        for length, ((keys, left), (pairs, shares)) in enumerate(zip(self.states, self.followers, strict=True), 1):
+            context = text.contexts(at, length)
             state, is_state = _found(keys, context)
-            at = np.flatnonzero(is_state)
-            pair, stored = _found(pairs, join_keys(context[at], following[at]))
+            # Only positions whose context is a state can have a longer one.
+            at, context, state = at[is_state], context[is_state], state[is_state]
+            pair, stored = _found(pairs, join_keys(context, text.words[at]))
             own = np.zeros(len(at))
             own[stored] = shares[pair[stored]]
-            chance[at] = left[state[at]] * chance[at] + own
+            chance[at] = left[state] * chance[at] + own
         return chance
 
     def grow(self, context: np.ndarray, following: np.ndarray, n: np.ndarray, total: np.ndarray, parent: np.ndarray) -> None:
@@ -136,14 +139,14 @@ class SuffixTree:
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
-        found = [tokens(hasher, data, offsets)[0] for _, data, offsets in byte_blocks(batch.column(0))]
+        found = [tokens(hasher, data, offsets).words for _, data, offsets in byte_blocks(batch.column(0))]
         words, counts = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
 @dataclass
 class KeyBits:
-    """Which keys may occur LEAST_COUNT times: yes for all that do, no for most others.  The first bits of a key are its place."""
+    """Which keys belong to a set: yes for all that do, no for most others.  The first bits of a key are its place."""
 
     bits: np.ndarray
 
@@ -159,24 +162,59 @@ def _ranges(keys: np.ndarray, split: int) -> Iterator[tuple[int, int, int]]:
     return ((k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b)
 
 
-def _pairs(texts: Iterator[pa.RecordBatch], depth: int, known: list[KeyBits]) -> Iterator[np.ndarray]:
-    """Rows of context, following word and, beyond depth 1, end of each pair, for long stretches of texts.
+def _short_pairs(length: int, known: list[KeyBits]):
+    """Pairs of a context of one or two tokens and its following word; with two, also the pair without the first token.
 
-    Pairs are left out if `known`, the bitmaps of depths from 1 on, rules out the pair, its context or its end.
+    Pairs are left out if `known`, the bitmaps of frequent pairs by length, rules out the pair, its context or its end.
     """
+
+    def pick(text: Tokens) -> np.ndarray:
+        at = np.arange(len(text.words))
+        context = text.contexts(at, length)
+        if length == 1:
+            columns = np.stack([context, text.words])
+        else:
+            columns = np.stack([context, text.words, join_keys(text.contexts(at, length - 1), text.words)])
+            columns = columns[:, (context != _NONE) & known[length - 2].may_hold(columns[2])]
+            columns = columns[:, known[length - 2].may_hold(columns[0])]
+        return columns[:, known[-1].may_hold(join_keys(columns[0], columns[1]))] if len(known) == length else columns
+
+    return pick
+
+
+def _long_pairs(lengths: range, frequent: KeyBits, model: KeyBits):
+    """Pairs like those of _short_pairs for several longer contexts, and the contexts themselves, followed by 0.
+
+    Left out is what `model`, the tree so far, rules out: contexts that do not
+    extend a state, and words that this state does not store.
+    """
+
+    def pick(text: Tokens) -> np.ndarray:
+        at = np.arange(len(text.words))
+        for length in range(1, lengths[0]):
+            at = at[model.may_hold(text.contexts(at, length))]
+        at = at[frequent.may_hold(text.contexts(at, 3))]
+        stored = model.may_hold(join_keys(text.contexts(at, lengths[0] - 1), text.words[at]))
+        columns = []
+        for length in lengths:
+            inside = text.place[at] >= length - 1
+            at, stored = at[inside], stored[inside]
+            context, none = text.contexts(at, length), np.zeros(len(at), np.uint64)
+            shorter = join_keys(text.contexts(at[stored], length - 1), text.words[at[stored]])
+            columns += [np.stack([context, none, none]), np.stack([context[stored], text.words[at[stored]], shorter])]
+        return np.concatenate(columns, axis=1)
+
+    return pick
+
+
+def _picked(texts: Iterator[pa.RecordBatch], pick: Callable[[Tokens], np.ndarray]) -> Iterator[np.ndarray]:
+    """What `pick` finds in long stretches of texts."""
     hasher = WordHasher()
     kept, held = [], 0
     for batch in texts:
         for _, data, offsets in byte_blocks(batch.column(0)):
-            following, _, before = tokens(hasher, data, offsets)
-            columns = np.stack([context_keys(before, depth), following, *([join_keys(context_keys(before, depth - 1), following)] if depth > 1 else [])])
-            if depth > 1:
-                columns = columns[:, (columns[0] != _NONE) & known[depth - 2].may_hold(columns[2])]
-                columns = columns[:, known[depth - 2].may_hold(columns[0])]
-            if len(known) == depth:
-                columns = columns[:, known[-1].may_hold(join_keys(columns[0], columns[1]))]
-            kept.append(columns)
-            held += columns.shape[1]
+            kept.append(pick(tokens(hasher, data, offsets)))
+            held += kept[-1].shape[1]
             if held > _TOGETHER:
                 yield np.concatenate(kept, axis=1)
                 kept, held = [], 0
@@ -184,42 +222,56 @@ def _pairs(texts: Iterator[pa.RecordBatch], depth: int, known: list[KeyBits]) ->
         yield np.concatenate(kept, axis=1)
 
 
-def _short_keys(depth: int, split: int, known: list[KeyBits]):
-    """The 32 bits of each pair's key that follow its range, at most LEAST_COUNT times for a stretch of texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _pairs(batches, depth, known):
-            keys, counts = np.unique(join_keys(columns[0], columns[1]), return_counts=True)
-            keys = np.repeat(keys, np.minimum(counts, LEAST_COUNT))
-            short = (keys >> np.uint64(32 - split)).astype(np.uint32)
-            parts = list(_ranges(keys, split))
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _, _ in parts], pa.int32()), pa.array([short[a:b].tobytes() for _, a, b in parts], pa.binary())], names=["part", "keys"])
-
-    return run
+def _short_keys(keys: np.ndarray, split: int) -> pa.RecordBatch:
+    """The 32 bits that follow the range of each of the sorted keys, a row for each range."""
+    short = (keys >> np.uint64(32 - split)).astype(np.uint32)
+    parts = list(_ranges(keys, split))
+    return pa.RecordBatch.from_arrays([pa.array([k for k, _, _ in parts], pa.int32()), pa.array([short[a:b].tobytes() for _, a, b in parts], pa.binary())], names=["part", "keys"])
 
 
-def _frequent_bits(texts: DataFrame, depth: int, split: int, known: list[KeyBits]) -> KeyBits:
+def _bitmap(short: DataFrame, split: int, least: int) -> KeyBits:
+    """Marks keys that are in rows of _short_keys at least so many times."""
     size = min(_RANGE_BITS, _MOST_BITS - split)
 
     def mark(blocks: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in blocks.column("keys")]))
-        often = keys[LEAST_COUNT - 1 :][keys[LEAST_COUNT - 1 :] == keys[: len(keys) - LEAST_COUNT + 1]]
+        often = keys[least - 1 :][keys[least - 1 :] == keys[: len(keys) - least + 1]]
         marked = np.zeros(1 << size, dtype=bool)
         marked[often >> np.uint32(32 - size)] = True
         return pa.table({"part": blocks.column("part")[:1], "bits": pa.array([np.packbits(marked, bitorder="little").tobytes()], pa.binary())})
 
     bits = np.zeros((1 << split, 1 << size - 3), dtype=np.uint8)
-    short = texts.mapInArrow(_short_keys(depth, split, known), "part int, keys binary")
     for row in short.groupBy("part").applyInArrow(mark, "part int, bits binary").toLocalIterator():
         bits[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return KeyBits(bits.ravel())
 
 
-def _pair_blocks(depth: int, split: int, known: list[KeyBits]):
+def _frequent_bits(texts: DataFrame, length: int, split: int, known: list[KeyBits]) -> KeyBits:
+    """Which pairs may occur LEAST_COUNT times."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _picked(batches, _short_pairs(length, known)):
+            keys, counts = np.unique(join_keys(columns[0], columns[1]), return_counts=True)
+            yield _short_keys(np.repeat(keys, np.minimum(counts, LEAST_COUNT)), split)
+
+    return _bitmap(texts.mapInArrow(run, "part int, keys binary"), split, LEAST_COUNT)
+
+
+def _table_bits(keys: DataFrame, split: int) -> KeyBits:
+    """Which keys may be in a one-column table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _short_keys(np.sort(batch.column(0).to_numpy().view(np.uint64)), split)
+
+    return _bitmap(keys.mapInArrow(run, "part int, keys binary"), split, 1)
+
+
+def _pair_blocks(split: int, pick: Callable[[Tokens], np.ndarray]):
     """Count the pairs of a stretch of texts; one row for each range of their keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in _pairs(batches, depth, known):
+        for columns in _picked(batches, pick):
             keys, first, counts = np.unique(join_keys(columns[0], columns[1]), return_index=True, return_counts=True)
             columns, counts = columns[:, first], counts.astype(np.uint32)
             parts = list(_ranges(keys, split))
@@ -245,17 +297,17 @@ def _add_up(blocks: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     n = np.add.reduceat(np.concatenate(counts)[order].astype(np.int64), first)
     at = order[first[n >= LEAST_COUNT]]
-    # At depth 1 the end of a pair is its following word itself.
+    # After a context of one token the end of a pair is its following word itself.
     hashes = {"context": columns[0][at], "following": columns[1][at], "shorter": columns[-1][at]}
     return pa.table({**{name: x.view(np.int64) for name, x in hashes.items()}, "n": n[n >= LEAST_COUNT]})
 
 
 def _grow_states(table: pa.Table, contexts: pa.Table) -> pa.Table:
     """Followers with their probability for the next depth, and their share if their context is a state; then the states."""
-    context, following, counted = (x.to_numpy().view(np.uint64) for x in (table.column("context"), table.column("following"), contexts.column("key")))
+    context, following, counted = (x.to_numpy().view(np.uint64) for x in (table.column("context"), table.column("following"), contexts.column("context")))
     n, parent = table.column("n").to_numpy(), table.column("parent").to_numpy()
     key, order = join_keys(context, following), np.argsort(counted)
-    total = contexts.column("n").to_numpy()[order][_found(counted[order], context)[0]] if len(context) else n
+    total = contexts.column("total").to_numpy()[order][_found(counted[order], context)[0]] if len(context) else n
     tree = SuffixTree()
     tree.grow(context, following, n, total, parent)
     states, left = tree.states[0]
@@ -270,38 +322,97 @@ def _grow_states(table: pa.Table, contexts: pa.Table) -> pa.Table:
 
 
 def _stored(table: DataFrame) -> DataFrame:
-    """The table, written once to the shared folder; as Parquet, a hash takes little more than its eight bytes."""
-    folder = fresh_dir(table.sparkSession, "suffix-tree")
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+    """The table, written once to the shared folder; as Parquet, a hash takes little more than its eight bytes.
+
+    Shuffle files behind it are of no use afterwards and go at once, not when the driver happens to collect garbage.
+    """
+    spark, setting = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder, before = fresh_dir(spark, "suffix-tree"), spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+@dataclass
+class StoredTree:
+    """The root; a table (key, kind, value); which keys it may hold, beside words; and the length of its longest contexts.
+
+    Kind 0 are word counts, other kinds shares of followers (kind: length of
+    the context) and weights that states leave to their parents (minus that length).
+    """
 
+    root: SuffixTree
+    table: DataFrame
+    bits: KeyBits
+    length: int
+    split: int
 
-def learn(texts: DataFrame, vocabulary: DataFrame) -> tuple[SuffixTree, DataFrame, list[KeyBits]]:
+
+def learn(texts: DataFrame, vocabulary: DataFrame) -> StoredTree:
     """Build the tree from a one-column table of texts and its counted words (word, n).
 
-    Returns its root; a table (key, kind, value) of word counts (kind 0), shares
-    of followers (kind: their depth) and weights that states leave to their
-    parents (minus their depth); and which pairs of each depth it may hold.
+    Contexts grow by a token at a time until no longer one is a state.  Those of
+    one and two tokens are counted everywhere, longer ones only where they
+    extend a state; one reading of the texts counts lengths up to the next power of two.
     """
     whole = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     tree = SuffixTree(whole[0], max(whole[1], 1) / (whole[0] + 1))
     model = vocabulary.select(F.col("word").alias("key"), F.lit(0).alias("kind"), F.col("n").cast("double").alias("value"))
-    level = vocabulary.select(F.col("word").alias("key"), "n", (F.col("n") * F.lit((1 - tree.unseen) / max(tree.tokens, 1))).alias("chance"))
-    bits: list[KeyBits] = []
+    level = vocabulary.select(F.col("word").alias("key"), (F.col("n") * F.lit((1 - tree.unseen) / max(tree.tokens, 1))).alias("chance"))
+    totals = vocabulary.select(F.col("word").alias("key"), "n")
+    frequent: list[KeyBits] = []
     split = (tree.tokens // _TOGETHER).bit_length()
     parts = F.lit(1 << split)
-    for depth in range(1, DEPTH + 1):
-        bits.append(_frequent_bits(texts, depth, split, bits))
-        blocks = texts.mapInArrow(_pair_blocks(depth, split, bits), "part int, pairs binary, counts binary")
-        pairs = blocks.groupBy("part").applyInArrow(_add_up, "context bigint, following bigint, shorter bigint, n bigint")
+    held, length, counted_to = None, 0, 0
+    while True:
+        length += 1
+        if length > counted_to:
+            counted_to = length if length < 3 else (1 << length.bit_length()) - 1
+            if length < 3:
+                frequent.append(_frequent_bits(texts, length, split, frequent))
+                pick = _short_pairs(length, frequent)
+            else:
+                pick = _long_pairs(range(length, counted_to + 1), frequent[1], held)
+            blocks = texts.mapInArrow(_pair_blocks(split, pick), "part int, pairs binary, counts binary")
+            pairs = blocks.groupBy("part").applyInArrow(_add_up, "context bigint, following bigint, shorter bigint, n bigint")
+            if length > 2:
+                pairs = _stored(pairs)
+                totals = pairs.where("following = 0").select(F.col("context").alias("key"), "n")
         told = pairs.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("parent")), "shorter")
         told = told.select(F.pmod("context", parts).alias("part"), "context", "following", "n", "parent").groupBy("part")
-        contexts = level.where(F.col("n") >= LEAST_COUNT).select(F.pmod("key", parts).alias("part"), "key", "n").groupBy("part")
+        contexts = totals.where(F.col("n") >= LEAST_COUNT).select(F.pmod("key", parts).alias("part"), F.col("key").alias("context"), F.col("n").alias("total")).groupBy("part")
         grown = _stored(told.cogroup(contexts).applyInArrow(_grow_states, "key bigint, n bigint, chance double, share double, left double"))
-        model = model.union(grown.where("share is not null").select("key", F.lit(depth), "share")).union(grown.where("left is not null").select("key", F.lit(-depth), "left"))
-        # The pairs found are the contexts of the next depth, and their probabilities its parents'.
-        level = grown.where("n is not null").select("key", "n", "chance")
-    return tree, model, bits
+        added = _table_bits(grown.where("share is not null or left is not null").select("key"), split)
+        held = added if held is None else KeyBits(held.bits | added.bits)
+        if not added.bits.any():
+            return StoredTree(tree, model, held, length - 1, split)
+        model = model.union(grown.where("share is not null").select("key", F.lit(length), "share")).union(grown.where("left is not null").select("key", F.lit(-length), "left"))
+        # Pairs are the contexts of the next length; what its parents store are the words it may store.
+        totals, level = grown.where("n is not null").select("key", "n"), grown.where("share is not null").select("key", "chance")
+
+
+def _value_type(kind: int) -> type:
+    return np.float32 if kind else np.float64
+
+
+def _answers(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """What the tree holds for the keys that groups of texts ask for, within one range of keys; a row for each group and kind."""
+    keys, kinds, values = (model.column(name).to_numpy() for name in ("key", "kind", "value"))
+    rows = []
+    for kind in np.unique(kinds):
+        at = np.flatnonzero(kinds == kind)
+        at = at[np.argsort(keys[at].view(np.uint64))]
+        known, value = keys[at].view(np.uint64), values[at].astype(_value_type(kind))
+        for part, wanted in zip(asked.column("part").to_pylist(), asked.column("keys"), strict=True):
+            place, found = _found(known, np.frombuffer(wanted.as_buffer(), np.uint64))
+            place = place[found]
+            if len(place):
+                rows.append((part, int(kind), known[place].tobytes(), value[place].tobytes()))
+    columns = list(zip(*rows, strict=True)) or [[]] * 4
+    return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["part", "kind", "keys", "values"])
 
 
 def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -319,58 +430,68 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
     learnt = rows.where("learned").select("text")
     vocabulary = _stored(learnt.mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    tree, model, bits = learn(learnt, vocabulary)
+    tree = learn(learnt, vocabulary)
     distinct = vocabulary.count()
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(groups)).cast("int"))
 
+    root, bits, lengths, split = tree.root, tree.bits, range(1, tree.length + 1), tree.split
+
     def ask(table: pa.Table) -> pa.Table:
         hasher = WordHasher()
         keys = np.zeros(0, np.uint64)
         waiting, held = [], 0
         for _, data, offsets in byte_blocks(table.column("text")):
-            following, _, before = tokens(hasher, data, offsets)
-            waiting.append(np.unique(following))
-            for depth, known in enumerate(bits, 1):
-                pairs = join_keys(context_keys(before, depth), following)
-                waiting.append(np.unique(pairs[known.may_hold(pairs)]))
-            held += sum(map(len, waiting[-1 - len(bits) :]))
+            text = tokens(hasher, data, offsets)
+            found, at = [text.words], np.arange(len(text.words))
+            for length in lengths:
+                context = text.contexts(at, length)
+                state = bits.may_hold(context)
+                at, context = at[state], context[state]
+                pairs = join_keys(context, text.words[at])
+                found += [context, pairs[bits.may_hold(pairs)]]
+            waiting.append(np.unique(np.concatenate(found)))
+            held += len(waiting[-1])
             if held > _TOGETHER:
                 keys, waiting, held = np.unique(np.concatenate([keys, *waiting])), [], 0
         keys = np.unique(np.concatenate([keys, *waiting]))
-        return pa.table({"part": pa.array(np.full(len(keys), table.column("part")[0].as_py(), dtype=np.int32)), "key": keys.view(np.int64)})
+        ranges = list(_ranges(keys, split))
+        part = np.full(len(ranges), table.column("part")[0].as_py(), dtype=np.int32)
+        return pa.table({"range": pa.array([k for k, _, _ in ranges], pa.int64()), "part": part, "keys": pa.array([keys[a:b].tobytes() for _, a, b in ranges], pa.binary())})
 
     def answer(texts: pa.Table, told: pa.Table) -> pa.Table:
         hasher = WordHasher()
-        keys, kinds, values = told.column("key").to_numpy().view(np.uint64), told.column("kind").to_numpy(), told.column("value").to_numpy()
+        kinds = told.column("kind").to_numpy()
 
         def of_kind(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            at = np.flatnonzero(kinds == kind)
-            at = at[np.argsort(keys[at])]
-            return keys[at], values[at]
+            rows = told.take(np.flatnonzero(kinds == kind))
+            keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64)
+            values = np.frombuffer(b"".join(rows.column("values").to_pylist()), _value_type(kind))
+            order = np.argsort(keys)
+            return keys[order], values[order].astype(np.float64)
 
         words, n = of_kind(0)
-        depths = range(1, len(bits) + 1)
-        part = SuffixTree(tree.tokens, tree.unseen, [of_kind(-depth) for depth in depths], [of_kind(depth) for depth in depths])
+        part = SuffixTree(root.tokens, root.unseen, [of_kind(-length) for length in lengths], [of_kind(length) for length in lengths])
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
         for _, data, offsets in byte_blocks(texts.column("text")):
-            following, starts, before = tokens(hasher, data, offsets)
-            at, known = _found(words, following)
+            text = tokens(hasher, data, offsets)
+            at, known = _found(words, text.words)
             counts = np.where(known, n[at] if len(n) else 0, 0)
-            logs = np.log10(part.probabilities(following, before, counts))
-            sums = [np.add.reduceat(x, starts[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(counts + 0.5), logs)]
-            out.append((np.diff(starts), *sums))
+            logs = np.log10(part.probabilities(text, counts))
+            sums = [np.add.reduceat(x, text.starts[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(counts + 0.5), logs)]
+            out.append((np.diff(text.starts), *sums))
         columns = [np.concatenate(x) for x in zip(*out, strict=True)]
         return pa.table({"id": texts.column("id"), "learned": texts.column("learned"), **dict(zip(("n_tokens", "n_known", "log_counts", "score"), columns, strict=True))})
 
-    asked = dealt.groupBy("part").applyInArrow(ask, "part int, key bigint")
-    told = asked.join(model, "key").select("part", "key", "kind", "value")
+    asked = dealt.groupBy("part").applyInArrow(ask, "range bigint, part int, keys binary")
+    ranged = tree.table.withColumn("range", F.shiftrightunsigned("key", 64 - split) if split else F.lit(0).cast("bigint"))
+    told = asked.groupBy("range").cogroup(ranged.groupBy("range")).applyInArrow(_answers, "part int, kind int, keys binary, values binary")
     kind = docs.schema[id_col].dataType.simpleString()
     scored = dealt.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
         answer, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
     )
     return scored.select(
-        F.col("id").alias(id_col), "learned", "n_tokens", "n_known", F.lit(tree.tokens).cast("bigint").alias("train_tokens"), F.lit(distinct).cast("bigint").alias("vocabulary"), "log_counts", "score"
+        F.col("id").alias(id_col), "learned", "n_tokens", "n_known", F.lit(root.tokens).cast("bigint").alias("train_tokens"), F.lit(distinct).cast("bigint").alias("vocabulary"), "log_counts", "score"
     )
