@@ -241,7 +241,7 @@ def _bitmap(short: DataFrame, split: int, least: int) -> KeyBits:
         return pa.table({"part": blocks.column("part")[:1], "bits": pa.array([np.packbits(marked, bitorder="little").tobytes()], pa.binary())})
 
     bits = np.zeros((1 << split, 1 << size - 3), dtype=np.uint8)
-    for row in short.groupBy("part").applyInArrow(mark, "part int, bits binary").toLocalIterator():
+    for row in _stored(short.groupBy("part").applyInArrow(mark, "part int, bits binary")).toLocalIterator():
         bits[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return KeyBits(bits.ravel())
 
