@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tierscope.session import fresh_dir
 
 #: Bytes of text scored together.
 GROUP_BYTES = 48 << 20
+#: Groups are scored in so many rounds; the shuffle files of one are gone before the next begins.
+ROUNDS = 4
 #: How often a context with its next word must occur.
 LEAST_COUNT = 2
 #: A state must make its own followers this much likelier than its parent does (sum of natural logarithms).
@@ -40,7 +43,7 @@ _NONE = np.uint64(0)
 #: Tokens, or counted pairs, that a task works on together.
 _TOGETHER = 2_000_000
 #: Bits of a bitmap for each range of keys, and most bits of it in all, as powers of two.
-_RANGE_BITS, _MOST_BITS = 23, 29
+_RANGE_BITS, _MOST_BITS = 21, 29
 
 
 @dataclass
@@ -380,7 +383,8 @@ def learn(texts: DataFrame, vocabulary: DataFrame) -> StoredTree:
             pairs = blocks.groupBy("part").applyInArrow(_add_up, "context bigint, following bigint, shorter bigint, n bigint")
             if length > 2:
                 pairs = _stored(pairs)
-                totals = pairs.where("following = 0").select(F.col("context").alias("key"), "n")
+        if length > 2:
+            totals = pairs.where("following = 0").select(F.col("context").alias("key"), "n")
         told = pairs.join(level.select(F.col("key").alias("shorter"), F.col("chance").alias("parent")), "shorter")
         told = told.select(F.pmod("context", parts).alias("part"), "context", "following", "n", "parent").groupBy("part")
         contexts = totals.where(F.col("n") >= LEAST_COUNT).select(F.pmod("key", parts).alias("part"), F.col("key").alias("context"), F.col("n").alias("total")).groupBy("part")
@@ -390,7 +394,7 @@ def learn(texts: DataFrame, vocabulary: DataFrame) -> StoredTree:
         if not added.bits.any():
             return StoredTree(tree, model, held, length - 1, split)
         model = model.union(grown.where("share is not null").select("key", F.lit(length), "share")).union(grown.where("left is not null").select("key", F.lit(-length), "left"))
-        # Pairs are the contexts of the next length; what its parents store are the words it may store.
+        # Pairs of one token are the contexts of two; what the parents of the next length store are the words it may store.
         totals, level = grown.where("n is not null").select("key", "n"), grown.where("share is not null").select("key", "chance")
 
 
@@ -398,21 +402,56 @@ def _value_type(kind: int) -> type:
     return np.float32 if kind else np.float64
 
 
+def _packed(split: int):
+    """Rows of the tree's table as arrays, sorted by key; one row for each range of keys and kind in a stretch of rows."""
+
+    def pack(table: pa.Table) -> pa.RecordBatch:
+        keys, kinds, values = (table.column(name).to_numpy() for name in ("key", "kind", "value"))
+        rows = []
+        for kind in np.unique(kinds):
+            at = np.flatnonzero(kinds == kind)
+            at = at[np.argsort(keys[at].view(np.uint64))]
+            of_kind, value = keys[at].view(np.uint64), values[at].astype(_value_type(kind))
+            rows += [(k, int(kind), of_kind[a:b].tobytes(), value[a:b].tobytes()) for k, a, b in _ranges(of_kind, split)]
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), _PACKED, strict=True)], names=["range", "kind", "keys", "values"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, held = [], 0
+        for batch in batches:
+            kept.append(batch)
+            held += len(batch)
+            if held > _TOGETHER:
+                yield pack(pa.Table.from_batches(kept))
+                kept, held = [], 0
+        if held:
+            yield pack(pa.Table.from_batches(kept))
+
+    return run
+
+
+_PACKED = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+
+
+def _unpacked(rows: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of one kind, and their values."""
+    rows = rows.take(np.flatnonzero(rows.column("kind").to_numpy() == kind))
+    keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.frombuffer(b"".join(rows.column("values").to_pylist()), _value_type(kind))[order]
+
+
 def _answers(asked: pa.Table, model: pa.Table) -> pa.Table:
     """What the tree holds for the keys that groups of texts ask for, within one range of keys; a row for each group and kind."""
-    keys, kinds, values = (model.column(name).to_numpy() for name in ("key", "kind", "value"))
     rows = []
-    for kind in np.unique(kinds):
-        at = np.flatnonzero(kinds == kind)
-        at = at[np.argsort(keys[at].view(np.uint64))]
-        known, value = keys[at].view(np.uint64), values[at].astype(_value_type(kind))
+    for kind in np.unique(model.column("kind").to_numpy()) if len(asked) else ():
+        known, value = _unpacked(model, kind)
         for part, wanted in zip(asked.column("part").to_pylist(), asked.column("keys"), strict=True):
             place, found = _found(known, np.frombuffer(wanted.as_buffer(), np.uint64))
             place = place[found]
             if len(place):
                 rows.append((part, int(kind), known[place].tobytes(), value[place].tobytes()))
     columns = list(zip(*rows, strict=True)) or [[]] * 4
-    return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["part", "kind", "keys", "values"])
+    return pa.table([pa.array(x, kind) for x, kind in zip(columns, _PACKED, strict=True)], names=["part", "kind", "keys", "values"])
 
 
 def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -459,21 +498,12 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
         keys = np.unique(np.concatenate([keys, *waiting]))
         ranges = list(_ranges(keys, split))
         part = np.full(len(ranges), table.column("part")[0].as_py(), dtype=np.int32)
-        return pa.table({"range": pa.array([k for k, _, _ in ranges], pa.int64()), "part": part, "keys": pa.array([keys[a:b].tobytes() for _, a, b in ranges], pa.binary())})
+        return pa.table({"range": pa.array([k for k, _, _ in ranges], pa.int32()), "part": part, "keys": pa.array([keys[a:b].tobytes() for _, a, b in ranges], pa.binary())})
 
     def answer(texts: pa.Table, told: pa.Table) -> pa.Table:
         hasher = WordHasher()
-        kinds = told.column("kind").to_numpy()
-
-        def of_kind(kind: int) -> tuple[np.ndarray, np.ndarray]:
-            rows = told.take(np.flatnonzero(kinds == kind))
-            keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64)
-            values = np.frombuffer(b"".join(rows.column("values").to_pylist()), _value_type(kind))
-            order = np.argsort(keys)
-            return keys[order], values[order].astype(np.float64)
-
-        words, n = of_kind(0)
-        part = SuffixTree(root.tokens, root.unseen, [of_kind(-length) for length in lengths], [of_kind(length) for length in lengths])
+        words, n = _unpacked(told, 0)
+        part = SuffixTree(root.tokens, root.unseen, [_unpacked(told, -length) for length in lengths], [_unpacked(told, length) for length in lengths])
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
         for _, data, offsets in byte_blocks(texts.column("text")):
             text = tokens(hasher, data, offsets)
@@ -485,13 +515,17 @@ def score_documents(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
         columns = [np.concatenate(x) for x in zip(*out, strict=True)]
         return pa.table({"id": texts.column("id"), "learned": texts.column("learned"), **dict(zip(("n_tokens", "n_known", "log_counts", "score"), columns, strict=True))})
 
-    asked = dealt.groupBy("part").applyInArrow(ask, "range bigint, part int, keys binary")
-    ranged = tree.table.withColumn("range", F.shiftrightunsigned("key", 64 - split) if split else F.lit(0).cast("bigint"))
-    told = asked.groupBy("range").cogroup(ranged.groupBy("range")).applyInArrow(_answers, "part int, kind int, keys binary, values binary")
+    model = _stored(tree.table.mapInArrow(_packed(split), "range int, kind int, keys binary, values binary"))
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = dealt.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
-        answer, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
-    )
+
+    def scores(texts: DataFrame) -> DataFrame:
+        asked = texts.groupBy("part").applyInArrow(ask, "range int, part int, keys binary")
+        told = asked.groupBy("range").cogroup(model.groupBy("range")).applyInArrow(_answers, "part int, kind int, keys binary, values binary")
+        return texts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
+            answer, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
+        )
+
+    scored = reduce(DataFrame.union, [_stored(scores(dealt.where(F.col("part") % ROUNDS == k))) for k in range(min(ROUNDS, groups))])
     return scored.select(
         F.col("id").alias(id_col), "learned", "n_tokens", "n_known", F.lit(root.tokens).cast("bigint").alias("train_tokens"), F.lit(distinct).cast("bigint").alias("vocabulary"), "log_counts", "score"
     )
