@@ -83,6 +83,16 @@ def test_large_clusters_equal_brute_force(spark, monkeypatch, whole):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == components(range(len(sets)), links)
 
 
+def test_only_fragments_of_several_sets_are_passed_on(spark):
+    # Made-up fragments: 1000 sets with 50 of their own each; sets 7 and 8 share three more.
+    own = np.random.default_rng(4).integers(-(2**63), 2**63, (1000, 50))
+    shared = [-5, 3 << 60, 12345]
+    rows = [(k, [*map(int, keys), *(shared if k in (7, 8) else [])]) for k, keys in enumerate(own)]
+    found = {r["set_id"]: r["keys"] for r in ngram_join.with_shared_fragments(spark.createDataFrame(rows, "set_id bigint, keys array<bigint>")).collect()}
+    assert set(shared) <= set(found[7]) & set(found[8])
+    assert sum(map(len, found.values())) < 20
+
+
 def test_rows_without_an_id_are_read_once(spark):
     rows = [(None, f"made up {k // 2} for the test {k // 2} words {k // 2}") for k in range(3000)]
     found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id bigint, text string"))
