archive_plan: sum up directory trees once instead of twice

Symptom: archive_plan shuffled over four times the size of its input, most of it twice.
Evidence: the cold directories are joined with themselves to find the topmost ones, and each side of the join counted the files of every directory again.
Fix: the cold directories are stored once and both sides of the join read that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 467 s, shuffle 2.05 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4732 -> 1593 s, shuffle 10.89 -> 9.24 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1035 -> 501 s, shuffle 2.05 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierscope.functions import paths as P
 from tierscope.functions.time import DEFAULT_AS_OF, ntz_literal
 from tierscope.operators import inventory as I
+from tierscope.session import materialize
 
 
 def plain_path(path: str = "path") -> Column:
@@ -46,6 +47,8 @@ def archive_plan(inv: DataFrame, errors: DataFrame, as_of: str = DEFAULT_AS_OF,
     cold = trees.where("at.directory <> ''").groupBy("at.directory").agg(
         F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.max("last_access").alias("last_access"), F.min("cold").alias("cold")
     ).where("cold").drop("cold")
+    # Read twice below; without the copy every tree would be summed up twice.
+    cold = materialize(cold)
     above = cold.select(F.col("directory").alias("above"))
     return cold.withColumn("parent", _parent("directory")).join(above, F.col("parent") == F.col("above"), "left_anti").drop("parent")
 
