@@ -42,3 +42,18 @@ def test_topmost_cold_directories(listing, errors):
 def test_trees_are_summed_up_once(listing, errors):
     plan = folders.archive_plan(listing, errors)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftAnti" in plan and "Aggregate" not in plan
+
+
+def test_paths_are_parsed_after_copies_are_dropped(listing, errors):
+    plan = folders.cold_directories(listing, errors)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copies_dropped = next(i for i, line in enumerate(plan) if "Aggregate" in line and "modify_time" in line)
+    below = plan[copies_dropped + 1 : next(i for i, line in enumerate(plan) if i > copies_dropped and "Aggregate" in line)]
+    assert below and not any("regexp_replace" in line for line in below)
+
+
+def test_null_folders_have_no_levels_without_ansi_mode_either(spark, listing, errors):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert len(folders.archive_plan(listing, errors).collect()) == 4
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

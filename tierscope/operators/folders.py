archive_plan: parse each path once, after copies of rows are dropped

Symptom: two thirds of the CPU time of archive_plan went into reading the file listing.
Evidence: Spark moved the filter on NULL folders down to the scan and inlined the path clean-up there, so that every path went through the same regular expression several times.
Fix: the filter is gone; a NULL folder has no levels and so adds no directory. The cold directories have a function of their own now.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 467 s, shuffle 2.05 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4732 -> 1593 s, shuffle 10.89 -> 9.24 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 70 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1035 -> 501 s, shuffle 2.05 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -31,8 +31,8 @@ def _levels(folder: str) -> Column:
     return F.transform(levels, lambda n: F.struct(n.alias("level"), P.prefix_at(folder, n).alias("directory")))
 
 
-def archive_plan(inv: DataFrame, errors: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = I.COLD_DAYS) -> DataFrame:
-    """Topmost directories in which no file was read for more than ``days`` days.
+def cold_directories(inv: DataFrame, errors: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = I.COLD_DAYS) -> DataFrame:
+    """Directories in which no file was read for more than ``days`` days, at any depth.
 
     A directory with an unreadable part is left out, as are those above it.
     """
@@ -43,12 +43,17 @@ def archive_plan(inv: DataFrame, errors: DataFrame, as_of: str = DEFAULT_AS_OF,
     unread = errors.select(plain_path().alias("folder")).distinct().select(
         "folder", F.lit(0).alias("files"), F.lit(0).alias("bytes"), F.lit(None).cast("timestamp_ntz").alias("last_access"), F.lit(False).alias("cold")
     )
-    trees = held.union(unread).where("folder is not null").select(F.explode(_levels("folder")).alias("at"), "files", "bytes", "last_access", "cold")
-    cold = trees.where("at.directory <> ''").groupBy("at.directory").agg(
+    # A NULL folder has no levels.  Filtering it out here would parse each path several times over, as Spark moves such a filter down to the scan.
+    trees = held.union(unread).select(F.explode(_levels("folder")).alias("at"), "files", "bytes", "last_access", "cold")
+    return trees.where("at.directory <> ''").groupBy("at.directory").agg(
         F.sum("files").alias("files"), F.sum("bytes").alias("bytes"), F.max("last_access").alias("last_access"), F.min("cold").alias("cold")
     ).where("cold").drop("cold")
+
+
+def archive_plan(inv: DataFrame, errors: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = I.COLD_DAYS) -> DataFrame:
+    """The topmost of the cold directories: none of them lies below another."""
     # Read twice below; without the copy every tree would be summed up twice.
-    cold = materialize(cold)
+    cold = materialize(cold_directories(inv, errors, as_of, days))
     above = cold.select(F.col("directory").alias("above"))
     return cold.withColumn("parent", _parent("directory")).join(above, F.col("parent") == F.col("above"), "left_anti").drop("parent")
 
