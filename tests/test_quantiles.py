@@ -93,3 +93,12 @@ def test_frequency_table_is_materialized_and_reusable(spark, values):
     a = quantiles_from_frequencies(freq, ["g"], {"m": 0.5}, "linear").collect()
     b = quantiles_from_frequencies(freq, ["g"], {"m": 0.5}, "linear").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_small_tables_go_to_the_frequency_table(spark, values):
+    freq = value_frequencies(values, ["g"], "v")
+    # Without the size of the other side, Spark plans to sort and shuffle both.
+    plan = frequency_moments(freq, ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    plan = quantiles_from_frequencies(freq, ["g"], {"m": 0.5}, "linear")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan

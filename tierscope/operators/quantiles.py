latency_stats: join small tables without shuffling all counted values

Symptom: latency_stats shuffled several times the size of its input.
Evidence: the table of counted values was shuffled twice more to meet tables with a few rows per group (means and wanted ranks), since Spark did not know that they are small.
Fix: these small tables are stored first. Spark then knows their size and sends them to the tasks while they are under its broadcast limit; larger ones are joined by shuffle as before. All reports with exact quantiles gain from this.
Effect: at 1 GB of input CPU 628 -> 527 s, shuffle 1.33 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 1959 -> 1746 s, shuffle 4.27 -> 2.45 GB, spill 1.58 -> 1.58 GB, read 1.24 -> 1.24 GB, longest task 57 -> 64 s, peak JVM execution memory of a task 2114 -> 2114 MB; with hot keys, at 1 GB of input CPU 600 -> 533 s, shuffle 1.33 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -15,6 +15,10 @@ operator instead:
 5. walks the distinct values of that slice only.
 
 Only the frequency table is shuffled by value; no step sorts a whole group.
+
+Tables with a few rows per group are stored before they are joined with the
+frequency table.  Spark then knows their size and, while they are small, sends
+them to the tasks instead of shuffling the frequency table to them.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.session import materialize
+from tierscope.session import materialize, stored
 
 _NONPOSITIVE_BUCKET = -(10**6)
 SLICES = 256
@@ -103,6 +107,7 @@ def frequency_moments(freq: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
     ).withColumn("_mean", F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")))
+    first = stored(first)
     centred = join_on(freq.where(F.col("_v").isNotNull()), first.select(*keys, "_mean"), keys)
     spread = centred.groupBy(*keys).agg(
         F.sum(F.col("_c") * F.pow(F.col("_v").cast("double") - F.col("_mean"), 2)).alias("_ss")
@@ -169,6 +174,7 @@ def quantiles_from_frequencies(freq: DataFrame, keys: Sequence[str], probs: dict
             wanted.append(F.struct(F.lit(name).alias("_q"), F.lit(slot).alias("_slot"), r.alias("_r")))
     located = buckets.select(*keys, "_b", "_bc", "_lo", "_hi", "_start", "_n", F.inline(F.array(*wanted)))
     located = located.where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
+    located = stored(located)
 
     # The same once more for slices of the buckets that hold a wanted rank.
     needed = located.select(*keys, "_b", "_lo", "_hi").distinct()
