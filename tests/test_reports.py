@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from tierscope.operators import requests as Q
+from tierscope.operators import status
 from tierscope.plans import report_jobs
 from tierscope.sources.tables import read_table
 
@@ -74,3 +75,12 @@ def test_benchmark_analysis_holds_the_series_of_segments(spark, sf001):
     found = Q.benchmark_analysis(requests).collect()
     assert {(r["run_id"], r["op"]): [(s["index"], s["bytes"], s["mb_per_sec"]) for s in r["series"]] for r in found if r["series"]} == {k: sorted(v) for k, v in series.items()}
     assert series and all(r["requests"] >= (r["used_requests"] or 0) for r in found)
+
+
+def test_paths_are_read_once_for_the_extension_and_department_pivot(spark, listing):
+    odd = spark.createDataFrame([("no_folder.txt", None, None, None, 4, "file", None), ("/mnt/S1/ev/dep/none.txt", AS_OF, None, None, None, "file", None)], LISTING)
+    pivot = status.pivot_extension_department(listing.union(odd).union(listing.limit(1)))
+    assert "substring_index" not in pivot._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r["extension"], r["department"], r["bytes"], r["extension_rank"]) for r in pivot.collect()} == {
+        (".mp4", "dep", 2 << 30, 1), (".mp4", "chassis", 9 << 10, 1), (".mp4", "x y", 0, 1), (".txt", "x y", 2 << 20, 2), (".txt", "dep", 5, 2), (".txt", "chassis", 0, 2),
+    }

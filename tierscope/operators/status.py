status_report_export: add up the extension and department pivot once

Symptom: status_report_export went through the listing three times for one of its five pivots.
Evidence: extension totals, the list of departments and the grid each parsed all paths and added up the same sizes again.
Fix: the sums per extension and department are stored once, and all three read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1263 -> 917 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 5.55 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4988 -> 3294 s, shuffle 0.78 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 42.23 -> 33.32 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1282 -> 859 s, shuffle 0.16 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 5.55 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,6 +17,7 @@ from tierscope.functions.time import DEFAULT_AS_OF
 from tierscope.operators.inventory import with_access_status
 from tierscope.operators.quantiles import frequency_moments, quantiles_from_frequencies, value_frequencies
 from tierscope.operators.ranks import ranked
+from tierscope.session import materialize
 
 STATUSES = ("Hot", "Warm", "Cold")
 
@@ -94,6 +95,8 @@ def pivot_extension_department(inv: DataFrame) -> DataFrame:
     df = inv.select("size", P.extension_v3("path").alias("extension"), P.department_v3("path").alias("department"))
     df = df.where(F.col("extension").isNotNull() & F.col("department").isNotNull())
     pairs = df.groupBy("extension", "department").agg(F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes"))
+    # Small, and needed three times below.
+    pairs = materialize(pairs)
     exts = pairs.groupBy("extension").agg(F.sum("bytes").cast("bigint").alias("extension_total"))
     exts = ranked(exts, [F.col("extension_total").desc(), F.col("extension").asc()]).withColumnRenamed("rank", "extension_rank")
     deps = pairs.select("department").distinct()
